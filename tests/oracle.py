@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history",
@@ -25,12 +27,19 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return (0, "")
-    if isinstance(value, float):
+    if hasattr(value, "to_pydatetime"):
+        value = value.to_pydatetime()
+    if isinstance(value, datetime.datetime):
+        return (1, value.replace(tzinfo=None))
+    if isinstance(value, datetime.date):
+        return (1, datetime.datetime.combine(value, datetime.time()))
+    if isinstance(value, (bool, np.bool_)):
+        return (1, float(bool(value)))
+    if isinstance(value, (int, float, np.integer, np.floating)):
+        value = float(value)
         if math.isnan(value):
             return (0, "")
         return (1, round(value, 6))
-    if hasattr(value, "to_pydatetime"):
-        value = value.to_pydatetime()
     return (1, value)
 
 
