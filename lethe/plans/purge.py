@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.operators.joins import KeySet
+from lethe.operators.joins import KeySet, anti, flag, key_set, semi
 from lethe.operators.keys import check_batch_size, range_keys
 from lethe.operators.updates import mark_status, mode_spec, stamp_deleted_date
 from lethe.plans.cascade import Cascade, Edge, build_cascade, edge, run_cascade
@@ -143,6 +143,39 @@ def write_survivors(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi
     return rows
 
 
+def verify_purge(tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
+    """Surviving rows that still refer to a purged document, per table: gaps in the cascade.
+
+    Root, procedure, diagnosis and membership rows cannot refer to a purged document by
+    construction; diagnosis links (which the cascade follows only through procedure rows) and
+    history rows of removed memberships show what the rules leave behind.
+    """
+    cascade = plan_purge(tables, lo, hi)
+    keys = cascade.keys
+    k = keys.columns[0]
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("long").alias("residual_rows")).select(
+            F.lit(name).alias("table_name"), "residual_rows")
+
+    parts = [count(semi(cascade.survivors(t), keys, [("doc_id", k)]), t)
+             for t in ("doc_master", "doc_cpt", "doc_icd10")]
+    gsp = flag(flag(cascade.survivors("doc_gsp"), keys, [("doc_id", k)], "__a"), keys,
+               [("gsp_group_id", k)], "__b")
+    parts.append(count(gsp.where(F.col("__a") | F.col("__b")), "doc_gsp"))
+    purged_icd = key_set(semi(tables["doc_icd10"], keys, [("doc_id", k)]).select("icd_row_id"),
+                         "icd_row_id")
+    parts.append(count(semi(cascade.survivors("doc_code_map"), purged_icd, "icd_row_id"),
+                       "doc_code_map"))
+    surviving = key_set(cascade.survivors("doc_gsp").select("gsp_id"), "gsp_id")
+    lost = key_set(anti(tables["doc_gsp"].select("gsp_id"), surviving, "gsp_id"), "gsp_id")
+    parts.append(count(semi(cascade.survivors("gsp_history"), lost, "gsp_id"), "gsp_history"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _files(df: DataFrame) -> list[str]:
     try:
         return list(df.inputFiles())
