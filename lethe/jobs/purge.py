@@ -20,10 +20,10 @@ from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table
 
 LO, HI = SAMPLE["lo"], SAMPLE["hi"]
 
-# Rows each document table loses in a purge of the range; template shared by the purge jobs.
-# {audit_deleted} is the audit_result expression: 0, or its rows of purged documents.
+# Rows each document table loses when the documents listed by the query in KEYS are purged;
+# shared by the purge jobs. AUDIT_DELETED is 0, or audit_result's rows of purged documents.
 _PURGE_REPORT_TEMPLATE = """
-WITH k AS (SELECT doc_id FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi}),
+WITH k AS (KEYS),
 g AS (SELECT gsp_id FROM doc_gsp
       WHERE doc_id IN (SELECT doc_id FROM k) OR gsp_group_id IN (SELECT doc_id FROM k)),
 p AS (SELECT cpt_row_id FROM doc_cpt WHERE doc_id IN (SELECT doc_id FROM k)),
@@ -52,10 +52,21 @@ FROM r
 """
 
 
-def _purge_report_sql(lo: str, hi: str, audit: bool) -> str:
+def purge_report_sql(keys_sql: str, audit: bool = False, prefix: str = "") -> str:
+    """The purge report in SQL for the documents that ``keys_sql`` (a query of doc_id) lists.
+
+    ``prefix`` may open the statement with further common table expressions, ending in a comma.
+    """
     audit_expr = ("count(*) FILTER (WHERE doc_id IN (SELECT doc_id FROM k))" if audit else "0")
-    return _PURGE_REPORT_TEMPLATE.replace("AUDIT_DELETED", audit_expr).replace(
-        "{lo}", lo).replace("{hi}", hi)
+    body = _PURGE_REPORT_TEMPLATE.replace("AUDIT_DELETED", audit_expr).replace("KEYS", keys_sql)
+    if prefix:
+        body = body.replace("WITH k AS", prefix + " k AS", 1)
+    return body
+
+
+def _purge_report_sql(lo: str, hi: str, audit: bool) -> str:
+    return purge_report_sql(f"SELECT doc_id FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi}",
+                            audit)
 
 
 def _tables(spark, root, extra=()):
