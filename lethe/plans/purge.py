@@ -143,6 +143,41 @@ def write_survivors(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi
     return rows
 
 
+def estimate_purge_impact(tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
+    """Quick estimate of rows each document table would lose, without the exact cascade.
+
+    Child rows are counted by their own id range, which Parquet statistics prune, instead of
+    being checked against the root table; link and history rows are counted through the
+    in-range parent rows. Only the root count is exact. A range without any root document
+    estimates zero everywhere.
+    """
+    spark = tables["doc_master"].sparkSession
+    names = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history")
+    valid = lo is not None and hi is not None and lo <= hi
+    in_range = (lambda c: F.col(c).between(F.lit(lo), F.lit(hi))) if valid else (lambda c: F.lit(False))
+    roots = tables["doc_master"].where(in_range("doc_id")).count() if valid else 0
+    if roots == 0:
+        return spark.createDataFrame([(n, 0.0) for n in names],
+                                     "table_name string, est_deleted double")
+    cpt = tables["doc_cpt"].where(in_range("doc_id"))
+    gsp = tables["doc_gsp"].where(in_range("doc_id") | in_range("gsp_group_id"))
+    parents = key_set(cpt.select("cpt_row_id"), "cpt_row_id")
+    members = key_set(gsp.select("gsp_id"), "gsp_id")
+    counts = {
+        "doc_cpt": cpt,
+        "doc_icd10": tables["doc_icd10"].where(in_range("doc_id")),
+        "doc_code_map": semi(tables["doc_code_map"], parents, "cpt_row_id"),
+        "doc_gsp": gsp,
+        "gsp_history": semi(tables["gsp_history"], members, "gsp_id"),
+    }
+    out = spark.createDataFrame([("doc_master", float(roots))],
+                                "table_name string, est_deleted double")
+    for name, df in counts.items():
+        out = out.unionByName(df.agg(F.count(F.lit(1)).cast("double").alias("est_deleted"))
+                              .select(F.lit(name).alias("table_name"), "est_deleted"))
+    return out
+
+
 def verify_purge(tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
     """Surviving rows that still refer to a purged document, per table: gaps in the cascade.
 
