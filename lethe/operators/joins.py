@@ -160,10 +160,19 @@ def flag(table: DataFrame, keys: KeySet, on, name: str) -> DataFrame:
         return table.withColumn(name, F.lit(False))
     side, kpairs = _prefixed(keys, pairs)
     side = side.withColumn("__hit", F.lit(True))
-    joined = table.join(side, _cond(table, side, kpairs), "left")
-    out = joined.select(*[table[c] for c in table.columns],
-                        F.coalesce(F.col("__hit"), F.lit(False)).alias(name))
-    return out
+    if keys.broadcastable or len(pairs) != 1 or keys.lo is None or keys.hi is None:
+        joined = table.join(side, _cond(table, side, kpairs), "left")
+        return joined.select(*[table[c] for c in table.columns],
+                             F.coalesce(F.col("__hit"), F.lit(False)).alias(name))
+    # A large key set: only rows inside its bounds can match, so only they are shuffled.
+    col = F.col(pairs[0][0])
+    inside = col.between(F.lit(keys.lo), F.lit(keys.hi))
+    outside = table.where(col.isNull() | ~inside).withColumn(name, F.lit(False))
+    candidates = table.where(inside)
+    joined = candidates.join(side, _cond(candidates, side, kpairs), "left")
+    return outside.unionByName(joined.select(
+        *[candidates[c] for c in table.columns],
+        F.coalesce(F.col("__hit"), F.lit(False)).alias(name)))
 
 
 def present(table: DataFrame, keys: KeySet, table_col: str) -> DataFrame:

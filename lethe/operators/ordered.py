@@ -19,12 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 _PID = "__pid"
 
 
-def _partitions(df: DataFrame, parts: int | None) -> int:
-    if parts:
-        return parts
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str,
                 op: str = "sum", inclusive: bool = True, parts: int | None = None) -> DataFrame:
     """Add ``out_col``: the running ``op`` ("sum" or "max") of ``value_col`` in ``order_cols`` order.
@@ -36,8 +30,10 @@ def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
     if op not in ("sum", "max"):
         raise ValueError(f"unsupported running operation {op}")
     identity = 0 if op == "sum" else -(2 ** 63)
-    n = _partitions(df, parts)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Without a fixed count, adaptive execution may merge neighbouring range partitions of a
+    # small input; merged partitions stay in key order, which is all the scan needs.
+    ranged = (df.repartitionByRange(parts, *order_cols) if parts
+              else df.repartitionByRange(*order_cols)).sortWithinPartitions(*order_cols)
     schema = StructType(list(df.schema.fields) + [StructField(out_col, LongType(), False),
                                                   StructField(_PID, LongType(), False)])
 

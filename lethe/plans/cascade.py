@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.operators import deletes as D
-from lethe.operators.joins import KeySet, key_set
+from lethe.operators.joins import KeySet, flag, key_set
 from lethe.operators.keys import assign_batches, batch_bounds, expand_group_keys
 from lethe.operators.updates import failure_log_rows
 from lethe.sources.sinks import append_table, write_tables
@@ -91,37 +91,30 @@ class Cascade:
         return [t for t in self.report_tables if self.dooms.get(t)]
 
     def report(self) -> DataFrame:
-        """Per table: rows before, rows deleted, rows after (repeated rows counted)."""
+        """Per table: rows before, rows deleted, rows after (repeated rows counted).
+
+        One scan per table: each delete rule adds a match flag (a lookup in its doomed key set,
+        broadcast when small), and one aggregation counts all rows and the flagged ones.
+        """
         spark = next(iter(self.tables.values())).sparkSession
-        parts = []
+        out = None
         for name in self.report_tables:
             table = self.tables[name]
             dooms = self.dooms.get(name, [])
-            before = table.agg(F.count(F.lit(1)).alias("rows_before"))
-            if not dooms:
-                deleted = before.select(F.lit(0).cast("long").alias("rows_deleted"))
-            elif len(dooms) == 1:
-                deleted = dooms[0].matching(table).agg(F.count(F.lit(1)).alias("rows_deleted"))
-            else:
-                after = self.survivors(name).agg(F.count(F.lit(1)).alias("__after"))
-                deleted = after.select(F.lit(None).cast("long").alias("rows_deleted"), "__after")
-            counts = before.select(F.lit(name).alias("table_name"), "rows_before")
-            extra = deleted.select(F.lit(name).alias("table_name"), *deleted.columns)
-            parts.append(counts.join(extra, "table_name"))
-        rows = [p.select("table_name", "rows_before", "rows_deleted",
-                         *(["__after"] if "__after" in p.columns else
-                           [F.lit(None).cast("long").alias("__after")]))
-                for p in parts]
-        if not rows:
+            narrow = table.select(*sorted({t for d in dooms for t, _ in d.on})) if dooms else table
+            hit = F.lit(False)
+            for i, doom in enumerate(dooms):
+                narrow = flag(narrow, doom.keys, doom.on, f"__hit{i}")
+                hit = hit | F.col(f"__hit{i}")
+            row = narrow.agg(F.count(F.lit(1)).cast("long").alias("rows_before"),
+                             F.count(F.when(hit, 1)).cast("long").alias("rows_deleted")).select(
+                F.lit(name).alias("table_name"), "rows_before", "rows_deleted")
+            out = row if out is None else out.unionByName(row)
+        if out is None:
             return spark.createDataFrame([], "table_name string, rows_before long, "
                                              "rows_deleted long, rows_after long")
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        deleted = F.coalesce(F.col("rows_deleted"), F.col("rows_before") - F.col("__after"))
-        return out.select("table_name", F.col("rows_before").cast("long"),
-                          deleted.cast("long").alias("rows_deleted"),
-                          (F.col("rows_before") - deleted).cast("long").alias("rows_after"))
+        return out.select("table_name", "rows_before", "rows_deleted",
+                          (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
 
     def write(self, spark: SparkSession, out_dir: str, tables: Sequence[str] | None = None,
               extra: Mapping[str, DataFrame] | None = None) -> dict[str, str]:

@@ -74,23 +74,22 @@ def purge_impact(tables: Mapping[str, DataFrame], lo, hi, audit: bool = False,
     return plan_purge(tables, lo, hi, audit, edges).report()
 
 
-def _count_df(df: DataFrame, name: str, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
-
-
 def written_report(spark: SparkSession, tables: Mapping[str, DataFrame], paths: Mapping[str, str],
                    names: Sequence[str]) -> DataFrame:
     """Per table: input rows, rows deleted and rows after, the latter read from written files."""
     out = None
     for name in names:
-        before = _count_df(tables[name], name, "rows_before")
         source = spark.read.parquet(paths[name]) if name in paths else tables[name]
-        after = _count_df(source, name, "rows_after")
-        row = before.join(after, "table_name")
-        out = row if out is None else out.unionByName(row)
-    return out.select("table_name", F.col("rows_before").cast("long"),
-                      (F.col("rows_before") - F.col("rows_after")).cast("long").alias("rows_deleted"),
-                      F.col("rows_after").cast("long"))
+        for df, before in ((tables[name], 1), (source, 0)):
+            part = df.agg(F.count(F.lit(1)).alias("__n")).select(
+                F.lit(name).alias("table_name"), F.lit(before).alias("__before"), "__n")
+            out = part if out is None else out.unionByName(part)
+    sums = out.groupBy("table_name").agg(
+        F.sum(F.when(F.col("__before") == 1, F.col("__n"))).cast("long").alias("rows_before"),
+        F.sum(F.when(F.col("__before") == 0, F.col("__n"))).cast("long").alias("rows_after"))
+    return sums.select("table_name", "rows_before",
+                       (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+                       "rows_after")
 
 
 def purge_range(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,

@@ -67,8 +67,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lethe jobs")
     folder = tempfile.mkdtemp(prefix="lethe-work-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

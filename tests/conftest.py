@@ -24,10 +24,8 @@ def sf_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="lethe-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="lethe-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lethe-tests-"))
     yield session
     session.stop()
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from lethe.jobs import deletes, keys, purge, render_sql
+from lethe.jobs import deletes, keys, purge, render_sql, tables
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
 
 CASES = [
+    ("scan_table", tables.scan_table, tables.SCAN_TABLE_SQL),
     ("select_key_range", keys.select_key_range, keys.SELECT_KEY_RANGE_SQL),
     ("count_keys", keys.count_keys, keys.COUNT_KEYS_SQL),
     ("assign_batches", keys.assign_batches, keys.ASSIGN_BATCHES_SQL),
