@@ -22,9 +22,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Java's regex class \s matches: space, tab, line feed, vertical tab, form
+# feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c) -> Column:
     """Remove surrounding white space (spaces, tabs, carriage returns, line feeds)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_line_end(c) -> Column:

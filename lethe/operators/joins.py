@@ -12,7 +12,7 @@ estimates, so what is broadcast always has a measured size.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,7 @@ class KeySet:
     count: int
     lo: int | None = None
     hi: int | None = None
+    _sides: dict = field(default_factory=dict, repr=False)
 
     @property
     def broadcastable(self) -> bool:
@@ -61,10 +62,17 @@ class KeySet:
         """The key set as a join side, hinted for broadcast when its size allows."""
         return F.broadcast(self.df) if self.broadcastable else self.df
 
-    def renamed(self, mapping: dict[str, str]) -> DataFrame:
-        """The key set with columns renamed, still hinted for broadcast when small."""
-        df = self.df.select(*[F.col(c).alias(mapping.get(c, c)) for c in self.columns])
-        return F.broadcast(df) if self.broadcastable else df
+    def renamed(self, mapping: dict[str, str], marker: str | None = None) -> DataFrame:
+        """The key set with columns renamed (and an optional true ``marker`` column), hinted
+        for broadcast when small. Built once per shape and reused by every join."""
+        shape = (tuple(sorted(mapping.items())), marker)
+        if shape not in self._sides:
+            cols = [F.col(c).alias(mapping.get(c, c)) for c in self.columns]
+            if marker:
+                cols.append(F.lit(True).alias(marker))
+            df = self.df.select(*cols)
+            self._sides[shape] = F.broadcast(df) if self.broadcastable else df
+        return self._sides[shape]
 
     def release(self) -> None:
         self.df.unpersist()
@@ -115,9 +123,9 @@ def _pairs(on, keys: KeySet) -> list[tuple[str, str]]:
     return pairs
 
 
-def _prefixed(keys: KeySet, pairs) -> tuple[DataFrame, list[tuple[str, str]]]:
+def _prefixed(keys: KeySet, pairs, marker: str | None = None):
     mapping = {kcol: f"__k_{i}" for i, (_, kcol) in enumerate(pairs)}
-    side = keys.renamed(mapping)
+    side = keys.renamed(mapping, marker)
     return side, [(tcol, mapping[kcol]) for tcol, kcol in pairs]
 
 
@@ -158,8 +166,7 @@ def flag(table: DataFrame, keys: KeySet, on, name: str) -> DataFrame:
     pairs = _pairs(on, keys)
     if keys.empty:
         return table.withColumn(name, F.lit(False))
-    side, kpairs = _prefixed(keys, pairs)
-    side = side.withColumn("__hit", F.lit(True))
+    side, kpairs = _prefixed(keys, pairs, "__hit")
     if keys.broadcastable or len(pairs) != 1 or keys.lo is None or keys.hi is None:
         joined = table.join(side, _cond(table, side, kpairs), "left")
         return joined.select(*[table[c] for c in table.columns],

@@ -83,9 +83,11 @@ def dedupe_codings(icd: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the kept rows and the removed duplicates (all original columns).
     """
-    keyed = icd.withColumn("__canon", canonical_code("dx_code"))
+    keyed = icd.select("doc_id", "seq", "loaded_at", "icd_row_id",
+                       canonical_code("dx_code").alias("__canon"))
+    # Kept rows feed both outputs, so they are computed once.
     best = keyed.groupBy("doc_id", "__canon", "seq").agg(
-        F.min(F.struct("loaded_at", "icd_row_id")).alias("__w"))
+        F.min(F.struct("loaded_at", "icd_row_id")).alias("__w")).persist()
     kept = best.select(F.col("__w.icd_row_id").alias("icd_row_id"), "doc_id",
                        F.col("__canon").alias("dx_code"), "seq",
                        F.col("__w.loaded_at").alias("loaded_at"))
