@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.operators.frames import union_all
 from lethe.operators.joins import KeySet, key_set, semi
 
 
@@ -20,10 +21,7 @@ def _one_row(df: DataFrame, name: str) -> DataFrame:
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def orphan_rows(master: DataFrame, tables: Mapping[str, tuple[DataFrame, str]],

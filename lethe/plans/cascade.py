@@ -12,6 +12,7 @@ order of the edges or on batch size; the purge is one set-based pass per table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -19,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.operators import deletes as D
+from lethe.operators.frames import union_all
 from lethe.operators.joins import KeySet, flag, key_set
 from lethe.operators.keys import assign_batches, batch_bounds, expand_group_keys
 from lethe.operators.updates import failure_log_rows
 from lethe.sources.sinks import append_table, write_tables
 
+# Driver threads that submit independent small jobs (key-set counts) at the same time.
+PARALLEL_JOBS = 8
+
 RULES = ("by_key", "via_parent", "via_parent_pair", "if_parent_exists", "if_siblings_exist",
          "by_composite_key", "via_bridge", "via_chain", "by_group_members")
 
@@ -97,8 +102,8 @@ class Cascade:
         broadcast when small), and one aggregation counts all rows and the flagged ones.
         """
         spark = next(iter(self.tables.values())).sparkSession
-        out = None
-        for name in self.report_tables:
+
+        def counts(name: str) -> DataFrame:
             table = self.tables[name]
             dooms = self.dooms.get(name, [])
             narrow = table.select(*sorted({t for d in dooms for t, _ in d.on})) if dooms else table
@@ -106,14 +111,17 @@ class Cascade:
             for i, doom in enumerate(dooms):
                 narrow = flag(narrow, doom.keys, doom.on, f"__hit{i}")
                 hit = hit | F.col(f"__hit{i}")
-            row = narrow.agg(F.count(F.lit(1)).cast("long").alias("rows_before"),
-                             F.count(F.when(hit, 1)).cast("long").alias("rows_deleted")).select(
-                F.lit(name).alias("table_name"), "rows_before", "rows_deleted")
-            out = row if out is None else out.unionByName(row)
-        if out is None:
+            return narrow.agg(F.lit(name).alias("table_name"),
+                              F.count(F.lit(1)).cast("long").alias("rows_before"),
+                              F.count(F.when(hit, 1)).cast("long").alias("rows_deleted"))
+
+        # Plans of the tables are independent; building them side by side saves driver time.
+        with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+            rows = list(pool.map(counts, self.report_tables))
+        if not rows:
             return spark.createDataFrame([], "table_name string, rows_before long, "
                                              "rows_deleted long, rows_after long")
-        return out.select("table_name", "rows_before", "rows_deleted",
+        return union_all(rows).select("table_name", "rows_before", "rows_deleted",
                           (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
 
     def write(self, spark: SparkSession, out_dir: str, tables: Sequence[str] | None = None,
@@ -137,43 +145,60 @@ class Cascade:
                 doom.keys.release()
 
 
+def _resolve(e: Edge, tables: Mapping[str, DataFrame], keys: KeySet,
+             derived: Mapping[tuple, KeySet]) -> D.Doom:
+    """The doomed key set of one edge, resolved against the input snapshot."""
+    p = e.p()
+    t = tables
+    if e.rule == "by_key":
+        return D.doomed_by_key(keys, p.get("on", "doc_id"))
+    if e.rule == "via_parent":
+        return D.doomed_via_parent(t[p["parent"]], keys, p["fk"], p.get("parent_col"))
+    if e.rule == "via_parent_pair":
+        a, b = p["parents"]
+        return D.doomed_via_parent_pair(t[e.target], t[a], t[b], keys, tuple(p["fks"]),
+                                        tuple(p.get("parent_cols") or p["fks"]))
+    if e.rule == "if_parent_exists":
+        return D.doomed_if_parent_exists(t[e.target], t[p["parent"]], keys, p["fk"],
+                                         p.get("parent_col", "doc_id"), p.get("on", "doc_id"))
+    if e.rule == "if_siblings_exist":
+        return D.doomed_if_siblings_exist([t[s] for s in p["siblings"]], keys,
+                                          p.get("on", "doc_id"))
+    if e.rule == "by_composite_key":
+        return D.doomed_by_composite_key(t[p["parent"]], keys, [tuple(c) for c in p["cols"]])
+    if e.rule == "via_bridge":
+        return D.doomed_via_bridge(t[p["bridge"]], keys, p["fk"])
+    if e.rule == "via_chain":
+        hops = [(t[name], cin, cout) for name, cin, cout in p["hops"]]
+        return D.doomed_via_chain(hops, keys, p["fk"])
+    return D.doomed_by_derived_keys(derived[_member_spec(p)], p.get("on", _member_spec(p)[1]))
+
+
+def _member_spec(p: dict) -> tuple:
+    return (p["members"], p.get("member_key", "gsp_id"), p.get("doc_col", "doc_id"),
+            p.get("group_col", "gsp_group_id"))
+
+
 def build_cascade(tables: Mapping[str, DataFrame], edges: Sequence[Edge], keys: KeySet,
                   audit: bool = False, report_tables: Sequence[str] | None = None,
                   include_disabled: bool = False) -> Cascade:
-    """Resolve every active edge against the input snapshot into doomed key sets."""
-    dooms: dict[str, list[D.Doom]] = {}
+    """Resolve every active edge against the input snapshot into doomed key sets.
+
+    Each edge's key set is counted by its own small job; the jobs are independent, so they are
+    submitted from a few driver threads at once and run side by side on the cluster.
+    """
+    active = active_edges(edges, audit, include_disabled)
     derived: dict[tuple, KeySet] = {}
-    for e in active_edges(edges, audit, include_disabled):
-        p = e.p()
-        t = tables
-        if e.rule == "by_key":
-            doom = D.doomed_by_key(keys, p.get("on", "doc_id"))
-        elif e.rule == "via_parent":
-            doom = D.doomed_via_parent(t[p["parent"]], keys, p["fk"], p.get("parent_col"))
-        elif e.rule == "via_parent_pair":
-            a, b = p["parents"]
-            doom = D.doomed_via_parent_pair(t[e.target], t[a], t[b], keys, tuple(p["fks"]),
-                                            tuple(p.get("parent_cols") or p["fks"]))
-        elif e.rule == "if_parent_exists":
-            doom = D.doomed_if_parent_exists(t[e.target], t[p["parent"]], keys, p["fk"],
-                                             p.get("parent_col", "doc_id"), p.get("on", "doc_id"))
-        elif e.rule == "if_siblings_exist":
-            doom = D.doomed_if_siblings_exist([t[s] for s in p["siblings"]], keys,
-                                              p.get("on", "doc_id"))
-        elif e.rule == "by_composite_key":
-            doom = D.doomed_by_composite_key(t[p["parent"]], keys, [tuple(c) for c in p["cols"]])
-        elif e.rule == "via_bridge":
-            doom = D.doomed_via_bridge(t[p["bridge"]], keys, p["fk"])
-        elif e.rule == "via_chain":
-            hops = [(t[name], cin, cout) for name, cin, cout in p["hops"]]
-            doom = D.doomed_via_chain(hops, keys, p["fk"])
-        else:  # by_group_members
-            spec = (p["members"], p.get("member_key", "gsp_id"), p.get("doc_col", "doc_id"),
-                    p.get("group_col", "gsp_group_id"))
+    for e in active:
+        if e.rule == "by_group_members":
+            spec = _member_spec(e.p())
             if spec not in derived:
-                members = expand_group_keys(t[spec[0]], keys, spec[1], spec[2], spec[3])
+                members = expand_group_keys(tables[spec[0]], keys, spec[1], spec[2], spec[3])
                 derived[spec] = key_set(members, spec[1], distinct=False)
-            doom = D.doomed_by_derived_keys(derived[spec], p.get("on", spec[1]))
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        resolved = list(pool.map(lambda e: _resolve(e, tables, keys, derived), active))
+    dooms: dict[str, list[D.Doom]] = {}
+    for e, doom in zip(active, resolved):
         dooms.setdefault(e.target, []).append(doom)
     names = list(report_tables) if report_tables is not None else list(tables)
     return Cascade(tables, keys, dooms, names)

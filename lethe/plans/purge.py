@@ -20,6 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lethe.operators.frames import union_all
 from lethe.operators.joins import KeySet, anti, flag, key_set, semi
 from lethe.operators.keys import check_batch_size, range_keys
 from lethe.operators.updates import mark_status, mode_spec, stamp_deleted_date
@@ -77,14 +78,13 @@ def purge_impact(tables: Mapping[str, DataFrame], lo, hi, audit: bool = False,
 def written_report(spark: SparkSession, tables: Mapping[str, DataFrame], paths: Mapping[str, str],
                    names: Sequence[str]) -> DataFrame:
     """Per table: input rows, rows deleted and rows after, the latter read from written files."""
-    out = None
+    parts = []
     for name in names:
         source = spark.read.parquet(paths[name]) if name in paths else tables[name]
         for df, before in ((tables[name], 1), (source, 0)):
-            part = df.agg(F.count(F.lit(1)).alias("__n")).select(
-                F.lit(name).alias("table_name"), F.lit(before).alias("__before"), "__n")
-            out = part if out is None else out.unionByName(part)
-    sums = out.groupBy("table_name").agg(
+            parts.append(df.agg(F.lit(name).alias("table_name"), F.lit(before).alias("__before"),
+                                F.count(F.lit(1)).alias("__n")))
+    sums = union_all(parts).groupBy("table_name").agg(
         F.sum(F.when(F.col("__before") == 1, F.col("__n"))).cast("long").alias("rows_before"),
         F.sum(F.when(F.col("__before") == 0, F.col("__n"))).cast("long").alias("rows_after"))
     return sums.select("table_name", "rows_before",
