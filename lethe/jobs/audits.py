@@ -11,6 +11,7 @@ from lethe.plans import purge as P
 from lethe.session import new_run_dir
 from lethe.sources.sinks import write_tables
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table
+from lethe.operators.cache import releasing
 
 LO, HI = SAMPLE["lo"], SAMPLE["hi"]
 
@@ -26,6 +27,7 @@ def _t(spark, root, name):
     return scan_table(spark, root, name)
 
 
+@releasing
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per document-keyed table: rows naming a missing document, and rows with no document."""
     tables = {name: (_t(spark, root, name), "doc_id")
@@ -53,6 +55,7 @@ ORPHAN_ROWS_SQL = " UNION ALL ".join(
     + [_orphan_part("doc_gsp", "gsp_group_id", "doc_gsp.gsp_group_id")])
 
 
+@releasing
 def dangling_code_links(spark: SparkSession, root: str) -> DataFrame:
     """Link rows whose procedure or diagnosis parent row does not exist."""
     return A.dangling_code_links(_t(spark, root, "doc_code_map"), _t(spark, root, "doc_cpt"),
@@ -70,6 +73,7 @@ WHERE cpt_missing OR icd_missing
 """
 
 
+@releasing
 def cross_document_links(spark: SparkSession, root: str) -> DataFrame:
     """Link rows joining procedure and diagnosis rows of two different documents."""
     return A.cross_document_links(_t(spark, root, "doc_code_map"), _t(spark, root, "doc_cpt"),
@@ -84,6 +88,7 @@ WHERE c.doc_id IS NOT NULL AND i.doc_id IS NOT NULL AND c.doc_id <> i.doc_id
 """
 
 
+@releasing
 def interrupted_purges(spark: SparkSession, root: str) -> DataFrame:
     """Documents left marked by a stopped purge, with the dependent rows still present."""
     children = {"cpt_rows": _t(spark, root, "doc_cpt"), "icd_rows": _t(spark, root, "doc_icd10"),
@@ -100,6 +105,7 @@ FROM doc_master m WHERE m.status IN (-28, -25)
 """
 
 
+@releasing
 def archive_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Archive-log documents stamped yet present, or gone yet never stamped."""
     return A.archive_consistency(_t(spark, root, "archive_log"), _t(spark, root, "doc_master"))
@@ -123,6 +129,7 @@ _DUPLICATE_TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_
                      "purge_attempts", "dx_codes", "code_text")
 
 
+@releasing
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table: rows, distinct rows and extra copies of a row."""
     return A.duplicate_rows({n: _t(spark, root, n) for n in _DUPLICATE_TABLES})
@@ -135,6 +142,7 @@ DUPLICATE_ROWS_REPORT_SQL = " UNION ALL ".join(
     f"AS BIGINT) AS extra_copies" for t in _DUPLICATE_TABLES)
 
 
+@releasing
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents per workflow status, purge markers and unknown status included."""
     return A.status_counts(_t(spark, root, "doc_master"))
@@ -143,6 +151,7 @@ def status_counts(spark: SparkSession, root: str) -> DataFrame:
 STATUS_COUNTS_SQL = "SELECT status, CAST(count(*) AS BIGINT) AS docs FROM doc_master GROUP BY status"
 
 
+@releasing
 def verify_purge(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """After a range purge: surviving rows per table that still refer to a purged document."""
     return P.verify_purge(load_tables(spark, root, DOCUMENT_TABLES), lo, hi)
@@ -169,6 +178,7 @@ WHERE h.gsp_id NOT IN (SELECT gsp_id FROM g)
 """
 
 
+@releasing
 def normalize_dx_codes(spark: SparkSession, root: str) -> DataFrame:
     """Every coded diagnosis row with its canonical code."""
     return U.normalize_dx_codes(_t(spark, root, "doc_icd10"))
@@ -177,6 +187,7 @@ def normalize_dx_codes(spark: SparkSession, root: str) -> DataFrame:
 NORMALIZE_DX_CODES_SQL = f"SELECT icd_row_id, dx_code, {CANONICAL_SQL} AS canonical FROM doc_icd10"
 
 
+@releasing
 def code_usage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per canonical code: coded rows, documents, and whether the code table knows it."""
     return U.code_usage_counts(_t(spark, root, "doc_icd10"), _t(spark, root, "dx_codes"))
@@ -191,6 +202,7 @@ FROM u WHERE dx_code IS NOT NULL GROUP BY dx_code
 """
 
 
+@releasing
 def top_dx_codes(spark: SparkSession, root: str, n=SAMPLE["top_n"]) -> DataFrame:
     """The most used canonical codes by coded rows, ranked."""
     return U.top_dx_codes(_t(spark, root, "doc_icd10"), n)
@@ -204,6 +216,7 @@ ORDER BY rows DESC, dx_code LIMIT {{top_n}}
 """
 
 
+@releasing
 def invalid_code_usage(spark: SparkSession, root: str) -> DataFrame:
     """Coded rows whose code is missing, unknown, or not currently valid."""
     return U.invalid_code_usage(_t(spark, root, "doc_icd10"), _t(spark, root, "dx_codes"))
@@ -223,6 +236,7 @@ WHERE reason IS NOT NULL
 """
 
 
+@releasing
 def code_category_usage(spark: SparkSession, root: str) -> DataFrame:
     """Rows and documents per diagnosis category, with a grand total (category null)."""
     return U.code_category_usage(_t(spark, root, "doc_icd10"))
@@ -238,6 +252,7 @@ SELECT NULL, CAST(count(*) AS BIGINT), CAST(count(DISTINCT doc_id) AS BIGINT) FR
 """
 
 
+@releasing
 def dedupe_codings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per document, canonical code and position; removed duplicates written aside."""
     kept, removed = U.dedupe_codings(_t(spark, root, "doc_icd10"))
@@ -255,6 +270,7 @@ WHERE rn = 1
 """
 
 
+@releasing
 def doc_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Per document: dependent rows a purge of it would touch, by table."""
     return U.doc_footprint(_t(spark, root, "doc_master"), _t(spark, root, "doc_cpt"),

@@ -11,6 +11,7 @@ from lethe.plans import release as R
 from lethe.session import new_run_dir
 from lethe.sources.sinks import write_tables, write_text_lines
 from lethe.sources.tables import scan_table, table_path
+from lethe.operators.cache import releasing
 
 START = SAMPLE["start_date"]
 
@@ -41,6 +42,7 @@ def _notice(spark, root, start_date=START) -> DataFrame:
     return C.parse_code_notice(_notice_lines(spark, root), start_date)
 
 
+@releasing
 def valid_codes(spark: SparkSession, root: str) -> DataFrame:
     """Valid codes: no termination date and the invalid flag 0; rows as stored."""
     return C.valid_codes(scan_table(spark, root, "dx_codes"))
@@ -49,6 +51,7 @@ def valid_codes(spark: SparkSession, root: str) -> DataFrame:
 VALID_CODES_SQL = "SELECT * FROM dx_codes WHERE termination_date IS NULL AND invalid = 0"
 
 
+@releasing
 def valid_codes_as_of(spark: SparkSession, root: str, as_of=SAMPLE["as_of"]) -> DataFrame:
     """Codes in force on ``as_of``, honouring start and termination dates."""
     return C.valid_codes_as_of(scan_table(spark, root, "dx_codes"), as_of)
@@ -61,6 +64,7 @@ WHERE invalid = 0 AND start_date <= {as_of}
 """
 
 
+@releasing
 def parse_code_notice(spark: SparkSession, root: str, start_date=START,
                       quarantine: str | None = None) -> DataFrame:
     """Code lines of every release notice as code rows; bare codes go to a quarantine table."""
@@ -73,6 +77,7 @@ def parse_code_notice(spark: SparkSession, root: str, start_date=START,
 PARSE_CODE_NOTICE_SQL = PARSED_NOTICE_SQL
 
 
+@releasing
 def append_codes(spark: SparkSession, root: str, start_date=START,
                  out_dir: str | None = None) -> DataFrame:
     """The code table plus every parsed notice row, no duplicate check; written anew."""
@@ -85,6 +90,7 @@ APPEND_CODES_SQL = (f"SELECT {_CODE_COLS} FROM dx_codes UNION ALL SELECT {_CODE_
                     + PARSED_NOTICE_SQL + ")")
 
 
+@releasing
 def upsert_codes(spark: SparkSession, root: str, start_date=START,
                  out_dir: str | None = None) -> DataFrame:
     """Notice rows merged into the code table (latest notice row per code wins); written anew."""
@@ -111,6 +117,7 @@ SELECT """ + _CODE_COLS + """ FROM w WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.c
 """
 
 
+@releasing
 def export_code_descriptions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the description file of the valid codes as plain text; return its lines.
 
@@ -139,6 +146,7 @@ def _desc_file(spark, root, file_name) -> DataFrame:
         (F.col("kind") == "desc") & (F.col("file_name") == file_name))
 
 
+@releasing
 def merge_code_descriptions(spark: SparkSession, root: str, file_name=SAMPLE["desc_file"],
                             start_date=START, out: str | None = None) -> DataFrame:
     """Description file with released codes replaced and new codes added; written anew."""
@@ -166,6 +174,7 @@ SELECT DISTINCT value FROM (
 """
 
 
+@releasing
 def release_codes(spark: SparkSession, root: str, start_date=START,
                   file_name=SAMPLE["desc_file"], out_dir: str | None = None) -> DataFrame:
     """Apply the release notices: new code table, merged description file, new valid set."""
@@ -191,6 +200,7 @@ SELECT * FROM t WHERE termination_date IS NULL AND invalid = 0
 """
 
 
+@releasing
 def current_code_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current version per code from a table holding older versions and repeated loads."""
     return C.current_code_versions(scan_table(spark, root, "dx_codes"))
@@ -211,6 +221,7 @@ WHERE rn = 1
 """
 
 
+@releasing
 def validate_code_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every rule each code row breaks; clean and quarantined rows written to separate tables."""
     checked = C.code_rule_checks(scan_table(spark, root, "dx_codes"))
@@ -238,6 +249,7 @@ SELECT diagnosis_code, start_date, rule FROM (
 """
 
 
+@releasing
 def description_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per description file: codes missing on either side and descriptions that differ."""
     lines = scan_table(spark, root, "code_text").where(F.col("kind") == "desc")
@@ -272,6 +284,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fc WHERE fc.file_name = files.file_name AND fc.c
 """
 
 
+@releasing
 def notice_conflicts(spark: SparkSession, root: str, start_date=START) -> DataFrame:
     """Notice code lines naming an existing code with a different description."""
     return C.notice_conflicts(_notice(spark, root, start_date), scan_table(spark, root, "dx_codes"))

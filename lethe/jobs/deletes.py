@@ -13,6 +13,7 @@ from lethe.operators import deletes as D
 from lethe.operators.keys import expand_group_keys, range_keys
 from lethe.operators.joins import key_set
 from lethe.sources.tables import scan_table
+from lethe.operators.cache import releasing
 
 LO, HI = SAMPLE["lo"], SAMPLE["hi"]
 
@@ -21,6 +22,7 @@ def _keys(spark, root, lo, hi):
     return range_keys(scan_table(spark, root, "doc_master"), lo, hi)
 
 
+@releasing
 def delete_by_key(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Diagnosis rows whose own document is not purged."""
     return D.delete_by_key(scan_table(spark, root, "doc_icd10"), _keys(spark, root, lo, hi))
@@ -33,6 +35,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_master m
 """
 
 
+@releasing
 def delete_via_parent(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Procedure-diagnosis links whose procedure row belongs to no purged document."""
     return D.delete_via_parent(scan_table(spark, root, "doc_code_map"),
@@ -47,6 +50,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_cpt c JOIN doc_master m ON m.doc_id = c.doc_
 """
 
 
+@releasing
 def delete_via_any_parent(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Links deleted when either the procedure or the diagnosis row is purged."""
     paths = [(scan_table(spark, root, "doc_cpt"), "cpt_row_id", "cpt_row_id"),
@@ -64,6 +68,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_cpt c JOIN doc_master m ON m.doc_id = c.doc_
 """
 
 
+@releasing
 def delete_via_parent_pair(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Links deleted only when both parent rows belong to the same purged document."""
     return D.delete_via_parent_pair(scan_table(spark, root, "doc_code_map"),
@@ -81,6 +86,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_cpt c JOIN doc_icd10 i ON i.doc_id = c.doc_i
 """
 
 
+@releasing
 def delete_if_parent_exists(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Memberships of purged documents, deleted only where the group head document exists."""
     return D.delete_if_parent_exists(scan_table(spark, root, "doc_gsp"),
@@ -96,6 +102,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_master m
 """
 
 
+@releasing
 def delete_if_siblings_exist(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Procedure rows of purged documents, deleted only if the document has diagnosis and
     audit rows too."""
@@ -113,6 +120,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_master m
 """
 
 
+@releasing
 def delete_by_composite_key(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Diagnosis rows matching a purged procedure row on document and line together."""
     return D.delete_by_composite_key(scan_table(spark, root, "doc_icd10"),
@@ -129,6 +137,7 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_cpt c JOIN doc_master m ON m.doc_id = c.doc_
 """
 
 
+@releasing
 def delete_via_bridge(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Audit rows of every audit batch that a purged document belongs to."""
     audit = scan_table(spark, root, "audit_result")
@@ -142,6 +151,7 @@ WHERE NOT EXISTS (SELECT 1 FROM audit_result b JOIN doc_master m ON m.doc_id = b
 """
 
 
+@releasing
 def delete_via_chain(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Audit rows reached from purged documents through audit batch, then batch parameters."""
     audit = scan_table(spark, root, "audit_result")
@@ -159,6 +169,7 @@ WHERE NOT EXISTS (
 """
 
 
+@releasing
 def delete_by_derived_keys(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Membership history rows of memberships derived from the purged documents and groups."""
     keys = _keys(spark, root, lo, hi)

@@ -14,10 +14,12 @@ from lethe.operators.packing import greedy_batches
 from lethe.operators.usage import doc_footprint
 from lethe.plans import purge as P
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table
+from lethe.operators.cache import releasing
 
 LO, HI = SAMPLE["lo"], SAMPLE["hi"]
 
 
+@releasing
 def group_closure(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Ids connected to the range's documents through memberships, with the fewest hops."""
     master = scan_table(spark, root, "doc_master")
@@ -49,6 +51,7 @@ FROM best
 """
 
 
+@releasing
 def purge_group_closure(spark: SparkSession, root: str, lo=LO, hi=HI,
                         out_dir: str | None = None) -> DataFrame:
     """Purge the range plus every document reachable through memberships; per-table report."""
@@ -65,6 +68,7 @@ PURGE_GROUP_CLOSURE_SQL = purge_report_sql(
     prefix=_WALK)
 
 
+@releasing
 def balanced_batches(spark: SparkSession, root: str, lo=LO, hi=HI,
                      budget=SAMPLE["budget"]) -> DataFrame:
     """Range ids in consecutive batches bounded by dependent-row weight instead of count."""

@@ -11,8 +11,10 @@ from lethe.operators.updates import log_failed_batches as failed_rows
 from lethe.session import new_run_dir
 from lethe.sources.sinks import append_table
 from lethe.sources.tables import scan_table
+from lethe.operators.cache import releasing
 
 
+@releasing
 def select_key_range(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"]) -> DataFrame:
     """Document ids that exist in the root table within ``[lo, hi]``."""
     return K.select_key_range(scan_table(spark, root, "doc_master"), lo, hi)
@@ -21,6 +23,7 @@ def select_key_range(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE[
 SELECT_KEY_RANGE_SQL = "SELECT doc_id FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi}"
 
 
+@releasing
 def count_keys(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"]) -> DataFrame:
     """One row: the bounds as text, the number of documents to delete and the opening message."""
     return K.count_keys(select_key_range(spark, root, lo, hi), lo, hi)
@@ -35,6 +38,7 @@ FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi}
 """
 
 
+@releasing
 def assign_batches(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"],
                    size=SAMPLE["batch_size"]) -> DataFrame:
     """Range ids ascending in consecutive batches of ``size``, numbered from 0."""
@@ -48,6 +52,7 @@ FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi}
 """
 
 
+@releasing
 def batch_bounds(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"],
                  size=SAMPLE["batch_size"]) -> DataFrame:
     """Per batch: document count, lowest and highest id."""
@@ -61,6 +66,7 @@ FROM (""" + ASSIGN_BATCHES_SQL + """) b GROUP BY batch_no
 """
 
 
+@releasing
 def purge_progress(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"],
                    size=SAMPLE["batch_size"], run_ts=SAMPLE["run_ts"]) -> DataFrame:
     """Per batch: documents cleaned so far, the total, and the progress message."""
@@ -84,6 +90,7 @@ FROM b
 """
 
 
+@releasing
 def next_batch(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"],
                n=SAMPLE["batch_size"]) -> DataFrame:
     """The ``n`` smallest ids of the range: the next batch to purge."""
@@ -95,6 +102,7 @@ SELECT doc_id FROM doc_master WHERE doc_id BETWEEN {lo} AND {hi} ORDER BY doc_id
 """
 
 
+@releasing
 def remaining_keys(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"]) -> DataFrame:
     """Range ids not covered by any successful earlier batch attempt, so a run can resume."""
     attempts = scan_table(spark, root, "purge_attempts")
@@ -110,6 +118,7 @@ WHERE k.doc_id BETWEEN {lo} AND {hi}
 """
 
 
+@releasing
 def expand_group_keys(spark: SparkSession, root: str, lo=SAMPLE["lo"], hi=SAMPLE["hi"]) -> DataFrame:
     """Membership ids whose document or group head is in the range's key set (one hop)."""
     keys = K.range_keys(scan_table(spark, root, "doc_master"), lo, hi)
@@ -123,6 +132,7 @@ WHERE EXISTS (SELECT 1 FROM doc_master m WHERE m.doc_id BETWEEN {lo} AND {hi}
 """
 
 
+@releasing
 def log_failed_batches(spark: SparkSession, root: str, failure_log: str | None = None) -> DataFrame:
     """The seven-column failure log, one row per failed batch attempt, appended to the log.
 

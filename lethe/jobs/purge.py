@@ -17,6 +17,7 @@ from lethe.plans import purge as P
 from lethe.session import new_run_dir
 from lethe.sources.sinks import write_tables
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table
+from lethe.operators.cache import releasing
 
 LO, HI = SAMPLE["lo"], SAMPLE["hi"]
 
@@ -73,6 +74,7 @@ def _tables(spark, root, extra=()):
     return load_tables(spark, root, list(DOCUMENT_TABLES) + list(extra))
 
 
+@releasing
 def purge_range(spark: SparkSession, root: str, lo=LO, hi=HI, batch_size=SAMPLE["batch_size"],
                 out_dir: str | None = None, failure_log: str | None = None) -> DataFrame:
     """Purge the range with the standard cascade (audit rows stay); per-table row report."""
@@ -83,6 +85,7 @@ def purge_range(spark: SparkSession, root: str, lo=LO, hi=HI, batch_size=SAMPLE[
 PURGE_RANGE_SQL = _purge_report_sql("{lo}", "{hi}", audit=False)
 
 
+@releasing
 def purge_with_audit(spark: SparkSession, root: str, lo=LO, hi=HI,
                      batch_size=SAMPLE["batch_size"], out_dir: str | None = None) -> DataFrame:
     """Purge the range and the purged documents' audit rows; per-table row report."""
@@ -93,11 +96,13 @@ def purge_with_audit(spark: SparkSession, root: str, lo=LO, hi=HI,
 PURGE_WITH_AUDIT_SQL = _purge_report_sql("{lo}", "{hi}", audit=True)
 
 
+@releasing
 def _sample_document(spark: SparkSession, root: str) -> int:
     ids = scan_table(spark, root, "doc_master", ["doc_id"]).orderBy("doc_id").limit(5).collect()
     return ids[-1]["doc_id"] if ids else -1
 
 
+@releasing
 def purge_document(spark: SparkSession, root: str, doc_id: int | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Purge one document with the full cascade; an unknown id changes nothing.
@@ -112,6 +117,7 @@ _FIFTH = "(SELECT doc_id FROM doc_master ORDER BY doc_id LIMIT 1 OFFSET 4)"
 PURGE_DOCUMENT_SQL = _purge_report_sql(_FIFTH, _FIFTH, audit=False)
 
 
+@releasing
 def purge_impact(spark: SparkSession, root: str, lo=LO, hi=HI, audit: bool = False) -> DataFrame:
     """Dry run: the rows each table would lose; nothing is written."""
     return P.purge_impact(_tables(spark, root), lo, hi, audit)
@@ -120,6 +126,7 @@ def purge_impact(spark: SparkSession, root: str, lo=LO, hi=HI, audit: bool = Fal
 PURGE_IMPACT_SQL = PURGE_RANGE_SQL
 
 
+@releasing
 def purge_archived(spark: SparkSession, root: str, lo=LO, hi=HI, run_ts=SAMPLE["run_ts"],
                    out_dir: str | None = None) -> DataFrame:
     """Archive-mode purge; returns the archive log as written, stamped with the run time."""
@@ -138,6 +145,7 @@ FROM archive_log
 PURGE_ARCHIVED_SQL = STAMP_DELETED_DATE_SQL
 
 
+@releasing
 def stamp_deleted_date(spark: SparkSession, root: str, lo=LO, hi=HI,
                        run_ts=SAMPLE["run_ts"]) -> DataFrame:
     """The archive log with purged documents' rows stamped with the run time."""
@@ -145,6 +153,7 @@ def stamp_deleted_date(spark: SparkSession, root: str, lo=LO, hi=HI,
     return stamp(scan_table(spark, root, "archive_log"), keys, run_ts)
 
 
+@releasing
 def mark_status(spark: SparkSession, root: str, lo=LO, hi=HI, mode: str = "normal",
                 out_dir: str | None = None) -> DataFrame:
     """Soft delete: root rows in range get the purge marker; written to a new location."""
@@ -161,6 +170,7 @@ FROM doc_master
 """
 
 
+@releasing
 def write_survivors(spark: SparkSession, root: str, lo=LO, hi=HI,
                     out_dir: str | None = None) -> DataFrame:
     """Write the six document tables' survivors under one new folder; report from the files."""

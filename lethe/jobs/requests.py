@@ -12,6 +12,7 @@ from lethe.plans import requests as RP
 from lethe.session import new_run_dir, work_dir
 from lethe.sources.sinks import write_tables
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table, table_path
+from lethe.operators.cache import releasing
 
 _CHECKS_SQL = """
 SELECT *, reason IS NULL AS valid, reason IS NULL AND min_doc_id > max_doc_id AS reversed,
@@ -23,6 +24,7 @@ FROM (SELECT *, CASE WHEN script IS NULL OR script NOT IN (1, 2) THEN 'bad_scrip
 """
 
 
+@releasing
 def validate_purge_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every request checked before any delete; invalid ones quarantined with their reason."""
     requests = scan_table(spark, root, "purge_requests")
@@ -44,6 +46,7 @@ FROM (""" + _CHECKS_SQL + """) c
 """
 
 
+@releasing
 def merge_request_ranges(spark: SparkSession, root: str) -> DataFrame:
     """The valid requests' ranges merged into the fewest disjoint, non-adjacent intervals."""
     checked = Q.request_checks(scan_table(spark, root, "purge_requests"))
@@ -62,6 +65,7 @@ SELECT min(lo) AS lo, max(hi) AS hi, CAST(count(*) AS BIGINT) AS requests FROM g
 """
 
 
+@releasing
 def pending_failed_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Batches of earlier runs whose latest attempt failed or stopped, to retry."""
     return Q.pending_failed_ranges(scan_table(spark, root, "purge_attempts"))
@@ -77,6 +81,7 @@ WHERE rn = 1 AND (error_message IS NOT NULL OR ended_at IS NULL)
 """
 
 
+@releasing
 def failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per purge mode: attempts, failures, stops, failed batches and mean seconds."""
     return Q.failure_summary(scan_table(spark, root, "purge_attempts"))
@@ -94,6 +99,7 @@ FROM purge_attempts GROUP BY script
 """
 
 
+@releasing
 def run_purge_requests(spark: SparkSession, root: str, run_ts=SAMPLE["run_ts"],
                        out_dir: str | None = None) -> DataFrame:
     """Validate every request, apply the valid ones in order, report per request.
@@ -121,6 +127,7 @@ FROM c
 """
 
 
+@releasing
 def resume_purge(spark: SparkSession, root: str, request_id: int | None = None,
                  run_ts=SAMPLE["run_ts"], out_dir: str | None = None,
                  attempt_log: str | None = None) -> DataFrame:

@@ -18,8 +18,10 @@ from lethe.session import new_run_dir
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables, scan_table, table_path
 from lethe.streaming import jobs as S
 from lethe.streaming.sources import table_stream
+from lethe.operators.cache import releasing
 
 
+@releasing
 def stream_failed_batches(spark: SparkSession, root: str, state: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The failure log maintained from purge attempts arriving as a stream."""
@@ -33,6 +35,7 @@ def stream_failed_batches(spark: SparkSession, root: str, state: str | None = No
 STREAM_FAILED_BATCHES_SQL = key_jobs.LOG_FAILED_BATCHES_SQL
 
 
+@releasing
 def stream_code_usage(spark: SparkSession, root: str, state: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily usage counts per canonical code, kept current as coded rows stream in."""
@@ -50,6 +53,7 @@ WHERE dx_code IS NOT NULL GROUP BY dx_code, day
 """
 
 
+@releasing
 def stream_code_releases(spark: SparkSession, root: str, start_date=SAMPLE["start_date"],
                          state: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,6 +72,7 @@ STREAM_CODE_RELEASES_SQL = code_jobs.RELEASE_CODES_SQL.replace(
     "SELECT * FROM t WHERE termination_date IS NULL AND invalid = 0", "SELECT * FROM t")
 
 
+@releasing
 def stream_purge_requests(spark: SparkSession, root: str, run_ts=SAMPLE["run_ts"],
                           state: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lethe.sources.tables import scan_table as scan
+from lethe.operators.cache import releasing
 
 
+@releasing
 def scan_table(spark: SparkSession, root: str, name: str = "doc_icd10",
                columns=("icd_row_id", "doc_id", "dx_code")) -> DataFrame:
     """A named table with the listed columns in that order (all columns when ``None``)."""

@@ -8,11 +8,11 @@ round, so long chains neither grow the plan without bound nor depend on lost exe
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.operators.joins import anti, key_set, semi
+from lethe.operators.cache import cached
 
 
 def membership_edges(members: DataFrame, doc_col: str = "doc_id",
@@ -32,7 +32,7 @@ def group_closure(members: DataFrame, start: DataFrame, key: str = "doc_id",
 
     ``start`` ids have hops 0. Rounds continue until no new id is found (or ``max_rounds``).
     """
-    edges = membership_edges(members, doc_col, group_col).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = cached(membership_edges(members, doc_col, group_col))
     frontier = key_set(start.select(F.col(key).alias("id")), "id")
     visited = frontier.df.select("id", F.lit(0).alias("hops"))
     hop = 0

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lethe.operators.ordered import prefix_scan, rank_ascending
+from lethe.operators.cache import cached
 
 _MIN = -(2 ** 63)
 
@@ -110,7 +111,7 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
         r.select(F.col("__end").alias("__b"))).distinct()
     ranked = rank_ascending(bounds, ["__b"], "__rank").select(
         "__b", (F.col("__rank") - 1).alias("__idx"))
-    ranked = ranked.persist()
+    ranked = cached(ranked)
     n_bounds = ranked.count()
     if n_bounds == 0:
         return points.select(F.col(key), F.lit(None).cast(ranges.schema[rid].dataType).alias(rid)

@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+from lethe.operators.cache import cached
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
@@ -89,7 +89,7 @@ def key_set(df: DataFrame, columns: Sequence[str] | str, distinct: bool = True,
     keys = df.select(*cols).dropna(how="any")
     if distinct:
         keys = keys.distinct()
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = cached(keys)
     numeric = len(cols) == 1 and isinstance(keys.schema[cols[0]].dataType, _INTEGRAL)
     if numeric:
         # One pass gives the size and the bounds, which later let joins prune by range.

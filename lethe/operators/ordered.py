@@ -2,21 +2,37 @@
 
 ``Window.orderBy(...)`` with no partitioning moves every row into one task. Here the rows are
 range-partitioned on the order columns instead, each partition computes its local running
-value with pandas (vectorised, inside the task), and a second step adds what all earlier
-partitions contribute. Only one number per partition reaches the driver, so the driver load is
-bounded by the partition count, never by the data.
+value with pandas (vectorised, inside the task), and a join adds what all earlier partitions
+contribute. That offset table has one row per partition, so it is small by construction and is
+broadcast; the running sum over it is the only single-task step, over at most as many rows as
+there are partitions.
+
+Everything stays in one plan: both branches read the same range-partitioning exchange, so they
+agree on which row is in which partition even when the result is recomputed later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _PID = "__pid"
+# Target input bytes per range partition when the partition count is chosen from plan size.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def _partition_count(df: DataFrame) -> int:
+    """Range partitions for ``df``: from the optimizer's size estimate, capped by the shuffle
+    partition setting; a fixed count keeps partition ids identical for every reader."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    return max(1, min(cap, -(-size // BYTES_PER_PARTITION)))
 
 
 def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str,
@@ -30,10 +46,8 @@ def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
     if op not in ("sum", "max"):
         raise ValueError(f"unsupported running operation {op}")
     identity = 0 if op == "sum" else -(2 ** 63)
-    # Without a fixed count, adaptive execution may merge neighbouring range partitions of a
-    # small input; merged partitions stay in key order, which is all the scan needs.
-    ranged = (df.repartitionByRange(parts, *order_cols) if parts
-              else df.repartitionByRange(*order_cols)).sortWithinPartitions(*order_cols)
+    n = parts or _partition_count(df)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     schema = StructType(list(df.schema.fields) + [StructField(out_col, LongType(), False),
                                                   StructField(_PID, LongType(), False)])
 
@@ -58,26 +72,21 @@ def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
             carry = int(run[-1])
             yield pdf
 
-    scanned = ranged.mapInPandas(local, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = ranged.mapInPandas(local, schema)
     agg = F.sum if op == "sum" else F.max
-    totals = scanned.groupBy(_PID).agg(agg(value_col).alias("__t")).collect()
-    offsets, acc = [], identity
-    for row in sorted(totals, key=lambda r: r[_PID]):
-        offsets.append((row[_PID], acc))
-        total = int(row["__t"])
-        acc = acc + total if op == "sum" else max(acc, total)
-    if not offsets:
-        return scanned.drop(_PID)
-    spark = df.sparkSession
-    off = spark.createDataFrame(offsets, f"{_PID} long, __off long")
-    joined = scanned.join(F.broadcast(off), _PID)
-    combined = (F.col(out_col) + F.col("__off") if op == "sum"
-                else F.greatest(F.col(out_col), F.col("__off")))
-    return joined.withColumn(out_col, combined).drop(_PID, "__off")
+    totals = ranged.groupBy(F.spark_partition_id().cast("long").alias(_PID)).agg(
+        agg(value_col).alias("__t"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, F.coalesce(agg("__t").over(earlier), F.lit(identity))
+                            .cast("long").alias("__off"))
+    joined = scanned.join(F.broadcast(offsets), _PID, "left")
+    off = F.coalesce(F.col("__off"), F.lit(identity))
+    combined = (F.col(out_col) + off if op == "sum" else F.greatest(F.col(out_col), off))
+    return joined.withColumn(out_col, combined.cast("long")).drop(_PID, "__off")
 
 
 def rank_ascending(df: DataFrame, order_cols: Sequence[str], out_col: str = "rank",
                    parts: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3, ... in ascending ``order_cols`` order (ties broken arbitrarily)."""
     ones = df.withColumn("__one", F.lit(1).cast("long"))
-    return prefix_scan(ones, order_cols, "__one", out_col, "sum", True, parts).drop("__one")
+    return prefix_scan(ones, order_cols, "__one", out_col, "sum", parts=parts).drop("__one")

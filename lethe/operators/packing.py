@@ -13,11 +13,11 @@ is computed here without that pass:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.operators.ordered import prefix_scan, rank_ascending
+from lethe.operators.cache import cached
 
 
 def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
@@ -26,7 +26,7 @@ def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
     spark = weighted.sparkSession
     ranked = rank_ascending(weighted.select(key, F.col(weight).cast("long").alias("__w")),
                             [key], "__i")
-    totals = prefix_scan(ranked, ["__i"], "__w", "__s", "sum").persist(StorageLevel.MEMORY_AND_DISK)
+    totals = cached(prefix_scan(ranked, ["__i"], "__w", "__s", "sum"))
     n = totals.count()
     if n == 0:
         return weighted.select(key, F.lit(0).alias("batch_no")).where(F.lit(False))
@@ -44,7 +44,8 @@ def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
         F.col("__q").alias("i"),
         F.greatest(F.col("__q") + 1,
                    F.when(F.col("__m") == F.lit(-(2 ** 63)), F.lit(n + 1)).otherwise(-F.col("__m")))
-        .alias("j")).persist(StorageLevel.MEMORY_AND_DISK)
+        .alias("j"))
+    nxt = cached(nxt)
     # Pointer doubling: path holds next^m(1) for m < 2^k; jump holds next^(2^k).
     jump = nxt
     path = spark.createDataFrame([(1,)], "i long")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.codes import canonical_code
 from lethe.operators.joins import key_set, semi
+from lethe.operators.cache import cached
 
 # HyperLogLog size: 2^12 registers, about 1.6% relative standard error on large counts.
 HLL_LG_K = 12
@@ -27,7 +28,7 @@ def approx_code_doc_counts(icd: DataFrame, lg_k: int = HLL_LG_K,
         F.col("dx_code").isNotNull())
     sketched = coded.groupBy("dx_code").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", lg_k)).cast("double").alias("est"))
-    sketched = sketched.persist()
+    sketched = cached(sketched)
     small = key_set(sketched.where(F.col("est") <= exact_below).select("dx_code"), "dx_code",
                     distinct=False)
     exact = semi(coded, small, "dx_code").groupBy("dx_code").agg(
@@ -44,7 +45,7 @@ def heavy_codes(icd: DataFrame, share: float = 0.01) -> DataFrame:
     """
     coded = icd.select(canonical_code("dx_code").alias("dx_code")).where(
         F.col("dx_code").isNotNull())
-    counts = coded.groupBy("dx_code").agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = cached(coded.groupBy("dx_code").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "dx_code", F.col("n").cast("double").alias("est_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lethe.functions.codes import canonical_code, code_category
 from lethe.operators.codes import valid_codes
 from lethe.operators.joins import key_set
+from lethe.operators.cache import cached
 
 
 def normalize_dx_codes(icd: DataFrame) -> DataFrame:
@@ -86,8 +87,8 @@ def dedupe_codings(icd: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = icd.select("doc_id", "seq", "loaded_at", "icd_row_id",
                        canonical_code("dx_code").alias("__canon"))
     # Kept rows feed both outputs, so they are computed once.
-    best = keyed.groupBy("doc_id", "__canon", "seq").agg(
-        F.min(F.struct("loaded_at", "icd_row_id")).alias("__w")).persist()
+    best = cached(keyed.groupBy("doc_id", "__canon", "seq").agg(
+        F.min(F.struct("loaded_at", "icd_row_id")).alias("__w")))
     kept = best.select(F.col("__w.icd_row_id").alias("icd_row_id"), "doc_id",
                        F.col("__canon").alias("dx_code"), "seq",
                        F.col("__w.loaded_at").alias("loaded_at"))

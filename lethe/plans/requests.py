@@ -29,6 +29,7 @@ from lethe.operators.updates import MODES, stamp_deleted_date
 from lethe.plans.cascade import build_cascade, run_cascade
 from lethe.plans.purge import DOCUMENT_EDGES, REPORTED_TABLES, default_failure_log
 from lethe.sources.sinks import append_table, check_output_path
+from lethe.operators.cache import cached
 
 
 @dataclass
@@ -52,9 +53,9 @@ def run_purge_requests(spark: SparkSession, requests: DataFrame,
                        tables: Mapping[str, DataFrame], out_dir: str, run_ts: datetime,
                        failure_log: str | None = None, inputs=()) -> RequestRun:
     check_output_path(spark, out_dir, inputs)
-    checked = request_checks(requests).persist()
+    checked = cached(request_checks(requests))
     rejected = checked.where(~F.col("valid"))
-    claims = claimed_documents(requests, tables["doc_master"]).persist()
+    claims = cached(claimed_documents(requests, tables["doc_master"]))
     keys = key_set(claims.select("doc_id"), "doc_id", distinct=False)
     audit_keys = key_set(claims.where(F.col("audit")).select("doc_id"), "doc_id", distinct=False)
     archive_keys = key_set(claims.where(F.col("script") == MODES["archive"]["script"])
@@ -63,17 +64,18 @@ def run_purge_requests(spark: SparkSession, requests: DataFrame,
                             report_tables=[t for t in REPORTED_TABLES if t in tables])
     if "audit_result" in tables:
         cascade.dooms.setdefault("audit_result", []).append(doomed_by_key(audit_keys))
-    extra = {"rejected_requests": rejected.drop("valid", "reversed", "audit")}
-    if "archive_log" in tables:
-        extra["archive_log"] = stamp_deleted_date(tables["archive_log"], archive_keys, run_ts)
-    paths = run_cascade(spark, cascade, out_dir, failure_log or default_failure_log(spark),
-                        "requests", run_ts, 100, extra=extra)
     deleted = claims.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("__n"))
     outcomes = checked.join(deleted, "request_id", "left").select(
         "request_id", F.when(F.col("valid"), "done").otherwise("rejected").alias("outcome"),
         "reason", F.when(F.col("valid"), F.coalesce(F.col("__n"), F.lit(0))).otherwise(0)
         .cast("long").alias("docs_deleted"))
-    return RequestRun(out_dir, paths, outcomes)
+    extra = {"rejected_requests": rejected.drop("valid", "reversed", "audit"),
+             "request_outcomes": outcomes}
+    if "archive_log" in tables:
+        extra["archive_log"] = stamp_deleted_date(tables["archive_log"], archive_keys, run_ts)
+    paths = run_cascade(spark, cascade, out_dir, failure_log or default_failure_log(spark),
+                        "requests", run_ts, 100, extra=extra)
+    return RequestRun(out_dir, paths, spark.read.parquet(paths["request_outcomes"]))
 
 
 def busiest_request(attempts: DataFrame) -> int | None:
@@ -114,7 +116,7 @@ def resume_purge(spark: SparkSession, request: dict, attempts: DataFrame,
                  run_ts: datetime, inputs=()) -> tuple[DataFrame, dict[str, str]]:
     """Purge only the pending documents of a request and log one attempt per new batch."""
     check_output_path(spark, out_dir, inputs)
-    plan = resume_plan(request, attempts, tables["doc_master"]).persist()
+    plan = cached(resume_plan(request, attempts, tables["doc_master"]))
     keys = key_set(plan.select("doc_id"), "doc_id", distinct=False)
     cascade = build_cascade(tables, DOCUMENT_EDGES, keys, audit=request.get("delete_audit") == 1,
                             report_tables=[t for t in REPORTED_TABLES if t in tables])
@@ -122,7 +124,7 @@ def resume_purge(spark: SparkSession, request: dict, attempts: DataFrame,
     size = request.get("batch_size")
     size = 1 if mode == "archive" else (int(size) if size is not None and size >= 1 else 100)
     paths = run_cascade(spark, cascade, out_dir, default_failure_log(spark), MODES[mode]["name"],
-                        run_ts, size)
+                        run_ts, size, extra={"resume_batches": plan})
     top = attempts.agg(F.max("attempt_id")).first()[0]
     append_table(new_attempt_rows(plan, request, (top or 0) + 1, run_ts), attempt_log)
-    return plan, paths
+    return spark.read.parquet(paths["resume_batches"]), paths

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.codes import canonical_code, trimmed_upper
+from lethe.operators.cache import job_scope
 from lethe.operators.codes import CODE_COLUMNS, parse_code_notice
 from lethe.operators.updates import log_failed_batches
 from lethe.plans.requests import run_purge_requests
@@ -97,6 +98,10 @@ def purge_request_stream(spark: SparkSession, requests: DataFrame,
     outcomes_path = f"{state}/outcomes"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        with job_scope():
+            apply_step(batch, batch_id)
+
+    def apply_step(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             received_path)
         received = spark.read.parquet(received_path).drop("batch_id").dropDuplicates(

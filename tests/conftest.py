@@ -23,7 +23,8 @@ def sf_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="lethe-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="lethe-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lethe-tests-"))
     yield session
