@@ -1,11 +1,18 @@
-"""Caching intermediate results for the length of one job, and no longer.
+"""Caching intermediate results for the length of a job, and not much longer.
 
 Jobs persist key sets and other intermediates that several steps reuse. Leaving them persisted
-after the job would hold executor memory (and disk) for the rest of the session, so every
-persisted intermediate is recorded in the innermost open ``job_scope`` and released when the
-scope closes. A DataFrame returned by a job that still depends on a released intermediate is
-recomputed from its lineage when it is used; jobs whose results are expensive to recompute
-write them to their run folder and return them read back.
+for the rest of the session would hold executor memory (and disk) without bound, so every
+persisted intermediate is recorded in the innermost open scope:
+
+* ``releasing`` (around each job): the job's intermediates stay cached after it returns, so the
+  DataFrame it returns is cheap to use right away, and are released when the next job starts.
+  Memory therefore holds at most one job's intermediates. A returned DataFrame used after later
+  jobs is recomputed from its lineage, with the same result.
+* ``job_scope`` (around one step of a long-running job, such as a streaming micro-batch):
+  everything is released as soon as the step ends.
+
+Scopes are shared by the driver threads a job starts, so intermediates cached by its thread
+pools are released with it.
 """
 
 from __future__ import annotations
@@ -19,10 +26,11 @@ from pyspark.sql import DataFrame
 
 _LOCK = threading.Lock()
 _SCOPES: list[list[DataFrame]] = []
+_PREVIOUS_JOB: list[DataFrame] = []
 
 
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Persist ``df`` until the innermost open job scope closes."""
+    """Persist ``df`` for the length of the innermost open scope."""
     df = df.persist(level)
     with _LOCK:
         if _SCOPES:
@@ -30,13 +38,22 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
     return df
 
 
+def _unpersist(frames: list[DataFrame]) -> None:
+    for frame in frames:
+        frame.unpersist(blocking=False)
+
+
+def release_cached() -> None:
+    """Release the intermediates kept from the last finished job."""
+    with _LOCK:
+        frames = list(_PREVIOUS_JOB)
+        _PREVIOUS_JOB.clear()
+    _unpersist(frames)
+
+
 @contextmanager
 def job_scope():
-    """Release everything ``cached`` inside the block when it ends.
-
-    Scopes are shared by the driver threads a job starts (the thread pools that submit small
-    jobs side by side), so intermediates cached by those threads are released too.
-    """
+    """Release everything ``cached`` inside the block when it ends."""
     with _LOCK:
         _SCOPES.append([])
     try:
@@ -44,16 +61,26 @@ def job_scope():
     finally:
         with _LOCK:
             frames = _SCOPES.pop()
-        for frame in frames:
-            frame.unpersist(blocking=False)
+        _unpersist(frames)
 
 
 def releasing(fn):
-    """Run a job inside its own ``job_scope``."""
+    """Run a job in its own scope; its intermediates live until the next job starts."""
 
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
-        with job_scope():
+        with _LOCK:
+            outermost = not _SCOPES
+        if outermost:
+            release_cached()
+        with _LOCK:
+            _SCOPES.append([])
+        try:
             return fn(*args, **kwargs)
+        finally:
+            with _LOCK:
+                frames = _SCOPES.pop()
+                # A job called by another job hands its intermediates to the caller's scope.
+                (_SCOPES[-1] if _SCOPES else _PREVIOUS_JOB).extend(frames)
 
     return wrapper

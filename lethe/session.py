@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Plans and job records the session keeps for inspection; long sessions run many jobs.
     "spark.sql.ui.retainedExecutions": "50",
     "spark.ui.retainedJobs": "200",
