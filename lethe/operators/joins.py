@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+
 from lethe.operators.cache import cached
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
