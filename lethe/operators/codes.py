@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.codes import (BARE_CODE_PATTERN, NOTICE_LINE_PATTERN, STRICT_CODE_PATTERN,
@@ -163,16 +163,27 @@ def current_code_versions(codes: DataFrame) -> DataFrame:
     """One current row per trimmed, upper-cased code.
 
     Latest start date (null earliest) wins; ties prefer no termination date, then the later
-    termination date, then the smallest descriptions and flags (nulls last).
+    termination date, then the smallest descriptions and flags (nulls last). The choice is a
+    ``min_by`` over a preference key, so it is combined inside each task before the shuffle and
+    a code with very many rows never lands in one task whole.
     """
-    keyed = codes.distinct().withColumn("__code", trimmed_upper("diagnosis_code"))
-    order = Window.partitionBy("__code").orderBy(
-        F.col("start_date").desc_nulls_last(), F.col("termination_date").isNull().desc(),
-        F.col("termination_date").desc_nulls_last(), F.col("short_desc").asc_nulls_last(),
-        F.col("long_desc").asc_nulls_last(), F.col("invalid").asc_nulls_last(),
-        F.col("poa_exempt").asc_nulls_last(), F.col("cc_type").asc_nulls_last())
-    ranked = keyed.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1)
-    return ranked.select(F.col("__code").alias("diagnosis_code"), *CODE_COLUMNS[1:])
+    epoch = F.lit("1970-01-01").cast("date")
+
+    def later_first(c: str) -> list:
+        return [F.col(c).isNull(), -F.datediff(F.col(c), epoch)]
+
+    def smaller_first(c: str) -> list:
+        return [F.col(c).isNull(), F.col(c)]
+
+    preference = F.struct(*later_first("start_date"), F.col("termination_date").isNotNull(),
+                          *later_first("termination_date"), *smaller_first("short_desc"),
+                          *smaller_first("long_desc"), *smaller_first("invalid"),
+                          *smaller_first("poa_exempt"), *smaller_first("cc_type"))
+    keyed = codes.withColumn("__code", trimmed_upper("diagnosis_code"))
+    best = keyed.groupBy("__code").agg(F.min_by(F.struct(*CODE_COLUMNS[1:]), preference)
+                                       .alias("__row"))
+    return best.select(F.col("__code").alias("diagnosis_code"),
+                       *[F.col(f"__row.{c}").alias(c) for c in CODE_COLUMNS[1:]])
 
 
 # Format and consistency rules of the code table, in reporting order.
