@@ -128,7 +128,7 @@ def export_code_descriptions(spark: SparkSession, root: str, out: str | None = N
     folder = out or new_run_dir(spark, "descriptions")
     rejected = C.line_break_rejects(codes)
     lines = C.description_lines(codes.join(rejected, list(codes.columns), "left_anti"))
-    write_text_lines(spark, lines.coalesce(1).orderBy("value"), f"{folder}/descriptions.txt",
+    write_text_lines(spark, lines.orderBy("value").coalesce(1), f"{folder}/descriptions.txt",
                      [table_path(root, "dx_codes")])
     write_tables(spark, {"rejected": rejected}, f"{folder}/rejected")
     return spark.read.text(f"{folder}/descriptions.txt")
@@ -153,7 +153,7 @@ def merge_code_descriptions(spark: SparkSession, root: str, file_name=SAMPLE["de
     merged = C.merge_code_descriptions(_desc_file(spark, root, file_name),
                                        _notice(spark, root, start_date))
     target = out or f"{new_run_dir(spark, 'descriptions')}/merged.txt"
-    write_text_lines(spark, merged.coalesce(1).orderBy("value"), target,
+    write_text_lines(spark, merged.orderBy("value").coalesce(1), target,
                      [table_path(root, "code_text")])
     return spark.read.text(target)
 

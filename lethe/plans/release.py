@@ -35,7 +35,7 @@ def release_codes(spark: SparkSession, codes: DataFrame, notice_lines: DataFrame
     paths = write_tables(spark, {"dx_codes": table,
                                  "rejected_lines": C.notice_rejects(notice_lines)},
                          f"{out_dir}/tables", inputs)
-    desc_path = write_text_lines(spark, merged.coalesce(1).orderBy("value"),
+    desc_path = write_text_lines(spark, merged.orderBy("value").coalesce(1),
                                  f"{out_dir}/descriptions.txt", inputs)
     valid = C.valid_codes(spark.read.parquet(paths["dx_codes"]))
     return Release(paths["dx_codes"], desc_path, paths["rejected_lines"], valid)

@@ -44,3 +44,15 @@ def test_release_refuses_output_inside_inputs(spark):
     import pytest
     with pytest.raises(ValueError):
         codes.release_codes(spark, sf_dir("sf0.01"), out_dir=sf_dir("sf0.01") + "/release")
+
+
+def test_description_file_is_one_sorted_text_file(spark, scratch):
+    import glob
+    import os
+    codes.export_code_descriptions(spark, sf_dir("sf0.01"), out=f"{scratch}/desc").count()
+    parts = glob.glob(os.path.join(scratch, "desc", "descriptions.txt", "part-*"))
+    assert len(parts) == 1
+    lines = open(parts[0], encoding="utf-8").read().splitlines()
+    assert lines == sorted(lines) and len(lines) == len(set(lines)) > 0
+    # Written as plain text: no line is wrapped in quotes the way a CSV writer would.
+    assert not any(line.startswith('"') for line in lines)
