@@ -125,6 +125,25 @@ def purge_range(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,
     return PurgeResult(out_dir, paths, report)
 
 
+def purge_document(spark: SparkSession, tables: Mapping[str, DataFrame], doc_id: int,
+                   **options) -> PurgeResult:
+    """The cascade for one document; an id the root table lacks changes nothing."""
+    return purge_range(spark, tables, doc_id, doc_id, **options)
+
+
+def purge_with_audit(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,
+                     **options) -> PurgeResult:
+    """The cascade plus the purged documents' audit rows."""
+    return purge_range(spark, tables, lo, hi, audit=True, **options)
+
+
+def purge_archived(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,
+                   run_ts: datetime, **options) -> PurgeResult:
+    """Archive mode: the cascade, status -25 while pending, and the archive log stamped."""
+    return purge_range(spark, tables, lo, hi, batch_size=1, mode="archive", run_ts=run_ts,
+                       **options)
+
+
 def write_survivors(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,
                     out_dir: str | None = None,
                     names: Sequence[str] = SURVIVOR_TABLES) -> DataFrame:

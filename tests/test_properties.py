@@ -107,3 +107,11 @@ def test_range_filter_reaches_child_scans(spark):
     plan = doom.matching(tables["doc_icd10"])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(doc_id), GreaterThanOrEqual(doc_id," in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_unknown_document_changes_nothing(spark, scratch):
+    from lethe.plans.purge import purge_document
+    tables = load_tables(spark, sf_dir("sf0.001"), DOCUMENT_TABLES)
+    # An id below every document id: its child rows, if any, must stay.
+    result = purge_document(spark, tables, 1, out_dir=f"{scratch}/none")
+    assert all(r.rows_deleted == 0 for r in result.report.collect())
