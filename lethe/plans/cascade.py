@@ -188,14 +188,21 @@ def build_cascade(tables: Mapping[str, DataFrame], edges: Sequence[Edge], keys:
     submitted from a few driver threads at once and run side by side on the cluster.
     """
     active = active_edges(edges, audit, include_disabled)
-    derived: dict[tuple, KeySet] = {}
-    for e in active:
-        if e.rule == "by_group_members":
-            spec = _member_spec(e.p())
-            if spec not in derived:
-                members = expand_group_keys(tables[spec[0]], keys, spec[1], spec[2], spec[3])
-                derived[spec] = key_set(members, spec[1], distinct=False)
+    specs = {_member_spec(e.p()) for e in active if e.rule == "by_group_members"}
+
+    def members(spec: tuple) -> KeySet:
+        found = expand_group_keys(tables[spec[0]], keys, spec[1], spec[2], spec[3])
+        return key_set(found, spec[1], distinct=False)
+
+    class _Derived(dict):
+        def __missing__(self, spec):
+            return futures[spec].result()
+
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        # Shared derived key sets are submitted first, so edges waiting on them never hold
+        # every worker while the derived work is still queued.
+        futures = {spec: pool.submit(members, spec) for spec in sorted(specs)}
+        derived = _Derived()
         resolved = list(pool.map(lambda e: _resolve(e, tables, keys, derived), active))
     dooms: dict[str, list[D.Doom]] = {}
     for e, doom in zip(active, resolved):

@@ -11,6 +11,7 @@ documents claimed by an archive-mode request.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -56,10 +57,11 @@ def run_purge_requests(spark: SparkSession, requests: DataFrame,
     checked = cached(request_checks(requests))
     rejected = checked.where(~F.col("valid"))
     claims = cached(claimed_documents(requests, tables["doc_master"]))
-    keys = key_set(claims.select("doc_id"), "doc_id", distinct=False)
-    audit_keys = key_set(claims.where(F.col("audit")).select("doc_id"), "doc_id", distinct=False)
-    archive_keys = key_set(claims.where(F.col("script") == MODES["archive"]["script"])
-                           .select("doc_id"), "doc_id", distinct=False)
+    subsets = [claims, claims.where(F.col("audit")),
+               claims.where(F.col("script") == MODES["archive"]["script"])]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        keys, audit_keys, archive_keys = pool.map(
+            lambda df: key_set(df.select("doc_id"), "doc_id", distinct=False), subsets)
     cascade = build_cascade(tables, DOCUMENT_EDGES, keys,
                             report_tables=[t for t in REPORTED_TABLES if t in tables])
     if "audit_result" in tables:

@@ -9,6 +9,7 @@ can tell a finished run from one that stopped part-way.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 from urllib.parse import urlparse
 
@@ -64,22 +65,27 @@ def input_paths(df: DataFrame) -> list[str]:
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
-                 inputs: Iterable[str] = ()) -> dict[str, str]:
+                 inputs: Iterable[str] = (), parallel: int = 8) -> dict[str, str]:
     """Write each table to ``out_dir/<name>`` as Parquet, then mark the folder complete.
 
-    ``errorifexists`` makes a second write to the same folder fail before touching the first.
+    The tables are independent, so their write jobs are submitted side by side from a few driver
+    threads. ``errorifexists`` makes a second write to the same folder fail before touching the
+    first; the completion marker is written only after every table is written.
     """
     inputs = list(inputs)
     for df in tables.values():
         inputs.extend(input_paths(df))
     check_output_path(spark, out_dir, inputs)
-    written = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
     _touch(spark, f"{out_dir.rstrip('/')}/{COMPLETE_MARKER}")
-    return written
+    return paths
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
