@@ -19,20 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lethe.operators.cache import cached
+
 _PID = "__pid"
-# Target input bytes per range partition when the partition count is chosen from plan size.
+# Target input bytes per range partition when the partition count is chosen from plan size;
+# the session setting below overrides it.
 BYTES_PER_PARTITION = 128 * 1024 * 1024
+BYTES_CONF = "lethe.ordered.bytesPerPartition"
 
 
 def _partition_count(df: DataFrame) -> int:
     """Range partitions for ``df``: from the optimizer's size estimate, capped by the shuffle
     partition setting; a fixed count keeps partition ids identical for every reader."""
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    target = int(spark.conf.get(BYTES_CONF, None) or BYTES_PER_PARTITION)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return cap
-    return max(1, min(cap, -(-size // BYTES_PER_PARTITION)))
+    return max(1, min(cap, -(-size // max(1, target))))
 
 
 def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str,
@@ -72,10 +78,13 @@ def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
             carry = int(run[-1])
             yield pdf
 
-    scanned = ranged.mapInPandas(local, schema)
+    # Totals come from the scan's own output: the Python step cannot be pruned through, so both
+    # branches read one range exchange and agree on the partition of every row. (A branch
+    # reading a narrower projection would get an exchange of its own, with its own sampled
+    # range bounds.) Cached, so the Python pass runs once.
+    scanned = cached(ranged.mapInPandas(local, schema))
     agg = F.sum if op == "sum" else F.max
-    totals = ranged.groupBy(F.spark_partition_id().cast("long").alias(_PID)).agg(
-        agg(value_col).alias("__t"))
+    totals = scanned.groupBy(_PID).agg(agg(value_col).alias("__t"))
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, F.coalesce(agg("__t").over(earlier), F.lit(identity))
                             .cast("long").alias("__off"))
