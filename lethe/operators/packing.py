@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lethe.operators.cache import cached
 from lethe.operators.ordered import prefix_scan, rank_ascending
 
 
@@ -26,7 +25,9 @@ def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
     spark = weighted.sparkSession
     ranked = rank_ascending(weighted.select(key, F.col(weight).cast("long").alias("__w")),
                             [key], "__i")
-    totals = cached(prefix_scan(ranked, ["__i"], "__w", "__s", "sum"))
+    # Checkpointed rather than cached: every later query of the job embeds this table's plan,
+    # and a file scan keeps those plans (and what the session retains of them) small.
+    totals = prefix_scan(ranked, ["__i"], "__w", "__s", "sum").checkpoint(eager=True)
     n = totals.count()
     if n == 0:
         return weighted.select(key, F.lit(0).alias("batch_no")).where(F.lit(False))
@@ -45,7 +46,7 @@ def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
         F.greatest(F.col("__q") + 1,
                    F.when(F.col("__m") == F.lit(-(2 ** 63)), F.lit(n + 1)).otherwise(-F.col("__m")))
         .alias("j"))
-    nxt = cached(nxt)
+    nxt = nxt.checkpoint(eager=True)
     # Pointer doubling: path holds next^m(1) for m < 2^k; jump holds next^(2^k).
     jump = nxt
     path = spark.createDataFrame([(1,)], "i long")
