@@ -62,11 +62,13 @@ def _header(name: str, value: Column) -> Column:
 
 
 def records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 0,
-            written: datetime | None = None) -> DataFrame:
-    """``(key, record)``: each page's archive record, without the separator that ends it."""
+            written: datetime | None = None, parts: int = 1) -> DataFrame:
+    """``(key, record)``: each page's archive record, without the separator that ends it, in
+    ``parts`` partitions."""
     heads = resolve_revisits(pages, key, url, html, min_bytes)
     bodies = pages.select(F.col(key).alias("key"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
-    rows = heads.join(bodies, "key")
+    # The join takes over this partitioning, so payloads are shuffled once.
+    rows = bodies.repartition(parts, "key").join(heads.hint("shuffle_hash"), "key")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(END))
@@ -88,9 +90,8 @@ def records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
 def write_archives(pages: DataFrame, path: str, html: str = "html", **columns) -> None:
     """Write one record per page (a page without a key gets none) to gzipped archives in ``path``."""
     size = pages.agg(F.sum(F.octet_length(html))).first()[0] or 0
-    made = records(pages, html=html, **columns)
-    files = max(made.sparkSession.sparkContext.defaultParallelism, -(-size // ARCHIVE_BYTES))
-    made.repartition(files, F.xxhash64("key")).select("record").write.text(path, compression="gzip", lineSep=END)
+    files = max(pages.sparkSession.sparkContext.defaultParallelism, -(-size // ARCHIVE_BYTES))
+    records(pages, html=html, parts=files, **columns).select("record").write.text(path, compression="gzip", lineSep=END)
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
