@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CODES = 32
+DIGITS = 4
 # Share of documents that hold a lexicon term, from and to.
 BAND = (0.001, 0.2)
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -37,7 +38,7 @@ def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAN
 
 
 def fingerprint(docs: DataFrame, terms: DataFrame, key: list[str], text: str = "text", codes: int = CODES) -> DataFrame:
-    """``(*key, fingerprint)``: the codes as hexadecimal digits, 8 for each.
+    """``(*key, fingerprint)``: the codes as hexadecimal digits, 4 for each.
 
     ``key`` must tell rows apart; rows with equal keys and texts count once. A text without any
     lexicon term gets codes from all its words together, so that equal texts, null and empty ones
@@ -49,12 +50,12 @@ def fingerprint(docs: DataFrame, terms: DataFrame, key: list[str], text: str = "
     # xxhash64 passes over nulls, so a word outside the lexicon must be left out by hand.
     ranks = [F.min(F.when(F.col("__known").isNotNull(), F.xxhash64("__known", F.lit(n)))).alias(f"__{n}") for n in range(codes)]
     rows = words.groupBy(*key).agg(*ranks, F.bit_xor(F.xxhash64("__term", F.lit(-1))).alias("__all"))
-    code = [F.substring(F.lpad(F.hex(F.xxhash64(F.coalesce(f"__{n}", "__all"))), 16, "0"), 9, 8) for n in range(codes)]
+    code = [F.substring(F.lpad(F.hex(F.xxhash64(F.coalesce(f"__{n}", "__all"))), 16, "0"), 13, DIGITS) for n in range(codes)]
     return rows.select(*key, F.lower(F.concat(*code)).alias("fingerprint"))
 
 
 def likeness(a: str | Column, b: str | Column, codes: int = CODES) -> Column:
     """Share of codes in which two fingerprints agree: 1 for equal texts."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    same = [(F.substring(a, 8 * n + 1, 8) == F.substring(b, 8 * n + 1, 8)).cast("int") for n in range(codes)]
+    same = [(F.substring(a, DIGITS * n + 1, DIGITS) == F.substring(b, DIGITS * n + 1, DIGITS)).cast("int") for n in range(codes)]
     return sum(same, F.lit(0)) / codes

@@ -202,7 +202,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     terms = fingerprints.lexicon(docs, band=(0.02, 0.5))
     code = lambda d: {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(d, terms, ["doc_id"]).collect()}
     one, two = code(docs), code(spark.createDataFrame(list(enumerate(edits)), "doc_id long, text string"))
-    like = lambda a, b: np.mean([a[i:i + 8] == b[i:i + 8] for i in range(0, len(a), 8)])
+    like = lambda a, b: np.mean([a[i:i + 4] == b[i:i + 4] for i in range(0, len(a), 4)])
     assert all(one[i] == two[i] for i in range(60, len(texts))) and one[60] == one[61]
     assert np.mean([like(one[i], two[i]) for i in range(60)]) > 0.7
     assert np.mean([like(one[i], one[(i + 1) % 60]) for i in range(60)]) < 0.3
