@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # A diagnosis code: one letter, two digits, optionally a dot and one to four letters or digits.
 CODE_PATTERN = r"[A-Za-z][0-9]{2}(?:\.[A-Za-z0-9]{1,4})?"
-# The same shape in upper case only, as the code table should store it.
-STRICT_CODE_PATTERN = r"^[A-Z][0-9]{2}(\.[A-Z0-9]{1,4})?$"
+# The same shape in upper case only, as the code table should store it. ("$" would also match
+# before a line end.)
+STRICT_CODE_PATTERN = r"^[A-Z][0-9]{2}(\.[A-Z0-9]{1,4})?\z"
 # A notice code line once stripped: code, at least one space or tab, a description.
 NOTICE_LINE_PATTERN = r"^(" + CODE_PATTERN + r")[ \t]+(\S.*)$"
 # A stripped line that holds a code and nothing else: looks like a code line but lacks text.
@@ -34,7 +35,7 @@ def strip_ws(c) -> Column:
 
 def strip_line_end(c) -> Column:
     """Remove one trailing carriage return, as left by files written on Windows."""
-    return F.regexp_replace(_col(c), r"\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def trimmed_upper(c) -> Column:

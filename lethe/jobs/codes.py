@@ -127,7 +127,7 @@ def export_code_descriptions(spark: SparkSession, root: str, out: str | None = N
     codes = scan_table(spark, root, "dx_codes")
     folder = out or new_run_dir(spark, "descriptions")
     rejected = C.line_break_rejects(codes)
-    lines = C.description_lines(codes.join(rejected, list(codes.columns), "left_anti"))
+    lines = C.description_lines(codes)
     write_text_lines(spark, lines.orderBy("value").coalesce(1), f"{folder}/descriptions.txt",
                      [table_path(root, "dx_codes")])
     write_tables(spark, {"rejected": rejected}, f"{folder}/rejected")

@@ -96,6 +96,16 @@ def purge_with_audit(spark: SparkSession, root: str, lo=LO, hi=HI,
 PURGE_WITH_AUDIT_SQL = _purge_report_sql("{lo}", "{hi}", audit=True)
 
 
+@releasing
+def purge_by_attribute(spark: SparkSession, root: str, attribute: str = "set_name", value: str = "ED-2021",
+                       out_dir: str | None = None) -> DataFrame:
+    """Purge every document of a facility, client or document set; per-table row report."""
+    return P.purge_by_attribute(spark, _tables(spark, root), attribute, value, out_dir=out_dir).report
+
+
+PURGE_BY_ATTRIBUTE_SQL = purge_report_sql("SELECT doc_id FROM doc_master WHERE set_name = 'ED-2021'")
+
+
 @releasing
 def _sample_document(spark: SparkSession, root: str) -> int:
     ids = scan_table(spark, root, "doc_master", ["doc_id"]).orderBy("doc_id").limit(5).collect()

@@ -120,17 +120,21 @@ def upsert_codes(codes: DataFrame, rows: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
+LINE_BREAK = r"[\r\n]"
+
+
 def description_lines(codes: DataFrame) -> DataFrame:
-    """Export lines of valid codes: code, ``|``, upper-case description; distinct."""
-    valid = valid_codes(codes).where(F.col("short_desc").isNotNull())
+    """Export lines of valid codes: code, ``|``, upper-case description; distinct.
+
+    Descriptions that hold a line break give no line; ``line_break_rejects`` lists them."""
+    valid = valid_codes(codes).where(~F.col("short_desc").rlike(LINE_BREAK))
     line = F.concat(trimmed_upper("diagnosis_code"), F.lit("|"), F.upper("short_desc"))
     return valid.select(line.alias("value")).distinct()
 
 
 def line_break_rejects(codes: DataFrame) -> DataFrame:
     """Valid code rows whose description would break the one-line-per-code layout."""
-    valid = valid_codes(codes).where(F.col("short_desc").isNotNull())
-    return valid.where(F.col("short_desc").rlike("[\\r\\n]"))
+    return valid_codes(codes).where(F.col("short_desc").rlike(LINE_BREAK))
 
 
 def read_description_file(lines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def merge_ranges(ranges: DataFrame, lo: str = "min_doc_id", hi: str = "max_doc_i
     reach = prefix_scan(r, ["__lo", "__hi"], "__hi", "__before", "max", inclusive=False)
     starts = reach.withColumn(
         "__start", ((F.col("__before") == F.lit(_MIN))
-                    | (F.col("__lo") > F.col("__before") + 1)).cast("long"))
+                    | F.coalesce(F.col("__lo") > F.try_add("__before", F.lit(1)), F.lit(False))).cast("long"))
     numbered = prefix_scan(starts, ["__lo", "__hi"], "__start", "__island", "sum")
     return numbered.groupBy("__island").agg(
         F.min("__lo").alias("lo"), F.max("__hi").alias("hi"),
@@ -105,21 +105,22 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     """
     good = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
     r = good.select(F.col(rid), F.col(prio).cast("long").alias("__p"),
-                    F.col(lo).cast("long").alias("__lo"),
-                    (F.col(hi).cast("long") + 1).alias("__end"))
-    bounds = r.select(F.col("__lo").alias("__b")).unionByName(
-        r.select(F.col("__end").alias("__b"))).distinct()
-    ranked = rank_ascending(bounds, ["__b"], "__rank").select(
-        "__b", (F.col("__rank") - 1).alias("__idx"))
+                    F.col(lo).cast("long").alias("__lo"), F.col(hi).cast("long").alias("__hi"))
+    # A start lies just before its id (side 0), an end just after it (side 2), and the ids
+    # themselves between the two: so no bound is moved, and the largest id can be one.
+    bounds = r.select(F.col("__lo").alias("__b"), F.lit(0).alias("__side")).unionByName(
+        r.select(F.col("__hi").alias("__b"), F.lit(2).alias("__side"))).distinct()
+    ranked = rank_ascending(bounds, ["__b", "__side"], "__rank").select(
+        "__b", "__side", (F.col("__rank") - 1).alias("__idx"))
     ranked = cached(ranked)
     n_bounds = ranked.count()
     if n_bounds == 0:
         return points.select(F.col(key), F.lit(None).cast(ranges.schema[rid].dataType).alias(rid)
                              ).where(F.lit(False))
     levels = max(1, int(n_bounds).bit_length())
-    starts = ranked.select(F.col("__b").alias("__lo"), F.col("__idx").alias("__a"))
-    ends = ranked.select(F.col("__b").alias("__end"), (F.col("__idx") - 1).alias("__z"))
-    spans = r.join(starts, "__lo").join(ends, "__end")
+    starts = ranked.where("__side = 0").select(F.col("__b").alias("__lo"), F.col("__idx").alias("__a"))
+    ends = ranked.where("__side = 2").select(F.col("__b").alias("__hi"), (F.col("__idx") - 1).alias("__z"))
+    spans = r.join(starts, "__lo").join(ends, "__hi")
     nodes = spans.select("__p", F.explode(_dyadic_nodes(F.col("__a"), F.col("__z"), levels))
                          .alias("__n")).select(F.col("__n.l").alias("__l"),
                                                F.col("__n.j").alias("__j"), "__p")
@@ -129,7 +130,7 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
         "__s", F.col("__l").cast("int").alias("__l"),
         F.expr("shiftright(__s, CAST(__l AS INT))").alias("__j"))
     seg_first = anc.join(node_min, ["__l", "__j"]).groupBy("__s").agg(F.min("__p").alias("__p"))
-    stream = ranked.select(F.col("__b").alias("__pos"), F.lit(0).alias("__kind"),
+    stream = ranked.select(F.col("__b").alias("__pos"), F.col("__side").alias("__kind"),
                            F.col("__idx").alias("__v"), F.lit(None).cast("long").alias(key)
                            ).unionByName(
         points.select(F.col(key).cast("long").alias("__pos"), F.lit(1).alias("__kind"),

@@ -2,7 +2,7 @@
 
 ``Window.orderBy(...)`` with no partitioning moves every row into one task. Here the rows are
 range-partitioned on the order columns instead, each partition computes its local running
-value with pandas (vectorised, inside the task), and a join adds what all earlier partitions
+value with NumPy (vectorised, inside the task), and a join adds what all earlier partitions
 contribute. That offset table has one row per partition, so it is small by construction and is
 broadcast; the running sum over it is the only single-task step, over at most as many rows as
 there are partitions.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lethe.operators.cache import cached
+from lethe.sources.plans import input_bytes
 
 _PID = "__pid"
 # Target input bytes per range partition when the partition count is chosen from plan size;
@@ -29,16 +30,10 @@ BYTES_CONF = "lethe.ordered.bytesPerPartition"
 
 
 def _partition_count(df: DataFrame) -> int:
-    """Range partitions for ``df``: from the optimizer's size estimate, capped by the shuffle
-    partition setting; a fixed count keeps partition ids identical for every reader."""
-    spark = df.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    target = int(spark.conf.get(BYTES_CONF, None) or BYTES_PER_PARTITION)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    return max(1, min(cap, -(-size // max(1, target))))
+    """Range partitions for ``df``, in proportion to what it reads; a fixed count keeps partition
+    ids identical for every reader."""
+    target = int(df.sparkSession.conf.get(BYTES_CONF, None) or BYTES_PER_PARTITION)
+    return max(1, -(-input_bytes(df) // max(1, target)))
 
 
 def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str,
@@ -57,32 +52,37 @@ def prefix_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
     schema = StructType(list(df.schema.fields) + [StructField(out_col, LongType(), False),
                                                   StructField(_PID, LongType(), False)])
 
+    names, value_at = schema.names, df.columns.index(value_col)
+
     def local(batches):
         from pyspark import TaskContext
 
         import numpy as np
+        import pyarrow as pa
         pid = TaskContext.get().partitionId()
         carry = identity
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            values = pdf[value_col].to_numpy(dtype=np.int64)
+            values = batch.column(value_at).to_numpy(zero_copy_only=False)
             if op == "sum":
                 run = np.cumsum(values) + carry
                 before = run - values
             else:
                 run = np.maximum.accumulate(np.maximum(values, carry))
                 before = np.concatenate(([carry], run[:-1]))
-            pdf[out_col] = run if inclusive else before
-            pdf[_PID] = pid
             carry = int(run[-1])
-            yield pdf
+            # The other columns pass through as they are: pandas would turn integers with nulls
+            # into floating point, which cannot hold every 64-bit id.
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(run if inclusive else before, pa.int64()),
+                 pa.array(np.full(len(run), pid), pa.int64())], names)
 
     # Totals come from the scan's own output: the Python step cannot be pruned through, so both
     # branches read one range exchange and agree on the partition of every row. (A branch
     # reading a narrower projection would get an exchange of its own, with its own sampled
     # range bounds.) Cached, so the Python pass runs once.
-    scanned = cached(ranged.mapInPandas(local, schema))
+    scanned = cached(ranged.mapInArrow(local, schema))
     agg = F.sum if op == "sum" else F.max
     totals = scanned.groupBy(_PID).agg(agg(value_col).alias("__t"))
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

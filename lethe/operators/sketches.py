@@ -1,8 +1,7 @@
 """Fast approximate summaries for dashboards and planning.
 
 Distinct documents per code use mergeable HyperLogLog sketches (one small sketch per code per
-task, merged in the shuffle) instead of shuffling every (code, document) pair; codes whose
-estimate is small are recounted exactly, which touches only their few rows. Quantiles use
+task, merged in the shuffle) instead of shuffling every (code, document) pair. Quantiles use
 Spark's approximate percentile (a bounded summary per task).
 """
 
@@ -13,28 +12,19 @@ from pyspark.sql import functions as F
 
 from lethe.functions.codes import canonical_code
 from lethe.operators.cache import cached
-from lethe.operators.joins import key_set, semi
 
 # HyperLogLog size: 2^12 registers, about 1.6% relative standard error on large counts.
 HLL_LG_K = 12
-# Estimates at or below this are replaced by exact counts (far above the sketch's error).
-EXACT_BELOW = 2000
 
 
-def approx_code_doc_counts(icd: DataFrame, lg_k: int = HLL_LG_K,
-                           exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``dx_code``, ``est_docs``: estimated distinct documents per canonical code."""
+def approx_code_doc_counts(icd: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """``dx_code``, ``est_docs``: estimated distinct documents per canonical code.
+
+    A sketch of few documents still lists them, so small counts come out exact."""
     coded = icd.select(canonical_code("dx_code").alias("dx_code"), "doc_id").where(
         F.col("dx_code").isNotNull())
-    sketched = coded.groupBy("dx_code").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", lg_k)).cast("double").alias("est"))
-    sketched = cached(sketched)
-    small = key_set(sketched.where(F.col("est") <= exact_below).select("dx_code"), "dx_code",
-                    distinct=False)
-    exact = semi(coded, small, "dx_code").groupBy("dx_code").agg(
-        F.countDistinct("doc_id").cast("double").alias("exact"))
-    joined = sketched.join(exact, "dx_code", "left")
-    return joined.select("dx_code", F.coalesce(F.col("exact"), F.col("est")).alias("est_docs"))
+    return coded.groupBy("dx_code").agg(F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", lg_k)), F.lit(0)).cast("double").alias("est_docs"))
 
 
 def heavy_codes(icd: DataFrame, share: float = 0.01) -> DataFrame:

@@ -80,11 +80,11 @@ def log_failed_batches(attempts: DataFrame) -> DataFrame:
         F.col("error_message").alias("info_message"))
 
 
-def failure_log_rows(bounds: DataFrame, name: str, started: datetime, ended: datetime,
+def failure_log_rows(bounds: DataFrame, started: datetime, ended: datetime,
                      message: str) -> DataFrame:
     """Failure-log rows for batches of a run that did not complete."""
     return bounds.select(
-        F.lit(name).alias("script_name"), F.col("doc_count").cast("long").alias("document_count"),
+        "script_name", F.col("doc_count").cast("long").alias("document_count"),
         F.col("min_doc_id").cast("long"), F.col("max_doc_id").cast("long"),
         ts_literal(ended).alias("action_date"),
         seconds_crossed(ts_literal(started), ts_literal(ended)).cast("long").alias("duration"),

@@ -75,8 +75,12 @@ def code_category_usage(icd: DataFrame) -> DataFrame:
     """Rows and documents per category (first three characters), plus a grand-total row."""
     coded = icd.select(canonical_code("dx_code").alias("__c"), "doc_id").where(
         F.col("__c").isNotNull()).select(code_category(F.col("__c")).alias("category"), "doc_id")
-    return coded.rollup("category").agg(F.count(F.lit(1)).cast("long").alias("rows"),
-                                        F.countDistinct("doc_id").cast("long").alias("docs"))
+    found = coded.rollup("category").agg(F.count(F.lit(1)).cast("long").alias("rows"),
+                                         F.countDistinct("doc_id").cast("long").alias("docs"))
+    # A table without codes has no group at all; its total is still a row.
+    none = coded.agg(F.count(F.lit(1)).alias("rows")).where("rows = 0").select(
+        F.lit(None).cast("string").alias("category"), "rows", F.lit(0).cast("long").alias("docs"))
+    return found.unionByName(none)
 
 
 def dedupe_codings(icd: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ order of the edges or on batch size; the purge is one set-based pass per table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -24,6 +24,7 @@ from lethe.operators.frames import union_all
 from lethe.operators.joins import KeySet, flag, key_set
 from lethe.operators.keys import assign_batches, batch_bounds, expand_group_keys
 from lethe.operators.updates import failure_log_rows
+from lethe.sources.plans import input_folders
 from lethe.sources.sinks import append_table, write_tables
 
 # Driver threads that submit independent small jobs (key-set counts) at the same time.
@@ -81,6 +82,7 @@ class Cascade:
     keys: KeySet
     dooms: dict[str, list[D.Doom]]
     report_tables: list[str]
+    written_tables: list[str]
     _survivors: dict[str, DataFrame] = field(default_factory=dict)
 
     def survivors(self, name: str) -> DataFrame:
@@ -91,10 +93,6 @@ class Cascade:
             self._survivors[name] = df
         return self._survivors[name]
 
-    @property
-    def changed_tables(self) -> list[str]:
-        return [t for t in self.report_tables if self.dooms.get(t)]
-
     def report(self) -> DataFrame:
         """Per table: rows before, rows deleted, rows after (repeated rows counted).
 
@@ -125,18 +123,15 @@ class Cascade:
                           (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
 
     def write(self, spark: SparkSession, out_dir: str, tables: Sequence[str] | None = None,
-              extra: Mapping[str, DataFrame] | None = None) -> dict[str, str]:
-        """Write survivors of ``tables`` (default: every changed table) under ``out_dir``."""
-        names = list(tables) if tables is not None else self.changed_tables
+              extra: Mapping[str, DataFrame] | None = None,
+              first: Sequence[str] = ()) -> dict[str, str]:
+        """Write survivors of ``tables`` (default: every table that has a delete rule, active or
+        not, so that the folder is a whole table set) under ``out_dir``."""
+        names = list(tables) if tables is not None else self.written_tables
         outputs = {name: self.survivors(name) for name in names}
         outputs.update(extra or {})
-        inputs = []
-        for df in self.tables.values():
-            try:
-                inputs.extend(df.inputFiles())
-            except Exception:
-                pass
-        return write_tables(spark, outputs, out_dir, inputs)
+        inputs = [path for df in self.tables.values() for path in input_folders(df)]
+        return write_tables(spark, outputs, out_dir, inputs, first=first)
 
     def release(self) -> None:
         self.keys.release()
@@ -208,24 +203,28 @@ def build_cascade(tables: Mapping[str, DataFrame], edges: Sequence[Edge], keys:
     for e, doom in zip(active, resolved):
         dooms.setdefault(e.target, []).append(doom)
     names = list(report_tables) if report_tables is not None else list(tables)
-    return Cascade(tables, keys, dooms, names)
+    written = [t for t in dict.fromkeys(e.target for e in edges) if t in tables]
+    return Cascade(tables, keys, dooms, names, written)
 
 
 def run_cascade(spark: SparkSession, cascade: Cascade, out_dir: str, failure_log: str | None,
                 script_name: str, run_ts: datetime, batch_size: int,
                 extra: Mapping[str, DataFrame] | None = None,
-                tables: Sequence[str] | None = None) -> dict[str, str]:
+                tables: Sequence[str] | None = None, first: Sequence[str] = (),
+                batches: Callable[[], DataFrame] | None = None) -> dict[str, str]:
     """Write the survivors; if the write fails, log every pending batch as failed and raise.
 
     The inputs are never touched, so a failed run leaves them as they were and can simply be
-    run again into a new folder.
+    run again into a new folder. ``extra`` tables named in ``first`` are written before any
+    other. ``batches`` makes the batches to log (bounds with a ``script_name``) in place of these.
     """
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     try:
-        return cascade.write(spark, out_dir, tables, extra)
+        return cascade.write(spark, out_dir, tables, extra, first)
     except Exception as exc:
         if failure_log:
-            bounds = batch_bounds(assign_batches(cascade.keys.df, batch_size))
-            rows = failure_log_rows(bounds, script_name, started, datetime.now(timezone.utc).replace(tzinfo=None), str(exc))
+            bounds = batches() if batches else batch_bounds(
+                assign_batches(cascade.keys.df, batch_size)).withColumn("script_name", F.lit(script_name))
+            rows = failure_log_rows(bounds, started, datetime.now(timezone.utc).replace(tzinfo=None), str(exc))
             append_table(rows, failure_log)
         raise

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from lethe.operators.frames import union_all
 from lethe.operators.joins import KeySet, anti, flag, key_set, semi
-from lethe.operators.keys import check_batch_size, range_keys
-from lethe.operators.updates import mark_status, mode_spec, stamp_deleted_date
+from lethe.operators.keys import check_batch_size, expand_group_keys, range_keys
+from lethe.operators.updates import mode_spec, stamp_deleted_date
 from lethe.plans.cascade import Cascade, Edge, build_cascade, edge, run_cascade
 from lethe.session import new_run_dir, work_dir
+from lethe.sources.plans import input_folders
 from lethe.sources.sinks import check_output_path
 
 DOCUMENT_EDGES: tuple[Edge, ...] = (
@@ -46,6 +47,8 @@ REPORTED_TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gs
                    "gsp_history", "audit_result")
 SURVIVOR_TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history")
 
+PURGE_ATTRIBUTES = ("facility_code", "client_code", "set_name")
+
 
 @dataclass
 class PurgeResult:
@@ -62,10 +65,12 @@ def default_failure_log(spark: SparkSession) -> str:
 
 def plan_purge(tables: Mapping[str, DataFrame], lo, hi, audit: bool = False,
                edges: Sequence[Edge] = DOCUMENT_EDGES, keys: KeySet | None = None,
-               report_tables: Sequence[str] = REPORTED_TABLES) -> Cascade:
-    """Key set and doomed rows of a range purge, nothing computed beyond the key sets."""
+               report_tables: Sequence[str] | None = None) -> Cascade:
+    """Key set and doomed rows of a range purge, nothing computed beyond the key sets.
+
+    The report has every table with a delete rule, unless ``report_tables`` names others."""
     keys = keys if keys is not None else range_keys(tables["doc_master"], lo, hi)
-    reported = [t for t in report_tables if t in tables]
+    reported = [t for t in report_tables or dict.fromkeys(e.target for e in edges) if t in tables]
     return build_cascade(tables, edges, keys, audit=audit, report_tables=reported)
 
 
@@ -97,34 +102,49 @@ def purge_range(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi,
                 run_ts: datetime | None = None, out_dir: str | None = None,
                 failure_log: str | None = None, edges: Sequence[Edge] = DOCUMENT_EDGES,
                 keys: KeySet | None = None) -> PurgeResult:
-    """Purge ``[lo, hi]`` and its dependent rows; write every changed table under ``out_dir``.
+    """Purge ``[lo, hi]``, or the documents in ``keys``, and all dependent rows.
+
+    Every table that has a delete rule is written under ``out_dir``, changed or not, so that a
+    caller can switch to the new folder as a whole. Before that, ``pending_markers`` gets the
+    documents' root rows with the mode's purge status: a run that stops half-way shows what it
+    was purging.
 
     ``batch_size`` (at least 1) only shapes the failure log: the deletes are one set-based pass,
     so the result is the same for every batch size. In archive mode the archive log is stamped
-    with ``run_ts`` for every purged document, and the purge markers of the pending documents
-    are written first, so a stopped run shows which documents it was purging.
+    with ``run_ts`` for every purged document.
     """
     spec = mode_spec(mode)
     batch_size = check_batch_size(batch_size)
     run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None).replace(microsecond=0)
     out_dir = out_dir or new_run_dir(spark, "purge")
-    inputs = [f for df in tables.values() for f in _files(df)]
+    inputs = [path for df in tables.values() for path in input_folders(df)]
     check_output_path(spark, out_dir, inputs)
     failure_log = failure_log or default_failure_log(spark)
     cascade = plan_purge(tables, lo, hi, audit, edges, keys)
-    extra = {}
-    if mode == "archive":
-        pending = mark_status(tables["doc_master"], lo, hi, mode).join(
-            cascade.keys.renamed({cascade.keys.columns[0]: "doc_id"}), "doc_id", "left_semi")
-        extra["pending_markers"] = pending
-        if "archive_log" in tables:
-            extra["archive_log"] = stamp_deleted_date(tables["archive_log"], cascade.keys, run_ts)
+    extra = {"pending_markers": purge_markers(tables["doc_master"], cascade.keys, mode)}
+    if mode == "archive" and "archive_log" in tables:
+        extra["archive_log"] = stamp_deleted_date(tables["archive_log"], cascade.keys, run_ts)
     paths = run_cascade(spark, cascade, out_dir, failure_log, spec["name"], run_ts, batch_size,
-                        extra=extra)
+                        extra=extra, first=["pending_markers"])
     report = written_report(spark, tables, paths, cascade.report_tables)
     return PurgeResult(out_dir, paths, report)
 
 
+def purge_markers(root: DataFrame, keys: KeySet, mode: str) -> DataFrame:
+    """The root rows of the documents in ``keys`` with the purge status of ``mode``."""
+    return semi(root, keys, [("doc_id", keys.columns[0])]).withColumn(
+        "status", F.lit(mode_spec(mode)["status"]).cast("int"))
+
+
+def purge_by_attribute(spark: SparkSession, tables: Mapping[str, DataFrame], attribute: str, value: str,
+                       **options) -> PurgeResult:
+    """The cascade for every document whose ``attribute`` equals ``value`` exactly."""
+    if attribute not in PURGE_ATTRIBUTES:
+        raise ValueError(f"cannot purge by {attribute!r}; expected one of {PURGE_ATTRIBUTES}")
+    chosen = tables["doc_master"].where(F.col(attribute) == F.lit(value)).select("doc_id")
+    return purge_range(spark, tables, None, None, keys=key_set(chosen, "doc_id"), **options)
+
+
 def purge_document(spark: SparkSession, tables: Mapping[str, DataFrame], doc_id: int,
                    **options) -> PurgeResult:
     """The cascade for one document; an id the root table lacks changes nothing."""
@@ -164,26 +184,27 @@ def write_survivors(spark: SparkSession, tables: Mapping[str, DataFrame], lo, hi
 def estimate_purge_impact(tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
     """Quick estimate of rows each document table would lose, without the exact cascade.
 
-    Child rows are counted by their own id range, which Parquet statistics prune, instead of
-    being checked against the root table; link and history rows are counted through the
-    in-range parent rows. Only the root count is exact. A range without any root document
-    estimates zero everywhere.
+    Child rows are pruned by their own id range, which Parquet statistics support, and counted
+    if their document exists; link and history rows are counted through their parents' ids. A
+    range without any root document estimates zero everywhere.
     """
     spark = tables["doc_master"].sparkSession
     names = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history")
     valid = lo is not None and hi is not None and lo <= hi
     in_range = (lambda c: F.col(c).between(F.lit(lo), F.lit(hi))) if valid else (lambda c: F.lit(False))
+    keys = range_keys(tables["doc_master"], lo, hi)
     roots = tables["doc_master"].where(in_range("doc_id")).count() if valid else 0
     if roots == 0:
         return spark.createDataFrame([(n, 0.0) for n in names],
                                      "table_name string, est_deleted double")
-    cpt = tables["doc_cpt"].where(in_range("doc_id"))
-    gsp = tables["doc_gsp"].where(in_range("doc_id") | in_range("gsp_group_id"))
+    cpt = semi(tables["doc_cpt"].where(in_range("doc_id")), keys, "doc_id")
+    near = tables["doc_gsp"].where(in_range("doc_id") | in_range("gsp_group_id"))
+    gsp = near.join(expand_group_keys(near, keys), "gsp_id", "left_semi")
     parents = key_set(cpt.select("cpt_row_id"), "cpt_row_id")
     members = key_set(gsp.select("gsp_id"), "gsp_id")
     counts = {
         "doc_cpt": cpt,
-        "doc_icd10": tables["doc_icd10"].where(in_range("doc_id")),
+        "doc_icd10": semi(tables["doc_icd10"].where(in_range("doc_id")), keys, "doc_id"),
         "doc_code_map": semi(tables["doc_code_map"], parents, "cpt_row_id"),
         "doc_gsp": gsp,
         "gsp_history": semi(tables["gsp_history"], members, "gsp_id"),
@@ -228,9 +249,3 @@ def verify_purge(tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def _files(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []

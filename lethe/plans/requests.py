@@ -27,10 +27,10 @@ from lethe.operators.keys import (assign_batches, check_batch_size, covered_by_r
                                   range_keys)
 from lethe.operators.ordered import rank_ascending
 from lethe.operators.requests import request_checks
-from lethe.operators.updates import MODES, stamp_deleted_date
+from lethe.operators.updates import MODES, script_name, stamp_deleted_date
 from lethe.plans.cascade import build_cascade, run_cascade
 from lethe.plans.purge import DOCUMENT_EDGES, REPORTED_TABLES, default_failure_log
-from lethe.sources.sinks import append_table, check_output_path
+from lethe.sources.sinks import append_table, check_output_path, path_exists
 
 
 @dataclass
@@ -50,6 +50,20 @@ def claimed_documents(requests: DataFrame, master: DataFrame) -> DataFrame:
     return claims.join(runnable.select("request_id", "script", "audit"), "request_id")
 
 
+def request_batches(claims: DataFrame, requests: DataFrame, default_size: int = 100) -> DataFrame:
+    """Bounds of each request's batches, with its own mode name and batch size (one document in
+    archive mode), for the failure log."""
+    archive = F.col("script") == MODES["archive"]["script"]
+    sized = requests.select("request_id", F.when(archive, 1).when(F.col("batch_size") >= 1, F.col("batch_size"))
+                            .otherwise(default_size).alias("__size"))
+    ranked = cached(rank_ascending(claims.select("request_id", "script", "doc_id"), ["request_id", "doc_id"], "__rank"))
+    first = ranked.groupBy("request_id").agg(F.min("__rank").alias("__first")).join(sized, "request_id")
+    batch = F.floor((F.col("__rank") - F.col("__first")) / F.col("__size"))
+    return ranked.join(first, "request_id").groupBy("request_id", "script", batch.alias("batch_no")).agg(
+        F.count(F.lit(1)).alias("doc_count"), F.min("doc_id").alias("min_doc_id"),
+        F.max("doc_id").alias("max_doc_id")).withColumn("script_name", script_name(F.col("script")))
+
+
 def run_purge_requests(spark: SparkSession, requests: DataFrame,
                        tables: Mapping[str, DataFrame], out_dir: str, run_ts: datetime,
                        failure_log: str | None = None, inputs=()) -> RequestRun:
@@ -76,7 +90,8 @@ def run_purge_requests(spark: SparkSession, requests: DataFrame,
     if "archive_log" in tables:
         extra["archive_log"] = stamp_deleted_date(tables["archive_log"], archive_keys, run_ts)
     paths = run_cascade(spark, cascade, out_dir, failure_log or default_failure_log(spark),
-                        "requests", run_ts, 100, extra=extra)
+                        "requests", run_ts, 100, extra=extra,
+                        batches=lambda: request_batches(claims, requests))
     return RequestRun(out_dir, paths, spark.read.parquet(paths["request_outcomes"]))
 
 
@@ -125,8 +140,14 @@ def resume_purge(spark: SparkSession, request: dict, attempts: DataFrame,
     mode = "archive" if request.get("script") == MODES["archive"]["script"] else "normal"
     size = request.get("batch_size")
     size = 1 if mode == "archive" else (int(size) if size is not None and size >= 1 else 100)
+    extra = {"resume_batches": plan}
+    if mode == "archive" and "archive_log" in tables:
+        extra["archive_log"] = stamp_deleted_date(tables["archive_log"], keys, run_ts)
     paths = run_cascade(spark, cascade, out_dir, default_failure_log(spark), MODES[mode]["name"],
-                        run_ts, size, extra={"resume_batches": plan})
-    top = attempts.agg(F.max("attempt_id")).first()[0]
+                        run_ts, size, extra=extra)
+    known = attempts.select("attempt_id")
+    if path_exists(spark, attempt_log):
+        known = known.unionByName(spark.read.parquet(attempt_log).select("attempt_id"))
+    top = known.agg(F.max("attempt_id")).first()[0]
     append_table(new_attempt_rows(plan, request, (top or 0) + 1, run_ts), attempt_log)
     return spark.read.parquet(paths["resume_batches"]), paths

@@ -15,6 +15,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lethe.sources.plans import input_folders
+
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -56,25 +58,19 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """Files a DataFrame reads, so outputs can be checked against them."""
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
-
-
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
-                 inputs: Iterable[str] = (), parallel: int = 8) -> dict[str, str]:
+                 inputs: Iterable[str] = (), parallel: int = 8,
+                 first: Iterable[str] = ()) -> dict[str, str]:
     """Write each table to ``out_dir/<name>`` as Parquet, then mark the folder complete.
 
     The tables are independent, so their write jobs are submitted side by side from a few driver
     threads. ``errorifexists`` makes a second write to the same folder fail before touching the
-    first; the completion marker is written only after every table is written.
+    first; the completion marker is written only after every table is written. The tables named
+    in ``first`` are finished before any other is begun.
     """
-    inputs = list(inputs)
+    inputs, first = list(inputs), set(first)
     for df in tables.values():
-        inputs.extend(input_paths(df))
+        inputs.extend(input_folders(df))
     check_output_path(spark, out_dir, inputs)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
 
@@ -82,8 +78,9 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir:
         tables[name].write.mode("errorifexists").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(write, name) for name in tables]:
-            future.result()
+        for names in ([n for n in tables if n in first], [n for n in tables if n not in first]):
+            for future in [pool.submit(write, name) for name in names]:
+                future.result()
     _touch(spark, f"{out_dir.rstrip('/')}/{COMPLETE_MARKER}")
     return paths
 
@@ -99,7 +96,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 def write_text_lines(spark: SparkSession, lines: DataFrame, out: str,
                      inputs: Iterable[str] = ()) -> str:
     """Write a one-column DataFrame as a plain text file (one line per row, no quoting)."""
-    inputs = list(inputs) + input_paths(lines)
+    inputs = list(inputs) + input_folders(lines)
     check_output_path(spark, out, inputs)
     lines.write.mode("errorifexists").text(out)
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -34,8 +35,12 @@ def _norm(value):
     if isinstance(value, datetime.date):
         return (1, datetime.datetime.combine(value, datetime.time()))
     if isinstance(value, (bool, np.bool_)):
-        return (1, float(bool(value)))
-    if isinstance(value, (int, float, np.integer, np.floating)):
+        return (1, int(value))
+    if isinstance(value, (int, np.integer)):
+        return (1, int(value))
+    if isinstance(value, decimal.Decimal) and value == value.to_integral_value():
+        return (1, int(value))
+    if isinstance(value, (float, np.floating, decimal.Decimal)):
         value = float(value)
         if math.isnan(value):
             return (0, "")
@@ -53,12 +58,13 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 def assert_same_rows(spark_df, sql: str, root: str, ignore_columns=()):
     """The Spark result and the SQL result hold the same rows, as multisets."""
-    expected = duck(root).execute(sql).fetchdf()
-    actual = spark_df.toPandas()
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns),
-                                                           list(expected.columns))
-    keep = [c for c in actual.columns if c not in ignore_columns]
-    a, e = rows_of(actual[keep]), rows_of(expected[keep])
+    # Rows as Python values: a data frame would turn integers with nulls into floating point.
+    found = duck(root).execute(sql)
+    names = [d[0] for d in found.description]
+    assert spark_df.columns == names, (spark_df.columns, names)
+    keep = [i for i, c in enumerate(names) if c not in ignore_columns]
+    a, e = (sorted((tuple(_norm(r[i]) for i in keep) for r in rows), key=repr)
+            for rows in (spark_df.collect(), found.fetchall()))
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     diff = [(x, y) for x, y in zip(a, e) if x != y]
     assert not diff, diff[:5]
