@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lethe.llm.text import KEPT, WordHashes, dealt, gathered, word_hashes
 from lethe.session import work_dir
+from lethe.sources.plans import input_bytes
 
 # A word is a symbol if it makes up this share of all training tokens, and takes part in
 # contexts of two if it makes up the other one. So the automaton has at most
@@ -233,7 +234,7 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     work_dir(spark)
     counts = word_counts(docs.where(training), text).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    read = int(str(docs.select(text)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    read = input_bytes(docs)
     ranges = min(1 << 20, max(_RANGES, read // TEXT_BYTES_PER_RANGE))
     # Words with a symbol, and any that would take more than a range's share of the tokens, are
     # looked up where the text is. There are at most max(1 / SYMBOL_SHARE, ranges) of them.

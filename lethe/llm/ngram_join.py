@@ -27,6 +27,7 @@ from lethe.llm.components import components
 from lethe.llm.signature_tree import SetTree, connect
 from lethe.llm.text import WordHashes, dealt, gathered, shingle_set
 from lethe.session import work_dir
+from lethe.sources.plans import input_bytes
 
 # Shingle hashes in one block of a group: bounds the memory of a tree.
 BLOCK_HASHES = 2_000_000
@@ -111,7 +112,7 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, size: int = 5, percent: int
     """``(node, root)``: shingle sets linked to another one, with the smallest set they reach."""
     spark = docs.sparkSession
     work_dir(spark)
-    read = int(str(docs.select(text)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    read = input_bytes(docs)
     ranges = min(1 << 20, max(int(spark.conf.get("spark.sql.shuffle.partitions")), read // TEXT_BYTES_PER_RANGE))
     shared = _deal(docs, size, text, ranges).groupBy("part").applyInArrow(
         _shared, "set_id long, shingle long, held long")
