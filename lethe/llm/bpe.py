@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 # How byte-level vocabularies of this family cut a text before encoding.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 600_000
+# Pieces, and pairs of tokens, that a worker remembers; each table starts afresh beyond that.
+REMEMBERED = 200_000
 _NEVER = 1 << 60
 
 

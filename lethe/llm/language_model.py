@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lethe.llm.text import KEPT, WordHashes, dealt, gathered, word_hashes
+from lethe.llm.text import KEPT, WordHashes, dealt, gathered, portions, word_hashes
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
@@ -94,9 +94,7 @@ def context_counts(docs: DataFrame, letters: Alphabet, text: str = "text") -> Da
     A gram has 16 bits for each symbol, the predicted one last."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in portions(batches):
             texts = [letters.symbols(tokens(t.as_py(), known)) for t in batch.column(0)]
             line = np.concatenate([np.append([END] * (ORDER - 1), t) for t in texts])
             first, second, last = line[:-2], line[1:-1], line[2:]
@@ -184,7 +182,7 @@ def _deal(docs: DataFrame, common: Counts, ranges: int, text: str) -> DataFrame:
     """The tokens of each distinct text that ``common`` lacks, packed by hash range."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, done = WordHashes(), set()
-        for batch in batches:
+        for batch in portions(batches):
             found, owners, times = [], [], []
             for value in batch.column(0):
                 hashes = tokens(value.as_py(), known)
@@ -252,9 +250,7 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in portions(batches):
             texts = [tokens(t.as_py(), known) for t in batch.column(2)]
             lengths = np.array([len(t) for t in texts])
             line, starts = np.concatenate(texts), np.cumsum(lengths) - lengths

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lethe.llm.components import components
 from lethe.llm.signature_tree import SetTree, connect
-from lethe.llm.text import WordHashes, dealt, gathered, shingle_set
+from lethe.llm.text import WordHashes, dealt, gathered, portions, shingle_set
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
@@ -61,7 +61,7 @@ def _deal(docs: DataFrame, size: int, text: str, ranges: int) -> DataFrame:
     """Shingle hashes by range, packed: one row for each batch of documents and range."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, done = WordHashes(), set()
-        for batch in batches:
+        for batch in portions(batches):
             sets, owners = [], []
             for value in batch.column(0):
                 found = shingle_set(value.as_py(), size, known)

@@ -6,12 +6,16 @@ return, with A-Z lower-cased: what ``bytes.lower().split()`` gives.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 # Distinct words remembered per task; the table starts afresh beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+# Documents whose hashes are in memory together.
+ROWS_AT_ONCE = 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,6 +29,13 @@ class WordHashes(dict):
         return value
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded length, none of them empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
