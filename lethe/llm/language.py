@@ -152,6 +152,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                          [{"lang": name, "words": n} for name, n in found]))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "lang_spans"])
 
+    # Else a filter on the result would be pushed down with a second run of the labelling.
+    label = label.asNondeterministic()
     made = ["lang_pred", "score", "lang_spans"]
     kept = docs.select([c for c in docs.columns if c not in made])
     out = kept.withColumn("__label", label(F.col(text)))
