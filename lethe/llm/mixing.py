@@ -69,32 +69,35 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
 
     ``taken`` is the number of words the mix takes of it: its size times how often it is used,
     0 to ``repeats``. Documents without words are never taken. The result depends on the keys,
-    sources and word counts only, so reruns agree; repeated rows are taken alike or in turn.
+    sources and word counts only, so reruns agree; each of several rows with one key counts alone.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"))
-    rows = rows.checkpoint()
+    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"),
+                       F.monotonically_increasing_id().alias("row")).checkpoint()
     goal = targets(rows, weights, budget, repeats)
     count = max(1, rows.count() // ROWS_PER_SLOT)
     # The order within a source: a seeded hash of the key, cut into slots of equal width.
     rows = rows.withColumn("at", F.xxhash64(F.lit(seed), F.col("key").cast("string"), F.lit("order")))
     slot = F.floor((F.col("at") / F.lit(2.0 ** 64) + 0.5) * count).cast("long")
-    sent = _running(rows.withColumn("slot", slot), ["source"], "slot", ["at", "key"], "size", "sent")
+    sent = _running(rows.withColumn("slot", slot), ["source"], "slot", ["at", "key", "size", "row"], "size", "sent")
     sent = sent.join(goal.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
     uses = sent.where("size > 0").withColumn("use", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     uses = uses.withColumn("finish", (F.col("sent") + F.col("use") * F.col("source_size")) / F.col("target"))
     # At time 1 every source has sent its target; later documents only fill what rounding leaves.
-    uses = uses.select("key", "size", "finish", "at", "use", F.floor(F.col("finish") * count).cast("long").alias("slot"))
-    served = _running(uses, [], "slot", ["finish", "at", "key", "use"], "size", "served")
+    uses = uses.select("row", "key", "size", "finish", "at", "use", F.floor(F.col("finish") * count).cast("long").alias("slot"))
+    served = _running(uses, [], "slot", ["finish", "at", "key", "size", "row", "use"], "size", "served")
     total = rows.agg((F.sum("size") * budget).alias("budget")).first()[0] or 0
-    taken = served.where(F.col("served") <= F.lit(float(total))).groupBy("key").agg(F.sum("size").alias("taken"))
-    out = sent.join(taken, "key", "left")
+    taken = served.where(F.col("served") <= F.lit(float(total))).groupBy("row").agg(F.sum("size").alias("taken"))
+    out = sent.join(taken, "row", "left")
     return out.select(F.col("key").alias(key), "size", "source_size", "target",
                       F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each as often as the mix uses it."""
-    plan = mix(docs, key=key, **options).where("taken > 0").select(
-        F.col(key).alias("__key"), F.expr("int(taken / size)").alias("__uses"))
-    return docs.join(plan, F.col(key) == F.col("__key")).withColumn(
+    """The documents of the mix, each as often as the mix uses it.
+
+    Rows with one key are used alike, as often as the one that the mix uses most.
+    """
+    plan = mix(docs, key=key, **options).where("taken > 0").groupBy(F.col(key).alias("__key")).agg(
+        F.max(F.expr("int(taken / size)")).alias("__uses"))
+    return docs.join(plan, F.col(key).eqNullSafe(F.col("__key"))).withColumn(
         "__use", F.explode(F.sequence(F.lit(1), F.col("__uses")))).select(docs.columns)

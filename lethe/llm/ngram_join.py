@@ -184,6 +184,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest key stays."""
+    """The documents without near copies: of each group the one with the smallest key stays.
+
+    Rows with one key stay or go together; rows without a key stay.
+    """
     copies = near_duplicates(docs, size, percent, key).where(F.col("component_id") != F.col(key))
     return docs.join(copies.select(key), key, "left_anti").select(docs.columns)

@@ -195,6 +195,16 @@ def test_mix_of_nothing(spark):
     assert {r.taken for r in mixing.mix(silent).collect()} == {0}
 
 
+def test_mix_takes_each_row_of_a_repeated_key_alone(spark):
+    docs = spark.createDataFrame([(i % 20, "word " * (1 + i % 7), "ab"[i % 2]) for i in range(60)] + [(None, "w w", "a")],
+                                 "doc_id long, text string, source string")
+    found = mixing.mix(docs).toPandas()
+    assert len(found) == 61 and (found["taken"] <= 2 * found["size"]).all()
+    assert abs(found["taken"].sum() - 1.5 * found["size"].sum()) <= 14
+    uses = mixing.mixed_documents(docs).groupBy("doc_id", "text", "source").count()
+    assert uses.agg(F.max("count")).first()[0] <= 2
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [prose("en", 300, i) for i in range(60)] + ODD
     edits = [edited(t, i, 20) if i < 60 else t for i, t in enumerate(texts)]
