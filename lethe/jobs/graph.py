@@ -24,7 +24,9 @@ def group_closure(spark: SparkSession, root: str, lo=LO, hi=HI) -> DataFrame:
     """Ids connected to the range's documents through memberships, with the fewest hops."""
     master = scan_table(spark, root, "doc_master")
     reached = closure(scan_table(spark, root, "doc_gsp"), select_key_range(master, lo, hi))
-    ids = key_set(master.select("doc_id"), "doc_id")
+    # The reached ids are looked up in the root table, so only those it holds are remembered.
+    wanted = key_set(reached.select("doc_id"), "doc_id", distinct=False)
+    ids = key_set(semi(master.select("doc_id"), wanted, "doc_id"), "doc_id")
     return flag(reached, ids, [("doc_id", "doc_id")], "in_master").select(
         "doc_id", "hops", "in_master")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lethe.operators.cache import cached
 from lethe.operators.joins import anti, key_set, semi
+from lethe.session import work_dir
 
 
 def membership_edges(members: DataFrame, doc_col: str = "doc_id",
@@ -32,6 +33,7 @@ def group_closure(members: DataFrame, start: DataFrame, key: str = "doc_id",
 
     ``start`` ids have hops 0. Rounds continue until no new id is found (or ``max_rounds``).
     """
+    work_dir(members.sparkSession)
     edges = cached(membership_edges(members, doc_col, group_col))
     frontier = key_set(start.select(F.col(key).alias("id")), "id")
     visited = frontier.df.select("id", F.lit(0).alias("hops"))

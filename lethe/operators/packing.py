@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.operators.ordered import prefix_scan, rank_ascending
+from lethe.session import work_dir
 
 
 def greedy_batches(weighted: DataFrame, budget: int, key: str = "doc_id",
                    weight: str = "weight") -> DataFrame:
     """``key``, ``batch_no``: greedy batches of at most ``budget`` weight (heavier ids alone)."""
     spark = weighted.sparkSession
+    work_dir(spark)
     ranked = rank_ascending(weighted.select(key, F.col(weight).cast("long").alias("__w")),
                             [key], "__i")
     # Checkpointed rather than cached: every later query of the job embeds this table's plan,
