@@ -1,16 +1,14 @@
-"""Log-probabilities of texts under a word n-gram model, run as a backoff automaton.
-
-Frequent words are symbols of their own; all others share the symbol "rare", and a rare word's
-own probability follows from its count. Contexts of one symbol, and of two very frequent ones,
-are states. A state's weights mix its own counts with those of its failure state, the same
-context without its first symbol; where a state has no arc of its own, the failure state's
-leads on. One pass from left to right carries the state and adds up log-probabilities. A state
-depends on the last two symbols only, so long texts are cut into pieces that start two symbols
-early, and all pieces of a batch advance together.
-
-Beside it stands a model of single words with add-one counts, as a base to compare with. Both
-need the counts of rare words, of which there are as many as the corpus has. So these are never
-in one place: words are dealt by hash range, and every range adds its part to a text's score.
+"""Log-probabilities of texts under a model of three-word sequences over all words.
+
+A word's probability after two others mixes the count of the three with its probability after
+the nearer one, and that one the count of the two with the word's own probability; each context
+weighs as if ``PRIOR`` further words had been drawn from the shorter one (a hierarchy of
+Dirichlet priors). Beside it stands a model of single words with add-one counts, which is also
+the shortest context.
+
+There are about as many sequences as the corpus has words, so they are never in one place: each
+text's sequences are dealt by the hash of their last two words. A range then holds all there is
+to count for its sequences, and adds its part to the texts' scores.
 """
 
 from __future__ import annotations
@@ -20,31 +18,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lethe.llm.text import KEPT, WordHashes, dealt, gathered, portions, word_hashes
+from lethe.llm.text import KEPT, WordHashes, dealt, gathered, mixed, portions, word_hashes
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
-# A word is a symbol if it makes up this share of all training tokens, and takes part in
-# contexts of two if it makes up the other one. So the automaton has at most
-# 1 / SYMBOL_SHARE + 1 / PAIR_SHARE ** 2 states, however large the corpus.
-SYMBOL_SHARE = 5e-4
-PAIR_SHARE = 2e-2
-NONE, RARE, END = 0, 1, 2
-ORDER = 3
-PIECE = 1024
-# Stands for the end sign among the hashes of words.
+PRIOR = 200.0
+# Stands for the end sign among the hashes of words, and for what is before the first word.
 END_HASH = np.uint64(0x2545F4914F6CDD1D)
+END = int(END_HASH.view(np.int64))
+# Counts of so many words, the most frequent ones, are looked up where the text is.
+WORDS_AT_HAND = 1 << 20
 _RANGES = 64
 TEXT_BYTES_PER_RANGE = 16 << 20
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_PACKED = {"firsts": np.uint32, "owners": np.int64, "times": np.int32, "copies": np.int32, "before": np.float32,
+           "own": np.float32, "pairs": np.float32, "triples": np.float32, "last": np.bool_}
+_SUMS = ("ends", "n_tokens", "known", "logs", "path")
 
 
 @dataclass
 class Counts:
-    """Counts of some words by hash, in order of the hashes."""
+    """Counts of some words or sequences by hash, in order of the hashes."""
     keys: np.ndarray
     n: np.ndarray
 
@@ -56,174 +53,160 @@ class Counts:
         return np.where(self.keys[place] == hashes, self.n[place], 0)
 
 
+def _collected(rows: DataFrame) -> Counts:
+    found = rows.select("key", "n").toPandas().sort_values("key")
+    return Counts(found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+
+
 def tokens(text: str | None, known: WordHashes) -> np.ndarray:
     """Hashes of the words and the end sign."""
     return np.append(word_hashes(text, known), END_HASH).view(np.int64)
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(key, n)``: how often each token, named by its hash, occurs in all texts."""
+def _count(docs: DataFrame, text: str, keys_of) -> DataFrame:
+    """``(key, n)``: how often ``keys_of`` names each key over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
-            if batch.num_rows:
-                keys, n = np.unique(np.concatenate([tokens(t.as_py(), known) for t in batch.column(0)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+        for batch in portions(batches):
+            keys, n = np.unique(keys_of([tokens(t.as_py(), known) for t in batch.column(0)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Alphabet:
-    """Symbols of the frequent words, and which symbols may stand in contexts of two."""
-    counts: Counts
-    paired: np.ndarray
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(key, n)``: how often each token, named by its hash, occurs in all texts."""
+    return _count(docs, text, np.concatenate)
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        return np.where(hashes == END_HASH.view(np.int64), END, np.maximum(self.counts.of(hashes), RARE))
 
+def sequences(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of the texts: its place in ``line``, where two end signs precede each
+    text, and the hashes of the two and of the three tokens that end with it."""
+    line = np.concatenate([np.append([END, END], t) for t in texts])
+    lengths = np.array([len(t) for t in texts])
+    at = np.arange(lengths.sum()) + 2 * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    values = line.view(np.uint64)
+    pairs = mixed(values[at - 1] * _FACTOR + values[at])
+    return line, at, np.stack([pairs, mixed(pairs * _FACTOR + values[at - 2])])
 
-def alphabet(frequent: Counts, total: int) -> Alphabet:
-    paired = np.append([False, False, True], frequent.n >= PAIR_SHARE * total)
-    return Alphabet(Counts(frequent.keys, np.arange(END + 1, END + 1 + len(frequent.keys))), paired)
 
+def frequent_sequences(docs: DataFrame, words: Counts, least: float, text: str = "text") -> Counts:
+    """Counts of the sequences of two and three tokens that occur more than ``least`` times.
 
-def context_counts(docs: DataFrame, letters: Alphabet, text: str = "text") -> DataFrame:
-    """``(gram, n)``: counts of each symbol with the context that it is predicted from.
+    ``words`` has at least all words that do; no other word can be in such a sequence."""
+    often = Counts(words.keys[words.n > least], words.n[words.n > least])
+    if not len(often.keys):
+        return Counts(often.keys, often.n)
 
-    A gram has 16 bits for each symbol, the predicted one last."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys_of(texts: list[np.ndarray]) -> np.ndarray:
+        line, at, (pairs, triples) = sequences(texts)
+        held = often.of(line) > 0
+        # Before the first word stands the end sign, however rare it is among the tokens.
+        two = held[at] & held[at - 1]
+        return np.concatenate([pairs[two], triples[two & held[at - 2]]]).view(np.int64)
+
+    return _collected(_count(docs, text, keys_of).where(F.col("n") > least))
+
+
+def _deal(docs: DataFrame, words, often, ranges: int) -> DataFrame:
+    """The sequences of ``(text_id, copies, text)`` packed by hash range.
+
+    Texts repeated in a portion are dealt once. Sequences whose count is at hand take it along
+    and need not meet, so they are spread. A word whose count is not at hand has -1."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in portions(batches):
-            texts = [letters.symbols(tokens(t.as_py(), known)) for t in batch.column(0)]
-            line = np.concatenate([np.append([END] * (ORDER - 1), t) for t in texts])
-            first, second, last = line[:-2], line[1:-1], line[2:]
-            first = np.where(letters.paired[first] & letters.paired[second], first, NONE)
-            starts = np.cumsum([0] + [len(t) + ORDER - 1 for t in texts[:-1]])
-            real = np.ones(len(line), bool)
-            real[(starts[:, None] + np.arange(ORDER - 1)).ravel()] = False
-            grams, n = np.unique(((first << 32) | (second << 16) | last)[real[ORDER - 1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
-
-    return docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            names, first, place = np.unique(batch.column(0).to_numpy(), return_index=True, return_inverse=True)
+            copies = np.bincount(place, weights=batch.column(1).to_numpy()).astype(np.int32)
+            texts = [tokens(batch.column(2)[i].as_py(), known) for i in first.tolist()]
+            line, at, (pairs, triples) = sequences(texts)
+            owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            spread = mixed(triples + names.view(np.uint64)[owner] * _FACTOR)
+            _, one, times = np.unique(spread, return_index=True, return_counts=True)
+            one, times = one[order := np.argsort(one)], times[order]
+            at, pairs, triples, owner, spread = at[one], pairs[one], triples[one], owner[one], spread[one]
+            n = words.value.counts.of(line)
+            if words.value.partial:
+                n = np.where(n > 0, n, -1)
+            n2, n3 = often.value.of(pairs.view(np.int64)), often.value.of(triples.view(np.int64))
+            yield dealt(np.where(n3 > 0, spread, np.where(n2 > 0, triples, pairs)), ranges,
+                        firsts=triples.astype(np.uint32), owners=names[owner], times=times.astype(np.int32),
+                        copies=copies[owner], before=n[at - 1].astype(np.float32), own=n[at].astype(np.float32),
+                        pairs=n2.astype(np.float32), triples=n3.astype(np.float32), last=line[at] == END)
+
+    return docs.mapInArrow(deal, "part int, hashes binary, " + ", ".join(f"{name} binary" for name in _PACKED))
 
 
 @dataclass
-class Automaton:
-    """log10 weight and next state by state and symbol. ``NONE`` stands still at no cost."""
-    weights: np.ndarray
-    arcs: np.ndarray
-
-    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each text, given by its symbols."""
-        width, warm = self.weights.shape[1], ORDER - 1
-        pieces, owners = [], []
-        for place, text in enumerate(texts):
-            padded = np.append([END] * warm, text)
-            for start in range(0, len(text), PIECE):
-                pieces.append(padded[start:start + PIECE + warm])
-                owners.append(place)
-        total, owners = np.zeros(len(texts)), np.array(owners, int)
-        by_length = np.argsort([-len(p) for p in pieces], kind="stable")
-        for first in range(0, len(pieces), 8192):
-            some = by_length[first:first + 8192]
-            lengths = np.array([len(pieces[i]) for i in some])
-            rows = np.zeros((len(some), lengths[0]), np.int64)
-            rows[np.arange(lengths[0]) < lengths[:, None]] = np.concatenate([pieces[i] for i in some])
-            columns = np.ascontiguousarray(rows.T)
-            state, sums = np.zeros(len(some), np.int64), np.zeros(len(some))
-            # Pieces are in order of length: at each step, the first few still go on.
-            active = len(some) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-            for step, n in enumerate(active.tolist()):
-                at = state[:n] * width + columns[step, :n]
-                if step >= warm:
-                    sums[:n] += self.weights.ravel()[at]
-                state[:n] = self.arcs.ravel()[at]
-            np.add.at(total, owners[some], sums)
-        return total
-
-
-def build_automaton(grams: DataFrame, width: int) -> Automaton:
-    """Automaton over ``width`` symbols from the counts of ``context_counts``."""
-    rows = grams.toPandas()
-    gram, n = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    weights, arcs = np.full((1, width), 1 / (width - 1)), np.zeros((1, width), np.int64)
-    numbers: dict[tuple[int, int], int] = {(0, 0): 0}
-    for length in range(ORDER):
-        context, symbol = (gram >> 16) & ((1 << 16 * length) - 1), gram & 0xFFFF
-        whole = (context >> 16 * max(0, length - 1)) > 0 if length else np.ones(len(gram), bool)
-        contexts, place = np.unique(context[whole], return_inverse=True)
-        if not len(contexts):
-            break
-        seen = np.zeros((len(contexts), width))
-        np.add.at(seen, (place, symbol[whole]), n[whole])
-        shorter = [numbers[length - 1, c & ((1 << 16 * (length - 1)) - 1)] if length else 0 for c in contexts.tolist()]
-        kinds = (seen > 0).sum(1, keepdims=True)
-        own = (seen + kinds * weights[shorter]) / (seen.sum(1, keepdims=True) + kinds)
-        if not length:
-            weights = own
-            continue
-        first = len(weights)
-        numbers |= {(length, c): first + i for i, c in enumerate(contexts.tolist())}
-        # The arcs into the new states come from the contexts without the last symbol. Then a
-        # new state starts with the arcs of its failure state, which are complete by now.
-        before = [numbers[length - 1, c >> 16] for c in contexts.tolist()]
-        arcs[before, contexts & 0xFFFF] = np.arange(first, first + len(contexts))
-        weights, arcs = np.vstack([weights, own]), np.vstack([arcs, arcs[shorter]])
-    weights[:, NONE] = 1
-    return Automaton(np.log10(weights).astype(np.float32), arcs.astype(np.int32))
-
-
-def _text_id(hashes: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
-
-
-def _deal(docs: DataFrame, common: Counts, ranges: int, text: str) -> DataFrame:
-    """The tokens of each distinct text that ``common`` lacks, packed by hash range."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, done = WordHashes(), set()
+class WordsAtHand:
+    """Word counts, and whether there are words besides them."""
+    counts: Counts
+    partial: bool
+
+
+def _other_words(docs: DataFrame, words, counts: DataFrame, ranges: int) -> DataFrame:
+    """``(part, pair, own, n)``: for pairs with a word whose count is not at hand, that count;
+    ``own`` tells the second word of the pair from the first."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in portions(batches):
-            found, owners, times = [], [], []
-            for value in batch.column(0):
-                hashes = tokens(value.as_py(), known)
-                if (name := _text_id(hashes)) not in done:
-                    done.add(name)
-                    hashes, n = np.unique(hashes, return_counts=True)
-                    rest = common.of(hashes) == 0
-                    found.append(hashes[rest])
-                    times.append(n[rest])
-                    owners.append(np.full(int(rest.sum()), name))
-            if found:
-                yield dealt(np.concatenate(found).view(np.uint64), ranges, owners=np.concatenate(owners),
-                            times=np.concatenate(times).astype(np.int32))
-
-    return docs.select(text).mapInArrow(deal, "part int, hashes binary, owners binary, times binary")
-
-
-def _add_up(rows: pa.Table, counted: pa.Table) -> pa.Table:
-    """What the words of one range add to each text: known tokens, and log10(count + 1)."""
+            line, at, (pairs, _) = sequences([tokens(t.as_py(), known) for t in batch.column(2)])
+            _, one = np.unique(pairs, return_index=True)
+            pairs, at = pairs[one], at[one]
+            missing = words.value.counts.of(line) == 0
+            for own in (False, True):
+                asked = missing[at if own else at - 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(line[at if own else at - 1][asked]), pa.array(pairs[asked].view(np.int64)),
+                     pa.array(np.full(int(asked.sum()), own))], ["word", "pair", "own"])
+
+    asked = docs.mapInArrow(ask, "word long, pair long, own boolean")
+    return asked.join(counts, F.col("word") == F.col("key"), "left").select(
+        F.pmod(F.shiftrightunsigned("pair", 8 * KEPT), F.lit(ranges)).cast("int").alias("part"), "pair", "own",
+        F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def _sums_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the sum over its group; equal groups stand together."""
+    new = np.append(True, groups[1:] != groups[:-1])
+    return np.add.reduceat(values, np.flatnonzero(new))[np.cumsum(new) - 1]
+
+
+def _add_up(rows: pa.Table, others: pa.Table | None, tokens_in_all: int, prior: float) -> pa.Table:
+    """What the sequences of one range add to each text."""
     if not rows.num_rows:
-        return pa.table({"text_id": pa.array([], pa.int64()), "known": pa.array([], pa.int64()), "logs": pa.array([], pa.float64())})
-    hashes, owners, times = gathered(rows, owners=np.int64, times=np.int32)
-    keys = (counted["key"].to_numpy() & ((1 << 8 * KEPT) - 1)) + (rows["part"][0].as_py() << 8 * KEPT)
-    order = np.argsort(keys)
-    c = Counts(keys[order], counted["n"].to_numpy()[order]).of(hashes)
-    # One text can come from several tasks; its words count once.
-    order = np.lexsort((hashes, owners))
-    hashes, owners, times, c = hashes[order], owners[order], times[order], c[order]
-    new = np.append(True, owners[1:] != owners[:-1])
-    times = times * (new | np.append(True, hashes[1:] != hashes[:-1]))
-    starts = np.flatnonzero(new)
-    return pa.table({"text_id": owners[starts], "known": np.add.reduceat(times * (c > 0), starts),
-                     "logs": np.add.reduceat(times * np.log10(c + 1.0), starts)})
-
-
-def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+        return pa.table({"text_id": pa.array([], pa.int64())} | {name: pa.array([], pa.float64()) for name in _SUMS})
+    hashes, *columns = gathered(rows, **_PACKED)
+    order = np.lexsort((columns[0], hashes))
+    hashes, (firsts, owners, times, copies, before, own, n2, n3, last) = hashes[order], (c[order] for c in columns)
+    before, own = before.astype(float), own.astype(float)
+    if others is not None and others.num_rows:
+        pair = (others["pair"].to_numpy() & ((1 << 8 * KEPT) - 1)) + (rows["part"][0].as_py() << 8 * KEPT)
+        second, n = others["own"].to_numpy(), others["n"].to_numpy()
+        for counts, asked in ((before, ~second), (own, second)):
+            by_pair = np.argsort(pair[asked], kind="stable")
+            found = Counts(pair[asked][by_pair], n[asked][by_pair])
+            counts[counts < 0] = found.of(hashes[counts < 0])
+    seen = times.astype(np.int64) * copies
+    n2 = np.where(n2 > 0, n2, _sums_by(hashes, seen))
+    both = np.cumsum(np.append(False, (hashes[1:] != hashes[:-1]) | (firsts[1:] != firsts[:-1])))
+    n3 = np.where(n3 > 0, n3, _sums_by(both, seen))
+    nearer = (n2 + prior * (own + 1) / tokens_in_all) / (before + prior)
+    # The two words are the next one's context, unless the text ends.
+    path = np.log10(n3 + prior * nearer) - np.where(last, 0, np.log10(n2 + prior))
+    texts, place = np.unique(owners, return_inverse=True)
+    parts = (last, 1, own > 0, np.log10(own + 1), path)
+    return pa.table({"text_id": texts} | {
+        name: np.bincount(place, weights=times * part, minlength=len(texts)) for name, part in zip(_SUMS, parts)})
+
+
+def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+          prior: float = PRIOR) -> DataFrame:
     """``(key, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every document.
 
     Rows where ``training`` is true teach both models. Tokens are the words and one end sign; a
-    null or empty text has the end sign only. ``score`` is the automaton's log10 probability of
-    the text, ``base_score`` that of single words: the sum over tokens of
+    null or empty text has the end sign only. ``score`` is the text's log10 probability by
+    sequences of three, ``base_score`` that of single words: the sum over tokens of
     log10((c + 1) / (N + V + 1)), with c the token's count and N and V the numbers of all and of
     distinct training tokens. Words that training never saw count as one more word in both.
     ``n_known`` counts the tokens with c > 0.
@@ -232,49 +215,32 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     work_dir(spark)
     counts = word_counts(docs.where(training), text).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    read = input_bytes(docs)
-    ranges = min(1 << 20, max(_RANGES, read // TEXT_BYTES_PER_RANGE))
-    # Words with a symbol, and any that would take more than a range's share of the tokens, are
-    # looked up where the text is. There are at most max(1 / SYMBOL_SHARE, ranges) of them.
-    least = total * min(SYMBOL_SHARE, 1 / ranges)
-    end = END_HASH.view(np.int64)
-    rows = counts.where((F.col("n") > least) | (F.col("key") == int(end))).toPandas().sort_values("key")
-    common = Counts(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
-    own = (common.n >= SYMBOL_SHARE * total) & (common.keys != end)
-    letters = alphabet(Counts(common.keys[own], common.n[own]), total)
-    model = spark.sparkContext.broadcast(build_automaton(
-        context_counts(docs.where(training), letters, text), len(letters.paired)))
-    ends = int(common.of(end[None])[0])
-    rare_tokens = total - ends - int(common.n[own].sum())
-    rare_words = distinct - (ends > 0) - int(own.sum())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in portions(batches):
-            texts = [tokens(t.as_py(), known) for t in batch.column(2)]
-            lengths = np.array([len(t) for t in texts])
-            line, starts = np.concatenate(texts), np.cumsum(lengths) - lengths
-            c, symbols = common.of(line), letters.symbols(line)
-            logs, rare = np.log10(c + 1.0), symbols == RARE
-            sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), logs, rare.astype(np.int64), logs * rare)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([_text_id(t) for t in texts]), pa.array(lengths),
-                 *map(pa.array, sums), pa.array(model.value.scores(np.split(symbols, starts[1:])))],
-                ["key", "held_out", "text_id", "n_tokens", "known", "logs", "rare", "rare_logs", "path"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    scored = docs.select(key, (~training).alias("held_out"), text).mapInArrow(
-        run, f"key {kind}, held_out boolean, text_id long, n_tokens long, known long, logs double, rare long, "
-             "rare_logs double, path double")
-    counted = counts.where(F.col("n") <= least).select("key", "n", F.pmod(
-        F.shiftrightunsigned("key", 8 * KEPT), F.lit(ranges)).cast("int").alias("part"))
-    rest = _deal(docs, common, ranges, text).groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(
-        _add_up, "text_id long, known long, logs double")
-    rest = rest.groupBy("text_id").agg(F.sum("known").alias("more"), F.sum("logs").alias("more_logs"))
-    more = F.coalesce("more_logs", F.lit(0.0))
-    return scored.join(rest, "text_id", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+    ranges = min(WORDS_AT_HAND, max(_RANGES, input_bytes(docs) // TEXT_BYTES_PER_RANGE))
+    steps = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    beyond = steps["n"][steps["words"].cumsum() > WORDS_AT_HAND]
+    rarest = int(beyond.iloc[0]) if len(beyond) else 0
+    at_hand = _collected(counts.where((F.col("n") > rarest) | (F.col("key") == END)))
+    words = spark.sparkContext.broadcast(WordsAtHand(at_hand, rarest > 0))
+    # More than a range's share of all tokens: too many to meet in one place.
+    often = spark.sparkContext.broadcast(frequent_sequences(docs.where(training), at_hand, max(rarest, total / ranges), text))
+
+    texts = docs.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_id"),
+                        F.coalesce(training, F.lit(False)).cast("int").alias("copies"), F.col(text).alias("text"))
+    packed = _deal(texts, words, often, ranges).groupBy("part")
+    schema = "text_id long, " + ", ".join(f"{name} double" for name in _SUMS)
+    in_all = int(total + distinct + 1)
+    if rarest:
+        others = _other_words(texts, words, counts, ranges).groupBy("part")
+        sums = packed.cogroup(others).applyInArrow(lambda rows, more: _add_up(rows, more, in_all, prior), schema)
+    else:
+        sums = packed.applyInArrow(lambda rows: _add_up(rows, None, in_all, prior), schema)
+    # A text that was dealt several times has as many ends.
+    sums = sums.groupBy("text_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = sums.select("text_id", *((F.col(name) / F.col("ends")).alias(f"__{name}") for name in _SUMS[1:]))
+    start = float(np.log10(int(at_hand.of(np.array([END]))[0]) + prior))
+    rows = docs.select(F.col(key), (~training).alias("held_out"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_id"))
+    return rows.join(sums, "text_id").select(
+        key, "held_out", F.round("__n_tokens").cast("long").alias("n_tokens"), F.round("__known").cast("long").alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("path") + F.col("rare_logs") + more
-         - F.col("rare") * float(np.log10(rare_tokens + rare_words + 1))).alias("score"))
+        (F.col("__logs") - F.col("__n_tokens") * float(np.log10(in_all))).alias("base_score"),
+        (F.col("__path") - start).alias("score"))

@@ -218,7 +218,7 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert np.mean([like(one[i], one[(i + 1) % 60]) for i in range(60)]) < 0.3
 
 
-def test_word_model_and_automaton_scores(spark):
+def test_word_model_and_sequence_scores(spark):
     texts = [prose("en" if i % 3 else "de", 80, i) for i in range(120)] + ODD + [prose("en", 2500, 7)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = language_model.score(docs, F.col("doc_id") % 5 != 0).collect()
@@ -233,21 +233,37 @@ def test_word_model_and_automaton_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_automaton_weights_are_probabilities_and_pieces_agree(spark):
-    texts = [prose("en", 400, i) for i in range(30)] + [prose("en", 3000, 50)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = language_model.word_counts(docs).toPandas().sort_values("key")
-    total = int(rows["n"].sum())
-    rows = rows[(rows["n"] > total * language_model.SYMBOL_SHARE) & (rows["key"] != language_model.END_HASH.view(np.int64))]
-    letters = language_model.alphabet(language_model.Counts(rows["key"].to_numpy(), rows["n"].to_numpy()), total)
-    model = language_model.build_automaton(language_model.context_counts(docs, letters), len(letters.paired))
-    assert (10.0 ** model.weights[:, 1:].astype(float)).sum(1) == pytest.approx(1, abs=1e-5)
-    known = language_model.WordHashes()
-    for text in (texts[-1], texts[0], None):
-        line, state, score = letters.symbols(language_model.tokens(text, known)), 0, 0.0
-        for symbol in [language_model.END] * (language_model.ORDER - 1):
-            state = model.arcs[state, symbol]
-        for symbol in line:
-            score, state = score + float(model.weights[state, symbol]), model.arcs[state, symbol]
-        assert model.scores([line])[0] == pytest.approx(score)
+def sequence_scores(tokens: dict[int, list], training: set[int]) -> dict[int, float]:
+    """The model of three-word sequences, written plainly; its probabilities must add up to 1."""
+    grams = Counter()
+    for i in training:
+        line = [b"\n", b"\n", *tokens[i]]
+        for at in range(2, len(line)):
+            grams.update(tuple(line[at - n:at + 1]) for n in range(3))
+    ones = {g[0]: n for g, n in grams.items() if len(g) == 1}
+    bottom, prior, after = sum(ones.values()) + len(ones) + 1, language_model.PRIOR, Counter()
+    for g, n in grams.items():
+        after[g[:-1]] += n
+
+    def chance(context: tuple, word) -> float:
+        if not context:
+            return (ones.get(word, 0) + 1) / bottom
+        return (grams[*context, word] + prior * chance(context[1:], word)) / (after[context] + prior)
+
+    for context in [(b"\n", b"\n"), *[tuple(t[:2]) for t in tokens.values() if len(t) > 2][:5]]:
+        assert sum(chance(context, w) for w in [*ones, None]) == pytest.approx(1)
+    padded = {i: [b"\n", b"\n", *t] for i, t in tokens.items()}
+    return {i: sum(math.log10(chance(tuple(t[at - 2:at]), t[at])) for at in range(2, len(t))) for i, t in padded.items()}
+
+
+@pytest.mark.parametrize("at_hand, ranges", [(1 << 20, 3), (100, 50), (1 << 20, 3000)])
+def test_sequences_of_all_words_count(spark, monkeypatch, at_hand, ranges):
+    monkeypatch.setattr(language_model, "WORDS_AT_HAND", at_hand)
+    monkeypatch.setattr(language_model, "_RANGES", ranges)
+    texts = [prose("en", 200, i) for i in range(60)] + ODD + [prose("en", 2500, 7)] + [prose("en", 50, 8)] * 40
+    texts += [f"rare{i} follows{i} only{i}" for i in range(50)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.score for r in language_model.score(docs, F.col("doc_id") % 5 != 0).collect()}
+    tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in enumerate(texts)}
+    assert found == pytest.approx(sequence_scores(tokens, {i for i in tokens if i % 5}), rel=1e-5)
     assert language_model.score(docs.limit(0), F.lit(True)).count() == 0
