@@ -2,15 +2,17 @@
 
 Every text block has a path: the block elements from the root down to it. Articles put long,
 punctuated blocks under few paths; menus, adverts and footers put short ones under others. So
-length and punctuation are summed per path, smoothed along the tree (a heading scores with the
-paragraphs beside it), fused to one score, and the blocks of the paths above a threshold are
-the text. Elements whose name or class says that they are no article text never take part.
+each path is scored by the mean length and punctuation of its blocks. Names such as ``article``
+raise a score and classes such as ``sidebar`` lower it, but neither decides alone. The innermost
+part of the page with most of the score is the article: all paths in it are smoothed with its
+score, so short quotes, lists and tables stay with the paragraphs around them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
@@ -24,7 +26,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that hold no article text, whatever their class.
 APART = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript object search
     select svg template""".split())
-# Words in a class, id or role that mark such an element.
+# Words in a class, id or role that often mark such an element, but also the layout around it.
 APART_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     commentlist complementary contentinfo cookie cookies consent discussion disqus footer form gdpr menu
     modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies
@@ -34,8 +36,17 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that end when the next one of these starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "tr": {"tr"}, "p": BLOCKS - {"html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}}
+# Elements that divide a page; each is a path of its own. Others of one name beside each other share one.
+PARTS = frozenset(("article", "body", "center", "div", "main", "section", "td"))
+OWN_PATH = PARTS | {"html", "table", "tbody", "tr"}
+LANDMARK_WEIGHT = 5.0
+MARKED_WEIGHT = 0.1
+# Share of the page's score that the article's part has.
+MOST = 0.8
+# A marked element with several blocks and this share of the article's score is part of the article.
+MAIN_RUN = 0.5
 SMOOTHING = 0.5
-THRESHOLD = 0.15
+THRESHOLD = 0.5
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
@@ -44,20 +55,33 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 
-def _apart(name: str, attributes: str, in_article: bool) -> bool:
-    if name in APART or name == "header" and not in_article:
-        return True
+def _marked(name: str, attributes: str) -> bool:
     if name in ("html", "body") or not attributes:
         return False
     marks = " ".join(_NAMED.findall(attributes)).lower()
     return not APART_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", marks))
 
 
-def blocks(html: str) -> tuple[list[tuple[int, str]], list[int], list[bool], list[str]]:
-    """Text blocks as ``(path, text)`` in page order. For each path: its parent, whether it is
-    in an article, and its last element."""
-    paths: dict[tuple[int, str], int] = {}
-    parents, inside, names = [-1], [False], [""]
+@dataclass
+class Paths:
+    """The paths of a page: parent, last element, whether in an article, whether marked by name."""
+    parents: list[int] = field(default_factory=lambda: [-1])
+    names: list[str] = field(default_factory=lambda: [""])
+    inside: list[bool] = field(default_factory=lambda: [False])
+    marked: list[bool] = field(default_factory=lambda: [False])
+
+    def add(self, parent: int, name: str, marked: bool) -> int:
+        self.parents.append(parent)
+        self.names.append(name)
+        self.inside.append(self.inside[parent] or name in LANDMARKS)
+        self.marked.append(marked)
+        return len(self.parents) - 1
+
+
+def blocks(html: str) -> tuple[list[tuple[int, str]], Paths]:
+    """Text blocks as ``(path, text)`` in page order, and the paths."""
+    shared: dict[tuple[int, str], int] = {}
+    paths = Paths()
     # Open elements: name, path, whether they are set apart.
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
     found, text, owner = [], [], 0
@@ -102,45 +126,77 @@ def blocks(html: str) -> tuple[list[tuple[int, str]], list[int], list[bool], lis
                 del stack[depth:]
         _, path, apart = stack[-1]
         if not apart:
-            apart = _apart(name, attributes, inside[path])
+            marked = _marked(name, attributes)
+            # A marked piece of a line is no article text; elsewhere it can hold whole blocks.
+            piece = name not in BLOCKS and (bool(text) or paths.names[path] not in OWN_PATH | {""})
+            apart = name in APART or name == "header" and not paths.inside[path] or marked and piece
             if apart:
                 end_block() if name in BLOCKS else None
+            elif name in OWN_PATH or marked:
+                end_block()
+                path = paths.add(path, name, marked)
             elif name in BLOCKS:
-                key = (path, name)
-                if key not in paths:
-                    paths[key] = len(parents)
-                    parents.append(path)
-                    names.append(name)
-                    inside.append(inside[path] or name in LANDMARKS)
-                path = paths[key]
+                if (path, name) not in shared:
+                    shared[path, name] = paths.add(path, name, False)
+                path = shared[path, name]
         stack.append((name, path, apart))
     end_block()
-    return found, parents, inside, names
+    return found, paths
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if the page has none."""
-    found, parents, inside, names = blocks(html or "")
+    found, paths = blocks(html or "")
     if not found:
         return ""
-    if any(inside[path] for path, _ in found):
-        # The page says where its article is; all that is not set apart there belongs to it.
-        found = [(path, text) for path, text in found if inside[path]]
-        return "\n\n".join(text for _, text in found)
+    parents, names, every = paths.parents, paths.names, range(1, len(paths.parents))
     length, marks, count = ([0.0] * len(parents) for _ in range(3))
     for path, text in found:
         length[path] += len(text)
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
-    # Mean length and punctuation of a path's blocks, weighted by how much text it has.
-    own = [n / c * (1 + m / c) * n if c else 0.0 for n, m, c in zip(length, marks, count)]
-    family = [0.0] * len(parents)
-    for path in range(1, len(parents)):
-        family[parents[path]] = max(family[parents[path]], own[path])
-    fused = [max(score, SMOOTHING * family[parent]) if name in HEADINGS else score
-             for score, parent, name in zip(own, parents, names)]
-    least = THRESHOLD * max(fused)
-    return "\n\n".join(text for path, text in found if fused[path] >= least)
+    # Mean length and punctuation of a path's blocks.
+    own = [n / c * (1 + m / c) if c else 0.0 for n, m, c in zip(length, marks, count)]
+    weight = [1.0] * len(parents)
+    for path in every:
+        weight[path] = max(weight[parents[path]] * (MARKED_WEIGHT if paths.marked[path] else 1.0), 1e-9)
+    plain = [score * n * (LANDMARK_WEIGHT if x else 1.0) for score, n, x in zip(own, length, paths.inside)]
+    mass = [m * w for m, w in zip(plain, weight)]
+    for path in reversed(every):
+        plain[parents[path]] += plain[path]
+        count[parents[path]] += count[path]
+        mass[parents[path]] += mass[path]
+
+    # Go down to the innermost part that has most of the score.
+    heaviest = [0] * len(parents)
+    for path in every:
+        parent = parents[path]
+        if (names[path] in OWN_PATH or paths.marked[path]) and mass[path] > (mass[heaviest[parent]] if heaviest[parent] else 0):
+            heaviest[parent] = path
+    article = at = 0
+    while (below := heaviest[at]) and mass[below] >= MOST * mass[0]:
+        at = below
+        article = at if names[at] in PARTS else article
+    # The title and the like often stand beside that part, inside the same landmark.
+    around, above = {article}, article
+    while above > 0:
+        above = parents[above]
+        around.add(above)
+    landmark = article
+    while landmark > 0 and names[landmark] not in LANDMARKS:
+        landmark = parents[landmark]
+    article = landmark if landmark > 0 else article
+
+    within, hidden = [False] * len(parents), [False] * len(parents)
+    within[article] = True
+    for path in every:
+        within[path] = within[path] or within[parents[path]]
+        main = path in around or count[path] > 1 and plain[path] >= MAIN_RUN * plain[article]
+        hidden[path] = hidden[parents[path]] or paths.marked[path] and not main
+    best = max(score for score, x, h in zip(own, within, hidden) if x and not h)
+    fused = [-1.0 if h else max(score, SMOOTHING * best) if x or name in HEADINGS and parent in around else score
+             for score, x, h, name, parent in zip(own, within, hidden, names, parents)]
+    return "\n\n".join(text for path, text in found if fused[path] >= THRESHOLD * best)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -28,6 +28,15 @@ def test_page_without_landmarks_keeps_the_text_paths():
     assert html_text.main_text(page) == "\n\n".join(["Title", *[text.strip()] * 4])
 
 
+SENTENCE = "A long sentence, with commas, that says something about the matter at hand. "
+
+
+def test_story_beside_teaser_articles():
+    teasers = "<article><h3>Other news</h3><p>Read this next.</p></article>" * 6
+    page = f"<body><div>{teasers}</div><div><h1>Title</h1>" + f"<p>{SENTENCE * 4}</p>" * 8 + "</div>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", *[(SENTENCE * 4).strip()] * 8])
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<p>", "<", "<a href='", "<!--", "<script>x", "</p></p>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
