@@ -37,6 +37,14 @@ def test_story_beside_teaser_articles():
     assert html_text.main_text(page) == "\n\n".join(["Title", *[(SENTENCE * 4).strip()] * 8])
 
 
+def test_short_parts_of_long_articles_stay():
+    story = f"<p>{SENTENCE * 4}</p>" * 20
+    parts = ("<blockquote><p>Quoted words</p></blockquote><ul><li>One item</li><li>Two</li></ul><pre>x = 1</pre>"
+             "<table><tr><td>Cell</td><td>7</td></tr></table>")
+    text = html_text.main_text(f"<body><div><ul><li>Menu</li></ul></div><div>{story}{parts}{story}</div>").split("\n\n")
+    assert len(text) == 46 and text[20:26] == ["Quoted words", "One item", "Two", "x = 1", "Cell", "7"]
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<p>", "<", "<a href='", "<!--", "<script>x", "</p></p>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
