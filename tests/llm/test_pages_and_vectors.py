@@ -45,6 +45,14 @@ def test_short_parts_of_long_articles_stay():
     assert len(text) == 46 and text[20:26] == ["Quoted words", "One item", "Two", "x = 1", "Cell", "7"]
 
 
+@pytest.mark.parametrize("page", ["<div class='content has-sidebar'>{}<div class=sidebar><p>Side.</p></div></div>",
+                                  "<article class='post comments-open'>{}<div class=comments><p>Nice!</p></div></article>",
+                                  "<main><div id=no-sidebar><div class=share>Share</div>{}</div></main>"])
+def test_layout_classes_do_not_hide_the_article(page):
+    story = f"<h1>Title</h1><p>{SENTENCE * 3}</p><p>Short end.</p>"
+    assert html_text.main_text(f"<body>{page.format(story)}") == f"Title\n\n{(SENTENCE * 3).strip()}\n\nShort end."
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<p>", "<", "<a href='", "<!--", "<script>x", "</p></p>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
