@@ -218,6 +218,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert np.mean([like(one[i], one[(i + 1) % 60]) for i in range(60)]) < 0.3
 
 
+@pytest.mark.parametrize("changes", [0, 6])
+def test_fingerprints_in_a_group_of_a_third_of_all_documents(spark, changes):
+    # Words of their own for each text, so that only the group makes its words frequent.
+    own = lambda i: " ".join(f"w{(i * 7919 + k * k * 31) % 4000}" for k in range(150))
+    texts = [own(i) for i in range(200)] + [edited(own(999), i, changes) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    changed = spark.createDataFrame([(i, edited(t, i + 5000, 10)) for i, t in enumerate(texts)], "doc_id long, text string")
+    terms = fingerprints.lexicon(docs)
+    code = lambda d, name: fingerprints.fingerprint(d, terms, ["doc_id"]).withColumnRenamed("fingerprint", name)
+    like = code(docs, "a").join(code(changed, "b"), "doc_id").where("doc_id >= 200").agg(F.avg(fingerprints.likeness("a", "b")))
+    assert like.first()[0] > 0.7
+
+
 def test_word_model_and_sequence_scores(spark):
     texts = [prose("en" if i % 3 else "de", 80, i) for i in range(120)] + ODD + [prose("en", 2500, 7)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
