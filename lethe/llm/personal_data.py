@@ -2,9 +2,9 @@
 
 Strict patterns with checks (part sizes, check digits, lengths) give the certain spans. Looser
 generators then propose further candidates, overlapping ones too: numbers set with other marks,
-addresses with the at sign or the dot spelled out. Boosted trees, trained on candidates that
-the strict rules have decided, judge a candidate's format and context, and a threshold
-calibrated on candidates kept from training selects the ones to add.
+addresses with the at sign or the dot spelled out. Boosted trees judge a candidate's format and
+context. They learn from the certain spans, also rewritten to the looser forms, and from numbers
+that are no personal data; a threshold calibrated on spans kept from training selects the ones to add.
 
 Everything is a column expression, the trees too: no text leaves the JVM or is shuffled.
 Positions count code points, ends are exclusive.
@@ -125,6 +125,43 @@ def _overlaps(spans: Column, x: Column) -> Column:
     return F.exists(spans, lambda y: (y["start"] < x["stop"]) & (x["start"] < y["stop"]))
 
 
+_SPELLED_OUT = r"[(\[]at[)\]]"
+_DATE = r"^(?:[12][0-9]{3}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[12][0-9]{3})(?![0-9])"
+
+
+def _grouped(x: Column) -> Column:
+    """Whether the digits stand in groups, as many as a phone number has."""
+    return F.length(_digits(x["hit"])).between(8, 15) & x["hit"].rlike("[0-9][^0-9]+[0-9]")
+
+
+def undecided(x: Column) -> Column:
+    """Candidates of a form that people write personal data in, though no strict rule has it."""
+    joined = x["before"].rlike(r"[\p{L}\p{N}_]$") | x["after"].rlike(r"^[\p{L}\p{N}_]")
+    return x["hit"].rlike(_SPELLED_OUT) | (
+        ~x["hit"].contains("@") & _grouped(x) & ~joined & ~x["hit"].rlike(_DATE))
+
+
+def rewritten(text: Column) -> Column:
+    """The certain addresses and phone numbers of a text as they look in the looser forms."""
+    def changed(x: Column, hit: Column) -> Column:
+        return F.struct(x["start"].alias("start"), x["stop"].alias("stop"), hit.alias("hit"),
+                        x["before"].alias("before"), x["after"].alias("after"))
+
+    def spelled(x: Column, at: str, dot: str) -> Column:
+        return changed(x, F.regexp_replace(F.regexp_replace(x["hit"], r"\.(?=[^@]*$)", dot), "@", at))
+
+    def numbers(x: Column) -> Column:
+        bare = F.regexp_replace(x["hit"], r"^\+", "")
+        local = F.regexp_replace(bare, r"^[0-9]{1,3}[\x20.-]+(?=[(0-9])", "")
+        return F.array(*(changed(x, hit) for hit in (
+            bare, local, *(F.regexp_replace(local, r"(?<=[0-9])[\x20().-]+(?=[0-9])", mark) for mark in (" ", ".", "-")))))
+
+    names = F.transform(certain(text, "email"), lambda x: F.array(
+        spelled(x, " (at) ", " (dot) "), spelled(x, "[at]", "[dot]"), spelled(x, " (at) ", ".")))
+    phones = F.transform(certain(text, "phone"), numbers)
+    return F.concat(F.flatten(names), F.filter(F.flatten(phones), _grouped))
+
+
 @dataclass
 class SpanModel:
     """Boosted trees as nested tuples ``(feature, threshold, left, right)`` or leaf values."""
@@ -156,7 +193,9 @@ def train(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98, key:
           text: str = "text") -> SpanModel:
     """Train on the candidates in a sample of about ``max_docs`` rows, chosen by a hash of the key.
 
-    A candidate counts as personal data if a strict span overlaps it. The threshold is the lowest
+    A candidate counts as personal data if a strict span overlaps it, and so do strict spans
+    rewritten to the looser forms. Other candidates of these forms teach nothing, as they may be
+    personal data or not. The threshold is the lowest
     one at which at least ``precision`` of the selected candidates in a held-out fifth are. If
     the sample cannot teach both answers, or no threshold will do, the model selects nothing.
     """
@@ -167,9 +206,12 @@ def train(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98, key:
     body = F.col("text")
     rows = some.where(hashed < round(share * 1_000_000)).select(hashed.alias("fold"), F.col(text).alias("text"))
     known = rows.select("fold", candidates(body).alias("found"),
-                        F.concat(*(certain(body, kind) for kind in KINDS)).alias("sure"))
-    known = known.select("fold", F.explode(F.transform("found", lambda x: F.struct(
-        x.alias("x"), _overlaps(F.col("sure"), x).cast("double").alias("label")))).alias("row"))
+                        F.concat(*(certain(body, kind) for kind in KINDS)).alias("sure"),
+                        rewritten(body).alias("more"))
+    labelled = F.transform("found", lambda x: F.struct(x.alias("x"), _overlaps(F.col("sure"), x).cast("double").alias("label")))
+    labelled = F.filter(labelled, lambda row: (row["label"] == 1) | ~undecided(row["x"]))
+    more = F.transform("more", lambda x: F.struct(x.alias("x"), F.lit(1.0).alias("label")))
+    known = known.select("fold", F.explode(F.concat(labelled, more)).alias("row"))
     known = known.select((F.col("fold") % 5 == 0).alias("held"), "row.label",
                          *(make(F.col("row.x")).cast("double").alias(name) for name, make in FEATURES.items()))
     known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)

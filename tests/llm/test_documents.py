@@ -164,6 +164,18 @@ def test_trained_model_adds_numbers_of_known_form_and_redacts(spark):
     assert clean[2].text is None and clean[3].text == "nothing here"
 
 
+def test_trained_model_finds_looser_forms_that_training_texts_hold(spark):
+    # Made-up numbers and addresses; most have no form that a strict pattern takes.
+    rng = random.Random(4)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rows = [(i, f"call {'+1 ' if i % 4 == 0 else ''}{number()} or write to name{i}{'@' if i % 4 == 0 else ' (at) '}host.test, "
+             f"order {rng.randrange(10 ** 9, 10 ** 10)} of 2021-03-{10 + i % 20}") for i in range(400)]
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    test = spark.createDataFrame([(1, "call (212) 555-7788 or write to me (at) mail (dot) test, order 1234567890 of 2021-03-14")],
+                                 "doc_id long, text string")
+    assert personal_data.redact(test, model).first().text == "call [PHONE] or write to [EMAIL], order 1234567890 of 2021-03-14"
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 37), f"s{i % 5}" if i % 11 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
