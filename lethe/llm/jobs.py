@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm import (bpe, html_text, language, language_model, mixing, ngram_join, personal_data,
-                       vector_search, warc)
+                       phrases, vector_search, warc, web_filter)
 from lethe.session import new_run_dir, work_dir
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# Verdict, then host and start of the path.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -83,3 +86,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(f"{root}/embeddings.parquet").where(vector_search.usable("embedding"))
     rows = rows.select("vec_id", vector_search.scaled("embedding").alias("vector"))
     return vector_search.top_k(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_verdicts(spark: SparkSession, root: str, rules=URL_RULES) -> DataFrame:
+    """Which web pages to use: by written rules, else by the links between hosts."""
+    judged = web_filter.judge(spark.read.parquet(f"{root}/pages.parquet"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those that occur 100 times or more."""
+    work_dir(spark)
+    return phrases.collocations(spark.read.parquet(f"{root}/documents.parquet"), least=100, top=2000)

@@ -10,12 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Distinct words remembered per task; the table starts afresh beyond that.
 REMEMBERED_WORDS = 200_000
-# Documents whose hashes are in memory together.
+# Documents and bytes of text whose hashes are in memory together; a longer text stands alone.
 ROWS_AT_ONCE = 2048
+TEXT_AT_ONCE = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,10 +32,16 @@ class WordHashes(dict):
 
 
 def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded length, none of them empty."""
+    """The same rows in batches of bounded length and size, none of them empty."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
+        size = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                size += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        share = np.stack([np.arange(batch.num_rows) // ROWS_AT_ONCE, np.cumsum(size) // TEXT_AT_ONCE])
+        cuts = np.flatnonzero(np.append(True, (share[:, 1:] != share[:, :-1]).any(0))) if batch.num_rows else []
+        for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def words(text: str | None) -> list[bytes]:
