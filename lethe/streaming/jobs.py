@@ -94,7 +94,7 @@ def purge_request_stream(spark: SparkSession, requests: DataFrame,
     re-derives the outcome of all received requests from the original tables. Each committed
     step writes its surviving tables and outcomes under a new step folder of ``state``.
     """
-    received_path = f"{state}/received"
+    received_path = f"{state}/received/log"  # one level down: outputs may not lie beside an input
     outcomes_path = f"{state}/outcomes"
 
     def step(batch: DataFrame, batch_id: int) -> None:
