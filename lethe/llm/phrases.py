@@ -1,7 +1,7 @@
 """Phrase mining: word sequences that occur together far more often than chance, by language.
 
-1. Words are counted. Only frequent words can be part of a frequent phrase, so all others end a
-   sequence, as punctuation does.
+1. Words and pairs of neighbours are counted. A frequent phrase consists of frequent pairs, so a
+   sequence ends at any other pair, as it does at punctuation.
 2. Each place in a text that begins a sequence becomes a suffix of up to five words. Suffixes are
    dealt by their two leading words, so every phrase is counted in one place. Where two leading
    words are so common that they would fill one place, more words decide.
@@ -25,19 +25,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lethe.llm.text import WordHashes, mixed, portions
+from lethe.llm.text import KEPT, WordHashes, dealt, gathered, mixed, portions
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
 UNKNOWN_LANGUAGE = "und"
 LONGEST = 5
 TEXT_BYTES_PER_RANGE = 8 << 20
-# Size of the table that tells which words may be frequent. A corpus with more frequent words
-# than this only gets less help from it.
-WORD_SLOTS = 1 << 22
+# Size of the table that tells which pairs may be frequent. A corpus with more frequent pairs
+# than this has longer sequences to deal, and the same result.
+PAIR_SLOTS = 1 << 24
 # Leading words that start more than this share of all sequences are dealt by more words.
 COMMON_SHARE = 1 / 512
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+# Pairs and common leading words are compared by the part of their names that ``dealt`` sends.
+_SENT = np.uint64((1 << 8 * KEPT) - 1)
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_ENDS + b"\t", b"." * len(_ENDS) + b" ")
 
@@ -82,32 +84,66 @@ def joined(rows: np.ndarray) -> np.ndarray:
     return names
 
 
-def suffixes(names: np.ndarray) -> np.ndarray:
-    """The sequences of two to five words from each place on; 0 fills up those that end before."""
-    line = np.append(names, np.zeros(LONGEST, np.uint64))
-    starts = np.flatnonzero((line[:-1] != 0) & (line[1:] != 0))
-    rows = line[starts[:, None] + np.arange(LONGEST)]
-    return rows * (np.minimum.accumulate(rows != 0, axis=1))
+def pairs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two words follow each other in a sequence, and the names of those pairs."""
+    at = np.flatnonzero((names[:-1] != 0) & (names[1:] != 0))
+    return at, mixed(names[at] * _FACTOR + names[at + 1])
+
+
+def suffixes(names: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sequences of two to five words that begin at the places ``at``, where a sequence goes on
+    to the next word; 0 fills up those that end before."""
+    on = np.zeros(len(names) + LONGEST, bool)
+    on[at] = True
+    steps = np.arange(LONGEST)
+    rows = np.append(names, np.zeros(LONGEST, np.uint64))[at[:, None] + steps]
+    rows[:, 1:] *= np.minimum.accumulate(on[at[:, None] + steps[:-1]], axis=1)
+    return rows
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words, all words of a language together (``word`` is null, ``name`` 0), and leading words
-    that are common in this portion (``word`` is null)."""
+    """Each language's words, and all of them together with ``word`` null and ``name`` 0."""
     known: dict[str, _Names] = {}
     for batch in portions(batches):
         for lang, words, names in _by_language(batch, known):
             ids, first, n = np.unique(names, return_index=True, return_counts=True)
-            rest = ids != 0
-            ids, first, n = ids[rest], first[rest], n[rest]
-            rows = joined(suffixes(names))[:, 1:LONGEST - 1]
-            common, often = np.unique(rows, return_counts=True)
-            common, often = common[often > COMMON_SHARE * len(rows)], often[often > COMMON_SHARE * len(rows)]
+            ids, first, n = ids[ids != 0], first[ids != 0], n[ids != 0]
             text = [words[i].decode("utf-8", "replace") for i in first.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * (len(ids) + 1 + len(common)), pa.string()),
-                 pa.array(text + [None] * (1 + len(common)), pa.string()),
-                 pa.array(np.concatenate([ids, np.zeros(1, np.uint64), common]).view(np.int64)),
-                 pa.array(np.concatenate([n, [n.sum()], often]))], ["lang", "word", "name", "n"])
+                [pa.array([lang] * (len(ids) + 1), pa.string()), pa.array([*text, None], pa.string()),
+                 pa.array(np.append(ids, np.uint64(0)).view(np.int64)), pa.array(np.append(n, n.sum()))],
+                ["lang", "word", "name", "n"])
+
+
+def frequent_pairs(docs: DataFrame, least: int, ranges: int) -> DataFrame:
+    """``(pair, n, longer)``: pairs that occur ``least`` times or more, by the part of their names
+    that was sent. Sequences of three and four words are listed too (``longer``), with their counts
+    from the portions of text where they are common."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, _Names] = {}
+        for batch in portions(batches):
+            line = np.concatenate([names for _, _, names in _by_language(batch, known)])
+            at, found = pairs(line)
+            if not len(at):
+                continue
+            names, place, times = np.unique(found, return_inverse=True, return_counts=True)
+            more = joined(suffixes(line, at)[times[place] > COMMON_SHARE * len(at)][:, :-1])[:, 2:].ravel()
+            more, often = np.unique(more, return_counts=True)
+            more, often = more[often > COMMON_SHARE * len(at)], often[often > COMMON_SHARE * len(at)]
+            yield dealt(np.append(names, more), ranges, times=np.append(times, often).astype(np.int32),
+                        longer=np.append(np.zeros(len(names), bool), np.ones(len(more), bool)))
+
+    def count(table: pa.Table) -> pa.Table:
+        names, times, longer = gathered(table, times=np.int32, longer=np.bool_)
+        order = np.lexsort((longer, names))
+        names, times, longer = names[order], times[order].astype(np.int64), longer[order]
+        starts = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (longer[1:] != longer[:-1])))
+        n = np.add.reduceat(times, starts)
+        starts, n = starts[n >= least], n[n >= least]
+        return pa.table({"pair": names[starts] & np.int64(_SENT), "n": n, "longer": longer[starts]})
+
+    return docs.mapInArrow(deal, "part int, hashes binary, times binary, longer binary").groupBy("part").applyInArrow(
+        count, "pair long, n long, longer boolean")
 
 
 def _is_in(values: np.ndarray, sorted_names: np.ndarray) -> np.ndarray:
@@ -163,32 +199,32 @@ def _phrase_table(rows: np.ndarray, counts: np.ndarray) -> pa.Table:
                      "n": pa.array(counts.astype(np.int64))})
 
 
-def frequent_phrases(docs: DataFrame, counted: DataFrame, least: int, ranges: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, total: int, least: int, ranges: int) -> DataFrame:
     """``(name, heads, tails, words, n)``: phrases of two to five words that occur at least ``least``
-    times in ``docs (lang, text)``, from the frequent words and common leading words in ``counted``."""
+    times in ``docs (lang, text)``, which has ``total`` words."""
     spark = docs.sparkSession
-    slots = counted.where("word is not null").select(
-        F.shiftrightunsigned("name", 42).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    may = np.zeros(WORD_SLOTS, bool)
-    may[slots.astype(np.int64)] = True
-    total = counted.where("name = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    leads = counted.where((F.col("word").isNull()) & (F.col("name") != 0) & (F.col("n") > total * COMMON_SHARE / 2))
-    common = np.sort(leads.select("name").distinct().toPandas()["name"].to_numpy(np.int64).view(np.uint64))
+    found = frequent_pairs(docs, least, ranges).checkpoint()
+    slots = found.where("not longer").select((F.col("pair") % PAIR_SLOTS).cast("int").alias("slot")).distinct()
+    may = np.zeros(PAIR_SLOTS, bool)
+    may[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+    leads = found.where(F.col("n") > total * COMMON_SHARE / 2).select("pair").distinct()
+    common = np.sort(leads.toPandas()["pair"].to_numpy(np.int64).view(np.uint64))
     shared = spark.sparkContext.broadcast((np.packbits(may), common))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, leading = shared.value
         allowed, known = np.unpackbits(bits).view(bool), {}
         for batch in portions(batches):
-            rows = np.concatenate([suffixes(np.where(allowed[(names >> np.uint64(42)).astype(np.int64)], names, 0))
-                                   for _, _, names in _by_language(batch, known)])
+            line = np.concatenate([names for _, _, names in _by_language(batch, known)])
+            at, names = pairs(line)
+            rows = suffixes(line, at[allowed[(names & _SENT) % np.uint64(PAIR_SLOTS)]])
             if not len(rows):
                 continue
             names = joined(rows)
             _, first, times = np.unique(names[:, -1], return_index=True, return_counts=True)
             rows, names = rows[first], names[first]
             # Dealt by the shortest leading part of two or more words that is not common.
-            crowded = np.minimum.accumulate(_is_in(names[:, 1:-1], leading), axis=1).sum(1)
+            crowded = np.minimum.accumulate(_is_in(names[:, 1:-1] & _SENT, leading), axis=1).sum(1)
             part = (names[np.arange(len(rows)), 1 + crowded] % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             part, rows, times = part[order], rows[order], times[order].astype(np.int32)
@@ -204,12 +240,12 @@ def frequent_phrases(docs: DataFrame, counted: DataFrame, least: int, ranges: in
         leading, found = shared.value[1], []
         for length, at, n in frequent_prefixes(rows, times, least):
             phrases = rows[at, :length]
-            whole = ~_is_in(joined(phrases)[:, -1], leading)
+            whole = ~_is_in(joined(phrases)[:, -1] & _SENT, leading)
             found.append(_phrase_table(phrases[whole], n[whole]))
         # Common leading words are dealt to many places: each adds its part to their counts.
         for length in range(2, LONGEST):
             names = joined(rows[:, :length])[:, -1]
-            here = np.flatnonzero(_is_in(names, leading) & (rows[:, length - 1] != 0))
+            here = np.flatnonzero(_is_in(names & _SENT, leading) & (rows[:, length - 1] != 0))
             _, first, place = np.unique(names[here], return_index=True, return_inverse=True)
             n = np.bincount(place, weights=times[here], minlength=len(first))
             found.append(_phrase_table(rows[here[first], :length], n))
@@ -242,7 +278,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     counted = (docs.mapInArrow(_count_words, "lang string, word string, name long, n long")
                .groupBy("lang", "name", "word").agg(F.sum("n").alias("n"))
                .where((F.col("n") >= least) | F.col("word").isNull()).checkpoint())
-    phrases = frequent_phrases(docs, counted, least, ranges).checkpoint()
+    total = counted.where("word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    phrases = frequent_phrases(docs, total, least, ranges).checkpoint()
     words = counted.where("word is not null")
     parts = words.select("name", "n", "lang").unionByName(phrases.select("name", "n", F.lit(None).cast("string").alias("lang")))
 
@@ -258,7 +295,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     whole = cuts.join(heads, "head").join(tails, "tail").groupBy("name").agg(
         F.first("a").alias("a"), F.first("words").alias("words"), F.max("lang").alias("lang"),
         F.collect_list(F.struct("cut", "l", "r")).alias("cuts"))
-    totals = counted.where("name = 0").select("lang", F.col("n").alias("all_words"))
+    totals = counted.where("word is null").select("lang", F.col("n").alias("all_words"))
 
     def exact(value):
         return value.cast("decimal(38,0)")
