@@ -46,6 +46,33 @@ FROM (""" + _CHECKS_SQL + """) c
 """
 
 
+@releasing
+def request_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per purge request, the rows each table would lose if it ran next; nothing is written."""
+    return Q.request_impact(scan_table(spark, root, "purge_requests"), load_tables(spark, root, DOCUMENT_TABLES))
+
+
+REQUEST_IMPACT_SQL = """
+WITH c AS (SELECT *, row_number() OVER () AS n FROM (""" + _CHECKS_SQL + """)),
+k AS (SELECT n, audit, doc_id FROM c JOIN (SELECT DISTINCT doc_id FROM doc_master) m
+      ON valid AND NOT reversed AND doc_id BETWEEN min_doc_id AND max_doc_id),
+p AS (SELECT DISTINCT n, cpt_row_id FROM k JOIN doc_cpt USING (doc_id)),
+g AS (SELECT n, gsp_id FROM k JOIN doc_gsp USING (doc_id)
+      UNION SELECT n, gsp_id FROM k JOIN doc_gsp g ON g.gsp_group_id = k.doc_id),
+r AS (SELECT n, 'doc_master' AS table_name FROM k JOIN doc_master USING (doc_id)
+      UNION ALL SELECT n, 'doc_cpt' FROM k JOIN doc_cpt USING (doc_id)
+      UNION ALL SELECT n, 'doc_icd10' FROM k JOIN doc_icd10 USING (doc_id)
+      UNION ALL SELECT n, 'doc_code_map' FROM p JOIN doc_code_map USING (cpt_row_id)
+      UNION ALL SELECT n, 'doc_gsp' FROM g JOIN doc_gsp USING (gsp_id)
+      UNION ALL SELECT n, 'gsp_history' FROM g JOIN gsp_history USING (gsp_id)
+      UNION ALL SELECT n, 'audit_result' FROM k JOIN audit_result USING (doc_id) WHERE audit),
+t AS (SELECT unnest(['doc_master', 'doc_cpt', 'doc_icd10', 'doc_code_map', 'doc_gsp', 'gsp_history', 'audit_result'])
+             AS table_name)
+SELECT request_id, table_name, CAST(coalesce(rows, 0) AS BIGINT) AS rows_deleted
+FROM c CROSS JOIN t LEFT JOIN (SELECT n, table_name, count(*) AS rows FROM r GROUP BY ALL) USING (n, table_name)
+"""
+
+
 @releasing
 def merge_request_ranges(spark: SparkSession, root: str) -> DataFrame:
     """The valid requests' ranges merged into the fewest disjoint, non-adjacent intervals."""

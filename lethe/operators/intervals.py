@@ -65,7 +65,7 @@ def merge_ranges(ranges: DataFrame, lo: str = "min_doc_id", hi: str = "max_doc_i
 _NODE = StructType([StructField("l", IntegerType()), StructField("j", LongType())])
 
 
-def _dyadic_nodes(a: F.Column, b: F.Column, levels: int) -> F.Column:
+def dyadic_nodes(a: F.Column, b: F.Column, levels: int) -> F.Column:
     """Canonical dyadic blocks ``(level, index)`` exactly covering segment indices ``[a, b]``.
 
     Bottom-up segment-tree decomposition, at most two blocks per level, computed with Spark's
@@ -121,7 +121,7 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     starts = ranked.where("__side = 0").select(F.col("__b").alias("__lo"), F.col("__idx").alias("__a"))
     ends = ranked.where("__side = 2").select(F.col("__b").alias("__hi"), (F.col("__idx") - 1).alias("__z"))
     spans = r.join(starts, "__lo").join(ends, "__hi")
-    nodes = spans.select("__p", F.explode(_dyadic_nodes(F.col("__a"), F.col("__z"), levels))
+    nodes = spans.select("__p", F.explode(dyadic_nodes(F.col("__a"), F.col("__z"), levels))
                          .alias("__n")).select(F.col("__n.l").alias("__l"),
                                                F.col("__n.j").alias("__j"), "__p")
     node_min = nodes.groupBy("__l", "__j").agg(F.min("__p").alias("__p"))

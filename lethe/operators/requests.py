@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.timefmt import elapsed_seconds
+from lethe.operators.impact import range_impact
 from lethe.operators.intervals import count_in_ranges
 
 
@@ -39,6 +42,23 @@ def validate_purge_requests(requests: DataFrame, master: DataFrame) -> DataFrame
                          doc_count.cast("long").alias("doc_count"), "audit")
 
 
+def request_impact(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per request and document table: the rows that would go if this request ran next, alone.
+
+    Invalid requests, reversed ranges and ranges without documents delete nothing; audit rows count
+    only for requests that purge them. A row within reach of several requests counts for each.
+    """
+    checked = request_checks(requests)
+    runs = F.col("valid") & ~F.col("reversed")
+    found = range_impact(tables, checked.where(runs).select(F.col("min_doc_id").alias("lo"), F.col("max_doc_id").alias("hi")))
+    names = [F.lit(name) for name in ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history", "audit_result")]
+    asked = checked.select("request_id", F.when(runs, F.col("min_doc_id")).alias("lo"), F.when(runs, F.col("max_doc_id")).alias("hi"),
+                           "audit", F.explode(F.array(*names)).alias("table_name"))
+    counts = F.when((F.col("table_name") != "audit_result") | F.col("audit"), F.col("n"))
+    return asked.join(found, ["lo", "hi", "table_name"], "left").select(
+        "request_id", "table_name", F.coalesce(counts, F.lit(0)).cast("long").alias("rows_deleted"))
+
+
 def pending_failed_ranges(attempts: DataFrame) -> DataFrame:
     """Batches whose latest attempt (by start time, then attempt id) failed or stopped."""
     latest = F.max_by(F.struct("min_doc_id", "max_doc_id", "error_message", "ended_at"),

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     ("validate_purge_requests", requests.validate_purge_requests,
      requests.VALIDATE_PURGE_REQUESTS_SQL),
+    ("request_impact", requests.request_impact, requests.REQUEST_IMPACT_SQL),
     ("merge_request_ranges", requests.merge_request_ranges, requests.MERGE_REQUEST_RANGES_SQL),
     ("pending_failed_ranges", requests.pending_failed_ranges, requests.PENDING_FAILED_RANGES_SQL),
     ("failure_summary", requests.failure_summary, requests.FAILURE_SUMMARY_SQL),
