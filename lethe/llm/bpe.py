@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -151,12 +150,6 @@ class Encoder(dict):
         return b"".join(map(self.vocabulary.bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
-    """The encoder of a vocabulary file's text; a Python worker keeps it from task to task."""
-    return Encoder(Vocabulary(definition))
-
-
 def read_vocabulary(docs: DataFrame, path: str) -> str:
     """The vocabulary file, read where the path can be reached: by the driver, else by Spark."""
     if "://" not in path:
@@ -175,7 +168,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("ids binary, decoded string")
     def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(shared.value)
+        # Made for each task: a worker that goes on to other work keeps nothing of it.
+        encoder = Encoder(Vocabulary(shared.value))
         for texts in batches:
             ids = [encoder.encode(t) for t in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})

@@ -122,20 +122,24 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     return np.array(path[::-1])
 
 
-def spans(text: str | None, model: LanguageModel) -> list[tuple[str, int]]:
-    """The text's languages in order, each with its number of words."""
+def spans(text: str | None, model: LanguageModel) -> list[tuple[str, int, int]]:
+    """The text's languages in order, each with its number of words, and how many of these are in
+    a script that the model knows."""
     if not text or not model.languages or not _LETTER.search(text):
         return []
-    path = best_path(word_scores(text, model))
+    scores = word_scores(text, model)
+    path, known = best_path(scores), np.cumsum(np.append(False, scores.any(1)))
     cuts = np.flatnonzero(np.diff(path, prepend=-1, append=-1))
-    return [(model.languages[path[a]], int(b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
+    return [(model.languages[path[a]], int(b - a), int(known[b] - known[a])) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans`` (languages in order, with word counts).
 
-    ``lang_pred`` is the language of most words and ``score`` its share of them. A null text or
-    one without a letter is ``und`` with score 0 and no spans. Columns of these names are replaced.
+    ``lang_pred`` is the language of most words and ``score`` its share of all words; words in a
+    script that no learned language uses count for none, so a text of such words has score 0. A
+    null text or one without a letter is ``und`` with score 0 and no spans. Columns of these names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -145,11 +149,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         for value in texts:
             found = spans(value, shared.value)
             words: dict[str, int] = {}
-            for name, n in found:
-                words[name] = words.get(name, 0) + n
+            for name, _, known in found:
+                words[name] = words.get(name, 0) + known
             top = max(sorted(words), key=words.get, default=UNDETERMINED)
-            rows.append((top, words[top] / sum(words.values()) if words else 0.0,
-                         [{"lang": name, "words": n} for name, n in found]))
+            rows.append((top, words[top] / sum(n for _, n, _ in found) if words else 0.0,
+                         [{"lang": name, "words": n} for name, n, _ in found]))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "lang_spans"])
 
     # Else a filter on the result would be pushed down with a second run of the labelling.

@@ -134,7 +134,10 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, size: int = 5, percent: int
 
     blocks = member.groupBy("hub").agg(
         F.ceil(F.sum(F.size("shingles")) / BLOCK_HASHES).cast("int").alias("blocks"))
-    placed = member.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    # Only groups of several blocks are looked up, so that the rows of a large one need not meet.
+    cut = blocks.where("blocks > 1").checkpoint()
+    placed = member.join(cut, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     # The hub's own set takes part in every block of its group.
     everywhere = F.when(F.col("set_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("block", F.explode(F.coalesce(everywhere, F.array("block"))))
@@ -143,11 +146,10 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, size: int = 5, percent: int
         return _link(table, percent)
 
     columns = ["hub", "set_id", "n_shingles", "shingles", "side"]
-    ties = placed.groupBy("hub", "block").applyInArrow(
+    ties = placed.repartition("hub", "block").groupBy("hub", "block").applyInArrow(
         lambda table: link(table.select(columns)), "hub long, set_id long, root long").checkpoint()
 
     # Sets of a cut group that their own block did not tie to the hub.
-    cut = blocks.where("blocks > 1")
     loose = (ties.join(cut, "hub").where("root <> hub").select("hub", "set_id", "blocks")
              .join(found.drop("rare"), "set_id"))
     slices = loose.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_HASHES).cast("int").alias("slices"))
@@ -157,7 +159,7 @@ def similar_sets(docs: DataFrame, sizes: DataFrame, size: int = 5, percent: int
     right = (placed.join(slices, "hub").withColumn("side", F.lit(1))
              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
     across = left.select(*columns, "slice", "block").unionByName(right.select(*columns, "slice", "block"))
-    more = across.groupBy("hub", "slice", "block").applyInArrow(
+    more = across.repartition("hub", "slice", "block").groupBy("hub", "slice", "block").applyInArrow(
         lambda table: link(table.select(columns)), "hub long, set_id long, root long")
     return components(ties.unionByName(more).select("set_id", "root"), "set_id", "root")
 

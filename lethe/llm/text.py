@@ -17,7 +17,7 @@ import xxhash
 REMEMBERED_WORDS = 200_000
 # Documents and bytes of text whose hashes are in memory together; a longer text stands alone.
 ROWS_AT_ONCE = 2048
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -28,7 +28,7 @@ def texts() -> list[str]:
 
 
 def test_ids_equal_the_library(path, texts):
-    library, encoder = Tokenizer.from_file(path), bpe.encoder_of(open(path, encoding="utf-8").read())
+    library, encoder = Tokenizer.from_file(path), bpe.Encoder(bpe.Vocabulary(open(path, encoding="utf-8").read()))
     library.no_truncation()
     library.no_padding()
     for text in texts:
