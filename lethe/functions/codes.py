@@ -13,10 +13,10 @@ CODE_PATTERN = r"[A-Za-z][0-9]{2}(?:\.[A-Za-z0-9]{1,4})?"
 # The same shape in upper case only, as the code table should store it. ("$" would also match
 # before a line end.)
 STRICT_CODE_PATTERN = r"^[A-Z][0-9]{2}(\.[A-Z0-9]{1,4})?\z"
-# A notice code line once stripped: code, at least one space or tab, a description.
-NOTICE_LINE_PATTERN = r"^(" + CODE_PATTERN + r")[ \t]+(\S.*)$"
+# A notice code line once stripped: code, at least one space or tab, a description of any characters.
+NOTICE_LINE_PATTERN = r"(?s)^(" + CODE_PATTERN + r")[ \t]+(\S.*)\z"
 # A stripped line that holds a code and nothing else: looks like a code line but lacks text.
-BARE_CODE_PATTERN = r"^" + CODE_PATTERN + r"$"
+BARE_CODE_PATTERN = r"^" + CODE_PATTERN + r"\z"
 
 
 def _col(c) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lethe.jobs.defaults import SAMPLE
 from lethe.operators import audits as A
+from lethe.operators import regression as R
 from lethe.operators import usage as U
 from lethe.operators.cache import releasing
 from lethe.plans import purge as P
@@ -289,3 +290,39 @@ SELECT doc_id, cpt_rows, icd_rows, link_rows, gsp_rows,
          CAST((SELECT count(*) FROM doc_gsp g WHERE g.doc_id = m.doc_id) AS BIGINT) AS gsp_rows
   FROM doc_master m)
 """
+
+
+@releasing
+def coding_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per document set, how well the engine's diagnosis codes agree with the coders'."""
+    return R.coding_agreement(_t(spark, root, "doc_master"), _t(spark, root, "doc_icd10"))
+
+
+CODING_AGREEMENT_SQL = f"""
+WITH c AS (SELECT DISTINCT doc_id, source, {CANONICAL_SQL} AS code FROM doc_icd10 WHERE source IN ('NLP', 'CODER')),
+n AS (SELECT doc_id, code FROM c WHERE source = 'NLP' AND code IS NOT NULL),
+h AS (SELECT doc_id, code FROM c WHERE source = 'CODER' AND code IS NOT NULL),
+d AS (SELECT m.set_name, (SELECT count(*) FROM n WHERE n.doc_id = m.doc_id) AS a,
+             (SELECT count(*) FROM h WHERE h.doc_id = m.doc_id) AS b,
+             (SELECT count(*) FROM n JOIN h USING (doc_id, code) WHERE doc_id = m.doc_id) AS shared
+      FROM doc_master m)
+SELECT set_name, count(*) AS docs, CAST(sum(a) AS BIGINT) AS nlp_codes, CAST(sum(b) AS BIGINT) AS coder_codes,
+       CAST(sum(shared) AS BIGINT) AS agreed, sum(shared) / sum(a) AS precision, sum(shared) / sum(b) AS recall
+FROM d WHERE a > 0 AND b > 0 GROUP BY set_name
+"""
+
+
+@releasing
+def redundant_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with exactly the codes of another one in their set, so that the set can be thinned."""
+    return R.redundant_cases(_t(spark, root, "doc_master"), _t(spark, root, "doc_icd10"), _t(spark, root, "doc_cpt"))
+
+
+REDUNDANT_CASES_SQL = f"""
+WITH c AS (SELECT doc_id, 'd' || {CANONICAL_SQL} AS code FROM doc_icd10 UNION ALL SELECT doc_id, 'p' || cpt_code FROM doc_cpt),
+s AS (SELECT doc_id, list_sort(list(DISTINCT code)) AS codes FROM c WHERE code IS NOT NULL GROUP BY doc_id)
+SELECT doc_id, set_name, kept_doc_id FROM (
+  SELECT doc_id, set_name, min(doc_id) OVER (PARTITION BY set_name, codes) AS kept_doc_id
+  FROM doc_master JOIN s USING (doc_id) WHERE set_name IS NOT NULL)
+WHERE doc_id > kept_doc_id
+"""

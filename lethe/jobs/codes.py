@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lethe.jobs.audits import CANONICAL_SQL, CANONICAL_TABLE_SQL
 from lethe.jobs.defaults import SAMPLE
+from lethe.operators import code_versions as V
 from lethe.operators import codes as C
 from lethe.operators.cache import releasing
 from lethe.plans import release as R
@@ -131,7 +133,7 @@ def export_code_descriptions(spark: SparkSession, root: str, out: str | None = N
     write_text_lines(spark, lines.orderBy("value").coalesce(1), f"{folder}/descriptions.txt",
                      [table_path(root, "dx_codes")])
     write_tables(spark, {"rejected": rejected}, f"{folder}/rejected")
-    return spark.read.text(f"{folder}/descriptions.txt")
+    return spark.read.text(f"{folder}/descriptions.txt", lineSep="\n")
 
 
 EXPORT_CODE_DESCRIPTIONS_SQL = """
@@ -155,7 +157,7 @@ def merge_code_descriptions(spark: SparkSession, root: str, file_name=SAMPLE["de
     target = out or f"{new_run_dir(spark, 'descriptions')}/merged.txt"
     write_text_lines(spark, merged.orderBy("value").coalesce(1), target,
                      [table_path(root, "code_text")])
-    return spark.read.text(target)
+    return spark.read.text(target, lineSep="\n")
 
 
 MERGE_CODE_DESCRIPTIONS_SQL = """
@@ -299,3 +301,42 @@ FROM n JOIN dx_codes d
 WHERE d.short_desc IS NULL
    OR lower(regexp_replace(d.short_desc, '^\\s+|\\s+$', '', 'g')) <> lower(n.short_desc)
 """
+
+
+@releasing
+def code_table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the next delivery of the code table adds, terminates and rewords."""
+    return V.code_table_diff(scan_table(spark, root, "dx_codes"), scan_table(spark, root, "dx_codes_next"))
+
+
+def _spoken_sql(table: str) -> str:
+    return f"""
+SELECT code, short_desc, long_desc FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY start_date DESC, short_desc NULLS LAST, long_desc NULLS LAST) AS rn
+  FROM (SELECT *, {CANONICAL_TABLE_SQL} AS code FROM {table} WHERE termination_date IS NULL AND invalid = 0)
+  WHERE code IS NOT NULL)
+WHERE rn = 1"""
+
+
+CODE_TABLE_DIFF_SQL = f"""
+SELECT coalesce(o.code, n.code) AS diagnosis_code,
+       CASE WHEN o.code IS NULL THEN 'added' WHEN n.code IS NULL THEN 'terminated' ELSE 'description_changed' END AS change,
+       o.short_desc AS old_short_desc, n.short_desc AS new_short_desc, o.long_desc AS old_long_desc, n.long_desc AS new_long_desc
+FROM ({_spoken_sql("dx_codes")}) o FULL JOIN ({_spoken_sql("dx_codes_next")}) n ON o.code = n.code
+WHERE o.code IS NULL OR n.code IS NULL OR o.short_desc IS DISTINCT FROM n.short_desc OR o.long_desc IS DISTINCT FROM n.long_desc
+"""
+
+
+@releasing
+def release_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with coded rows whose code the next delivery changes, to check again before a release."""
+    return V.release_impact(*(scan_table(spark, root, name) for name in ("doc_master", "doc_icd10", "dx_codes", "dx_codes_next")))
+
+
+RELEASE_IMPACT_SQL = f"""
+WITH d AS ({CODE_TABLE_DIFF_SQL})
+SELECT doc_id, m.set_name, count(*) FILTER (WHERE change = 'terminated') AS terminated_rows,
+       count(*) FILTER (WHERE change = 'added') AS added_rows, count(*) FILTER (WHERE change = 'description_changed') AS reworded_rows
+FROM doc_master m JOIN (SELECT doc_id, {CANONICAL_SQL} AS code FROM doc_icd10) USING (doc_id) JOIN d ON code = diagnosis_code
+GROUP BY doc_id, m.set_name
+"""

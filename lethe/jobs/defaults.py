@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 # Example parameters: a range of a thousand document ids, a wider range for estimates, the run
-# time and release date of the documented code release, and the usual batch size.
+# time and release date of the documented code release, the usual batch size, and what an archive
+# run takes and a restore brings back.
 SAMPLE = {
     "lo": 600000100,
     "hi": 600001099,
@@ -17,6 +18,9 @@ SAMPLE = {
     "desc_file": "desc/primary.txt",
     "budget": 5000,
     "top_n": 20,
+    "closed_statuses": (7, 9, 12),
+    "closed_before": datetime(2021, 7, 1),
+    "restored_set": "ED-2021",
 }
 
 

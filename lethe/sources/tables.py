@@ -16,7 +16,7 @@ DOCUMENT_TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gs
 # Logs and requests around a purge run.
 RUN_TABLES = ("archive_log", "purge_requests", "purge_attempts")
 # Reference code tables.
-CODE_TABLES = ("dx_codes", "code_text")
+CODE_TABLES = ("dx_codes", "dx_codes_next", "code_text")
 ALL_TABLES = DOCUMENT_TABLES + RUN_TABLES + CODE_TABLES
 
 

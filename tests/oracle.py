@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ("doc_master", "doc_cpt", "doc_icd10", "doc_code_map", "doc_gsp", "gsp_history",
           "audit_result", "archive_log", "purge_requests", "purge_attempts", "dx_codes",
-          "code_text")
+          "dx_codes_next", "code_text")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

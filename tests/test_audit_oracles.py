@@ -23,6 +23,8 @@ CASES = [
     ("invalid_code_usage", audits.invalid_code_usage, audits.INVALID_CODE_USAGE_SQL),
     ("code_category_usage", audits.code_category_usage, audits.CODE_CATEGORY_USAGE_SQL),
     ("dedupe_codings", audits.dedupe_codings, audits.DEDUPE_CODINGS_SQL),
+    ("coding_agreement", audits.coding_agreement, audits.CODING_AGREEMENT_SQL),
+    ("redundant_cases", audits.redundant_cases, audits.REDUNDANT_CASES_SQL),
     ("doc_footprint", audits.doc_footprint, audits.DOC_FOOTPRINT_SQL),
 ]
 
