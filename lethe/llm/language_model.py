@@ -1,203 +1,119 @@
 """Log-probabilities of texts under a model of three-word sequences over all words.
 
-A word's probability after two others mixes the count of the three with its probability after
-the nearer one, and that one the count of the two with the word's own probability; each context
-weighs as if ``PRIOR`` further words had been drawn from the shorter one (a hierarchy of
-Dirichlet priors). Beside it stands a model of single words with add-one counts, which is also
-the shortest context.
-
-There are about as many sequences as the corpus has words, so they are never in one place: each
-text's sequences are dealt by the hash of their last two words. A range then holds all there is
-to count for its sequences, and adds its part to the texts' scores.
+The model is an automaton with failure arcs. Each sequence of one or two words that training saw is
+a state. It has an arc for every word that followed it in training, and a failure arc to the state
+with one word less, taken for all others. A word's probability after two others mixes the count of
+the three with its probability after the nearer one, and so on down to single words; each state
+weighs as if ``PRIOR`` further words had been drawn from the shorter one (a hierarchy of Dirichlet
+priors). Beside it stands a model of single words with add-one counts, which is also the empty state.
+
+There are about as many states and arcs as the corpus has words, so the automaton is never in one
+place. Texts are dealt into groups of bounded size. Each group asks for the counts of its own
+sequences, which are added up by hash range, and builds the part of the automaton that its texts
+run through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lethe.llm.text import KEPT, WordHashes, dealt, gathered, mixed, portions, word_hashes
+from lethe.llm.text import WordHashes, dealt, gathered, mixed, portions, range_of, word_hashes
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
 PRIOR = 200.0
 # Stands for the end sign among the hashes of words, and for what is before the first word.
-END_HASH = np.uint64(0x2545F4914F6CDD1D)
-END = int(END_HASH.view(np.int64))
-# Counts of so many words, the most frequent ones, are looked up where the text is.
-WORDS_AT_HAND = 1 << 20
-_RANGES = 64
-TEXT_BYTES_PER_RANGE = 16 << 20
+END = np.uint64(0x2545F4914F6CDD1D)
+# Bytes of input whose texts form a group, and whose sequences are counted in one place.
+BYTES_PER_GROUP = 4 << 20
+BYTES_PER_RANGE = 16 << 20
+# Bytes of a hash that travel: with the range, 54 bits or more tell sequences apart.
+SENT = 6
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_PACKED = {"firsts": np.uint32, "owners": np.int64, "times": np.int32, "copies": np.int32, "before": np.float32,
-           "own": np.float32, "pairs": np.float32, "triples": np.float32, "last": np.bool_}
-_SUMS = ("ends", "n_tokens", "known", "logs", "path")
-
-
-@dataclass
-class Counts:
-    """Counts of some words or sequences by hash, in order of the hashes."""
-    keys: np.ndarray
-    n: np.ndarray
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of the hashes; 0 for those not held."""
-        if not len(self.keys):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[place] == hashes, self.n[place], 0)
-
-
-def _collected(rows: DataFrame) -> Counts:
-    found = rows.select("key", "n").toPandas().sort_values("key")
-    return Counts(found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
 def tokens(text: str | None, known: WordHashes) -> np.ndarray:
     """Hashes of the words and the end sign."""
-    return np.append(word_hashes(text, known), END_HASH).view(np.int64)
-
-
-def _count(docs: DataFrame, text: str, keys_of) -> DataFrame:
-    """``(key, n)``: how often ``keys_of`` names each key over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in portions(batches):
-            keys, n = np.unique(keys_of([tokens(t.as_py(), known) for t in batch.column(0)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    return docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(key, n)``: how often each token, named by its hash, occurs in all texts."""
-    return _count(docs, text, np.concatenate)
-
-
-def sequences(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of the texts: its place in ``line``, where two end signs precede each
-    text, and the hashes of the two and of the three tokens that end with it."""
-    line = np.concatenate([np.append([END, END], t) for t in texts])
-    lengths = np.array([len(t) for t in texts])
-    at = np.arange(lengths.sum()) + 2 * np.repeat(np.arange(1, len(texts) + 1), lengths)
-    values = line.view(np.uint64)
-    pairs = mixed(values[at - 1] * _FACTOR + values[at])
-    return line, at, np.stack([pairs, mixed(pairs * _FACTOR + values[at - 2])])
+    return np.append(word_hashes(text, known), END)
+
+
+class Sequences:
+    """The tokens of some texts in one line, and the distinct sequences of one, two and three that
+    end at each. ``names`` has no order of texts in it, so it can be made again from the same ones."""
+
+    def __init__(self, texts: list, known: WordHashes):
+        found = [tokens(t, known) for t in texts]
+        self.lengths = np.array([len(t) for t in found])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        line = np.concatenate(found)
+        before = np.append(END, line[:-1])  # each text ends with the sign that also stands before the next
+        earlier = np.append(END, before[:-1])
+        earlier[self.starts] = END
+        pairs = mixed(before * _FACTOR + line)
+        parts = [np.unique(h, return_inverse=True) for h in (line, pairs, mixed(pairs * _FACTOR + earlier))]
+        self.names = np.concatenate([names for names, _ in parts])
+        firsts = np.cumsum([0, *(len(names) for names, _ in parts)])
+        self.places = [place + first for (_, place), first in zip(parts, firsts)]
+
+    def times(self, counts: np.ndarray) -> np.ndarray:
+        """How often each name occurs in the texts where ``counts`` is true."""
+        weights = np.repeat(counts, self.lengths).astype(float)
+        return sum(np.bincount(place, weights, len(self.names)) for place in self.places).astype(np.int32)
+
+
+def log_probabilities(texts: Sequences, n: np.ndarray, ends: int, bottom: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities of all tokens: of the words alone, and along the automaton's path.
+
+    ``n`` has the training counts of ``texts.names``, ``ends`` is that of the end sign. The last two
+    words fix the state, so the states of all places are known at once, and the traversal is one
+    look-up for each place.
+    """
+    one, two, three = (n[place].astype(float) for place in texts.places)
+    first = np.zeros(len(one), bool)
+    first[texts.starts] = True
+    # How often the state of one, and that of two words, was left in training.
+    near = np.where(first, ends, np.append(0, one[:-1]))
+    far = np.where(first, ends, np.append(0, two[:-1]))
+    alone = np.log10(one + 1) - np.log10(bottom)
 
+    def follow(seen: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        failure = np.log10(prior) - np.log10(left + prior)
+        arc = np.log10(seen + prior * 10.0 ** shorter) - np.log10(left + prior)
+        return np.where(seen > 0, arc, failure + shorter)
 
-def frequent_sequences(docs: DataFrame, words: Counts, least: float, text: str = "text") -> Counts:
-    """Counts of the sequences of two and three tokens that occur more than ``least`` times.
+    return alone, follow(three, far, follow(two, near, alone))
 
-    ``words`` has at least all words that do; no other word can be in such a sequence."""
-    often = Counts(words.keys[words.n > least], words.n[words.n > least])
-    if not len(often.keys):
-        return Counts(often.keys, often.n)
 
-    def keys_of(texts: list[np.ndarray]) -> np.ndarray:
-        line, at, (pairs, triples) = sequences(texts)
-        held = often.of(line) > 0
-        # Before the first word stands the end sign, however rare it is among the tokens.
-        two = held[at] & held[at - 1]
-        return np.concatenate([pairs[two], triples[two & held[at - 2]]]).view(np.int64)
+def word_totals(docs: DataFrame, text: str, ranges: int) -> tuple[int, int, int]:
+    """Numbers of all tokens, of distinct ones, and of texts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in portions(batches):
+            names, n = np.unique(np.concatenate([tokens(t.as_py(), known) for t in batch.column(0)]), return_counts=True)
+            yield dealt(names, ranges, SENT, n=n.astype(np.int32))
 
-    return _collected(_count(docs, text, keys_of).where(F.col("n") > least))
+    def count(table: pa.Table) -> pa.Table:
+        names, n = gathered(table, SENT, n=np.int32)
+        return pa.table({"tokens": [int(n.sum(dtype=np.int64))], "words": [len(np.unique(names))]})
 
+    sums = docs.select(text).mapInArrow(deal, "part int, hashes binary, n binary").groupBy("part").applyInArrow(
+        count, "tokens long, words long").agg(F.sum("tokens"), F.sum("words")).first()
+    return sums[0] or 0, sums[1] or 0, docs.count()
 
-def _deal(docs: DataFrame, words, often, ranges: int) -> DataFrame:
-    """The sequences of ``(text_id, copies, text)`` packed by hash range.
 
-    Texts repeated in a portion are dealt once. Sequences whose count is at hand take it along
-    and need not meet, so they are spread. A word whose count is not at hand has -1."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in portions(batches):
-            names, first, place = np.unique(batch.column(0).to_numpy(), return_index=True, return_inverse=True)
-            copies = np.bincount(place, weights=batch.column(1).to_numpy()).astype(np.int32)
-            texts = [tokens(batch.column(2)[i].as_py(), known) for i in first.tolist()]
-            line, at, (pairs, triples) = sequences(texts)
-            owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-            spread = mixed(triples + names.view(np.uint64)[owner] * _FACTOR)
-            _, one, times = np.unique(spread, return_index=True, return_counts=True)
-            one, times = one[order := np.argsort(one)], times[order]
-            at, pairs, triples, owner, spread = at[one], pairs[one], triples[one], owner[one], spread[one]
-            n = words.value.counts.of(line)
-            if words.value.partial:
-                n = np.where(n > 0, n, -1)
-            n2, n3 = often.value.of(pairs.view(np.int64)), often.value.of(triples.view(np.int64))
-            yield dealt(np.where(n3 > 0, spread, np.where(n2 > 0, triples, pairs)), ranges,
-                        firsts=triples.astype(np.uint32), owners=names[owner], times=times.astype(np.int32),
-                        copies=copies[owner], before=n[at - 1].astype(np.float32), own=n[at].astype(np.float32),
-                        pairs=n2.astype(np.float32), triples=n3.astype(np.float32), last=line[at] == END)
-
-    return docs.mapInArrow(deal, "part int, hashes binary, " + ", ".join(f"{name} binary" for name in _PACKED))
-
-
-@dataclass
-class WordsAtHand:
-    """Word counts, and whether there are words besides them."""
-    counts: Counts
-    partial: bool
-
-
-def _other_words(docs: DataFrame, words, counts: DataFrame, ranges: int) -> DataFrame:
-    """``(part, pair, own, n)``: for pairs with a word whose count is not at hand, that count;
-    ``own`` tells the second word of the pair from the first."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in portions(batches):
-            line, at, (pairs, _) = sequences([tokens(t.as_py(), known) for t in batch.column(2)])
-            _, one = np.unique(pairs, return_index=True)
-            pairs, at = pairs[one], at[one]
-            missing = words.value.counts.of(line) == 0
-            for own in (False, True):
-                asked = missing[at if own else at - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(line[at if own else at - 1][asked]), pa.array(pairs[asked].view(np.int64)),
-                     pa.array(np.full(int(asked.sum()), own))], ["word", "pair", "own"])
-
-    asked = docs.mapInArrow(ask, "word long, pair long, own boolean")
-    return asked.join(counts, F.col("word") == F.col("key"), "left").select(
-        F.pmod(F.shiftrightunsigned("pair", 8 * KEPT), F.lit(ranges)).cast("int").alias("part"), "pair", "own",
-        F.coalesce("n", F.lit(0)).alias("n"))
-
-
-def _sums_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each row, the sum over its group; equal groups stand together."""
-    new = np.append(True, groups[1:] != groups[:-1])
-    return np.add.reduceat(values, np.flatnonzero(new))[np.cumsum(new) - 1]
-
-
-def _add_up(rows: pa.Table, others: pa.Table | None, tokens_in_all: int, prior: float) -> pa.Table:
-    """What the sequences of one range add to each text."""
-    if not rows.num_rows:
-        return pa.table({"text_id": pa.array([], pa.int64())} | {name: pa.array([], pa.float64()) for name in _SUMS})
-    hashes, *columns = gathered(rows, **_PACKED)
-    order = np.lexsort((columns[0], hashes))
-    hashes, (firsts, owners, times, copies, before, own, n2, n3, last) = hashes[order], (c[order] for c in columns)
-    before, own = before.astype(float), own.astype(float)
-    if others is not None and others.num_rows:
-        pair = (others["pair"].to_numpy() & ((1 << 8 * KEPT) - 1)) + (rows["part"][0].as_py() << 8 * KEPT)
-        second, n = others["own"].to_numpy(), others["n"].to_numpy()
-        for counts, asked in ((before, ~second), (own, second)):
-            by_pair = np.argsort(pair[asked], kind="stable")
-            found = Counts(pair[asked][by_pair], n[asked][by_pair])
-            counts[counts < 0] = found.of(hashes[counts < 0])
-    seen = times.astype(np.int64) * copies
-    n2 = np.where(n2 > 0, n2, _sums_by(hashes, seen))
-    both = np.cumsum(np.append(False, (hashes[1:] != hashes[:-1]) | (firsts[1:] != firsts[:-1])))
-    n3 = np.where(n3 > 0, n3, _sums_by(both, seen))
-    nearer = (n2 + prior * (own + 1) / tokens_in_all) / (before + prior)
-    # The two words are the next one's context, unless the text ends.
-    path = np.log10(n3 + prior * nearer) - np.where(last, 0, np.log10(n2 + prior))
-    texts, place = np.unique(owners, return_inverse=True)
-    parts = (last, 1, own > 0, np.log10(own + 1), path)
-    return pa.table({"text_id": texts} | {
-        name: np.bincount(place, weights=times * part, minlength=len(texts)) for name, part in zip(_SUMS, parts)})
+def _add_up(table: pa.Table) -> pa.Table:
+    """The counts of one range over all groups, for each group that asked, in the order it asked."""
+    names, times = gathered(table, SENT, times=np.int32)
+    _, place = np.unique(names, return_inverse=True)
+    n = np.minimum(np.bincount(place, times), 2 ** 31 - 1).astype(np.int32)[place]
+    cuts = np.cumsum([0, *(len(h) // SENT for h in table["hashes"].to_pylist())])
+    return pa.table({"group": table["group"], "part": table["part"],
+                     "counts": pa.array([n[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -209,38 +125,39 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     sequences of three, ``base_score`` that of single words: the sum over tokens of
     log10((c + 1) / (N + V + 1)), with c the token's count and N and V the numbers of all and of
     distinct training tokens. Words that training never saw count as one more word in both.
-    ``n_known`` counts the tokens with c > 0.
+    ``n_known`` counts the tokens with c > 0. Repeated rows count, and are returned, each time.
     """
     spark = docs.sparkSession
     work_dir(spark)
-    counts = word_counts(docs.where(training), text).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ranges = min(WORDS_AT_HAND, max(_RANGES, input_bytes(docs) // TEXT_BYTES_PER_RANGE))
-    steps = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
-    beyond = steps["n"][steps["words"].cumsum() > WORDS_AT_HAND]
-    rarest = int(beyond.iloc[0]) if len(beyond) else 0
-    at_hand = _collected(counts.where((F.col("n") > rarest) | (F.col("key") == END)))
-    words = spark.sparkContext.broadcast(WordsAtHand(at_hand, rarest > 0))
-    # More than a range's share of all tokens: too many to meet in one place.
-    often = spark.sparkContext.broadcast(frequent_sequences(docs.where(training), at_hand, max(rarest, total / ranges), text))
-
-    texts = docs.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_id"),
-                        F.coalesce(training, F.lit(False)).cast("int").alias("copies"), F.col(text).alias("text"))
-    packed = _deal(texts, words, often, ranges).groupBy("part")
-    schema = "text_id long, " + ", ".join(f"{name} double" for name in _SUMS)
-    in_all = int(total + distinct + 1)
-    if rarest:
-        others = _other_words(texts, words, counts, ranges).groupBy("part")
-        sums = packed.cogroup(others).applyInArrow(lambda rows, more: _add_up(rows, more, in_all, prior), schema)
-    else:
-        sums = packed.applyInArrow(lambda rows: _add_up(rows, None, in_all, prior), schema)
-    # A text that was dealt several times has as many ends.
-    sums = sums.groupBy("text_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    sums = sums.select("text_id", *((F.col(name) / F.col("ends")).alias(f"__{name}") for name in _SUMS[1:]))
-    start = float(np.log10(int(at_hand.of(np.array([END]))[0]) + prior))
-    rows = docs.select(F.col(key), (~training).alias("held_out"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_id"))
-    return rows.join(sums, "text_id").select(
-        key, "held_out", F.round("__n_tokens").cast("long").alias("n_tokens"), F.round("__known").cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("__logs") - F.col("__n_tokens") * float(np.log10(in_all))).alias("base_score"),
-        (F.col("__path") - start).alias("score"))
+    read = input_bytes(docs)
+    ranges, groups = max(8, read // BYTES_PER_RANGE), max(8, read // BYTES_PER_GROUP)
+    total, distinct, ends = word_totals(docs.where(training), text, ranges)
+    bottom = total + distinct + 1
+    # The partition spreads rows that are repeated very often.
+    group = F.pmod(F.xxhash64(F.col(key), F.col(text), F.spark_partition_id()), F.lit(groups)).cast("int")
+    texts = docs.select(group.alias("group"), F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"),
+                        F.col(text).alias("text")).repartition("group")
+
+    def ask(table: pa.Table) -> pa.Table:
+        found = Sequences(table["text"].to_pylist(), WordHashes())
+        asked = dealt(found.names, ranges, SENT, times=found.times(table["training"].to_numpy()))
+        return pa.Table.from_batches([asked]).append_column("group", pa.array([table["group"][0].as_py()] * asked.num_rows, pa.int32()))
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(table["text"].to_pylist(), WordHashes())
+        n = np.zeros(len(found.names), np.int32)
+        n[np.argsort(range_of(found.names, ranges, SENT), kind="stable")] = np.frombuffer(
+            b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int32)
+        alone, path = log_probabilities(found, n, ends, bottom, prior)
+        known = (n[found.places[0]] > 0).astype(np.int64)
+        sums = [np.add.reduceat(values, found.starts) for values in (known, alone, path)]
+        return pa.table([table["key"], table["training"], pa.array(found.lengths), *map(pa.array, sums)],
+                        ["key", "training", "n_tokens", "n_known", "base_score", "score"])
+
+    counted = texts.groupBy("group").applyInArrow(ask, "part int, hashes binary, times binary, group int").groupBy("part").applyInArrow(
+        _add_up, "group int, part int, counts binary")
+    kind = docs.schema[key].dataType.simpleString()
+    scored = texts.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
+        run, f"key {kind}, training boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("key").alias(key), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

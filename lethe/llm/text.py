@@ -76,11 +76,15 @@ def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
 KEPT = 5
 
 
-def dealt(hashes: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
+def range_of(hashes: np.ndarray, ranges: int, kept: int = KEPT) -> np.ndarray:
+    return ((hashes >> np.uint64(8 * kept)) % np.uint64(ranges)).astype(np.int32)
+
+
+def dealt(hashes: np.ndarray, ranges: int, kept: int = KEPT, **columns: np.ndarray) -> pa.RecordBatch:
     """Hashes and their columns packed by hash range: one row ``(part, hashes, *columns)`` each."""
-    part = ((hashes >> np.uint64(8 * KEPT)) % np.uint64(ranges)).astype(np.int32)
+    part = range_of(hashes, ranges, kept)
     order = np.argsort(part, kind="stable")
-    part, low = part[order], hashes[order].view(np.uint8).reshape(-1, 8)[:, :KEPT]
+    part, low = part[order], hashes[order].view(np.uint8).reshape(-1, 8)[:, :kept]
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
     spans = list(zip(cuts[:-1], cuts[1:]))
     packed = {"hashes": low} | {name: values[order] for name, values in columns.items()}
@@ -90,10 +94,11 @@ def dealt(hashes: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBa
         ["part", *packed])
 
 
-def gathered(table: pa.Table, **types: type) -> tuple[np.ndarray, ...]:
+def gathered(table: pa.Table, kept: int = KEPT, **types: type) -> tuple[np.ndarray, ...]:
     """The hashes of one range, as far as they travelled, and their columns."""
-    low = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, KEPT)
+    low = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, kept)
     hashes = np.zeros((len(low), 8), np.uint8)
-    hashes[:, :KEPT] = low
-    hashes = hashes.view(np.int64).ravel() + (table["part"][0].as_py() << 8 * KEPT)
+    hashes[:, :kept] = low
+    # Of the range number, what fits above the bytes that travelled: it is the same for all rows.
+    hashes = hashes.view(np.int64).ravel() + ((table["part"][0].as_py() << 8 * kept) & (1 << 63) - 1)
     return hashes, *(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in types.items())

@@ -281,13 +281,14 @@ def sequence_scores(tokens: dict[int, list], training: set[int]) -> dict[int, fl
     return {i: sum(math.log10(chance(tuple(t[at - 2:at]), t[at])) for at in range(2, len(t))) for i, t in padded.items()}
 
 
-@pytest.mark.parametrize("at_hand, ranges", [(1 << 20, 3), (100, 50), (1 << 20, 3000)])
-def test_sequences_of_all_words_count(spark, monkeypatch, at_hand, ranges):
-    monkeypatch.setattr(language_model, "WORDS_AT_HAND", at_hand)
-    monkeypatch.setattr(language_model, "_RANGES", ranges)
+@pytest.mark.parametrize("size", [1 << 30, 1000, 50])
+def test_sequences_of_all_words_count(spark, monkeypatch, tmp_path, size):
+    monkeypatch.setattr(language_model, "BYTES_PER_GROUP", size)
+    monkeypatch.setattr(language_model, "BYTES_PER_RANGE", size)
     texts = [prose("en", 200, i) for i in range(60)] + ODD + [prose("en", 2500, 7)] + [prose("en", 50, 8)] * 40
     texts += [f"rare{i} follows{i} only{i}" for i in range(50)] * 2
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
     found = {r.doc_id: r.score for r in language_model.score(docs, F.col("doc_id") % 5 != 0).collect()}
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in enumerate(texts)}
     assert found == pytest.approx(sequence_scores(tokens, {i for i in tokens if i % 5}), rel=1e-5)
