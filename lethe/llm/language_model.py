@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lethe.llm.text import WordHashes, dealt, gathered, mixed, portions, range_of, word_hashes
+from lethe.llm.text import WordHashes, mixed, portions, word_hashes
 from lethe.session import work_dir
 from lethe.sources.plans import input_bytes
 
@@ -31,9 +31,11 @@ PRIOR = 200.0
 END = np.uint64(0x2545F4914F6CDD1D)
 # Bytes of input whose texts form a group, and whose sequences are counted in one place.
 BYTES_PER_GROUP = 4 << 20
-BYTES_PER_RANGE = 16 << 20
-# Bytes of a hash that travel: with the range, 54 bits or more tell sequences apart.
-SENT = 6
+BYTES_PER_RANGE = 4 << 20
+# Bytes of a hash that travel besides its range. Words must not be mixed up, as their counts are
+# reported: of a billion words in 10,000 ranges, 0.2 pairs are expected to be. Of the longer
+# sequences, about one in 200,000 shares its count with another.
+WORD_BYTES, SEQUENCE_BYTES = 6, 5
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -56,7 +58,7 @@ class Sequences:
         earlier[self.starts] = END
         pairs = mixed(before * _FACTOR + line)
         parts = [np.unique(h, return_inverse=True) for h in (line, pairs, mixed(pairs * _FACTOR + earlier))]
-        self.names = np.concatenate([names for names, _ in parts])
+        self.names, self.words = np.concatenate([names for names, _ in parts]), len(parts[0][0])
         firsts = np.cumsum([0, *(len(names) for names, _ in parts)])
         self.places = [place + first for (_, place), first in zip(parts, firsts)]
 
@@ -66,6 +68,43 @@ class Sequences:
         return sum(np.bincount(place, weights, len(self.names)) for place in self.places).astype(np.int32)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers compressed: first the last bytes of all, then those before, mostly zeros."""
+    return pa.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(table: pa.Table, name: str) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(data, 8 * size, codec="zstd", asbytes=True), np.uint8).reshape(8, size).T.copy().view(np.int64).ravel()
+            for data, size in zip(table[name].to_pylist(), table["size"].to_pylist())]
+
+
+class Dealt:
+    """Distinct hashes in the order in which they are sent: by range, then by their last bytes."""
+
+    def __init__(self, names: np.ndarray, ranges: int, sent: int, first: int = 0):
+        part = (names >> np.uint64(8 * sent)) % np.uint64(ranges) + np.uint64(first)
+        key = (part << np.uint64(8 * sent)) | (names & np.uint64((1 << 8 * sent) - 1))
+        self.order = np.argsort(key)
+        key = key[self.order]
+        part = key >> np.uint64(8 * sent)
+        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(key)) if len(key) else np.zeros(1, int)
+        self.spans, self.parts, self.key = list(zip(cuts[:-1], cuts[1:])), part[cuts[:-1]].astype(np.int32), key
+
+    def rows(self, times: np.ndarray) -> pa.Table:
+        """``(part, size, names, times)``: a row for each range; names as steps from one to the next."""
+        times = times[self.order]
+        return pa.table({"part": self.parts, "size": pa.array([int(b - a) for a, b in self.spans], pa.int32()),
+                         "names": pa.array([_packed(np.append(self.key[a:a + 1], np.diff(self.key[a:b]))) for a, b in self.spans], pa.binary()),
+                         "times": pa.array([_packed(times[a:b]) for a, b in self.spans], pa.binary())})
+
+
+_ROWS = "part int, size int, names binary, times binary"
+
+
+def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.cumsum(steps) for steps in _unpacked(table, "names")]), np.concatenate(_unpacked(table, "times"))
+
+
 def log_probabilities(texts: Sequences, n: np.ndarray, ends: int, bottom: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probabilities of all tokens: of the words alone, and along the automaton's path.
 
@@ -95,25 +134,29 @@ def word_totals(docs: DataFrame, text: str, ranges: int) -> tuple[int, int, int]
         known = WordHashes()
         for batch in portions(batches):
             names, n = np.unique(np.concatenate([tokens(t.as_py(), known) for t in batch.column(0)]), return_counts=True)
-            yield dealt(names, ranges, SENT, n=n.astype(np.int32))
+            yield from Dealt(names, ranges, WORD_BYTES).rows(n).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
-        names, n = gathered(table, SENT, n=np.int32)
-        return pa.table({"tokens": [int(n.sum(dtype=np.int64))], "words": [len(np.unique(names))]})
+        names, n = _received(table)
+        return pa.table({"tokens": [int(n.sum())], "words": [len(np.unique(names))]})
 
-    sums = docs.select(text).mapInArrow(deal, "part int, hashes binary, n binary").groupBy("part").applyInArrow(
+    sums = docs.select(text).mapInArrow(deal, _ROWS).groupBy("part").applyInArrow(
         count, "tokens long, words long").agg(F.sum("tokens"), F.sum("words")).first()
     return sums[0] or 0, sums[1] or 0, docs.count()
 
 
+def _questions(texts: Sequences, ranges: int) -> tuple[Dealt, Dealt]:
+    """The texts' words, and their longer sequences, for ranges of their own."""
+    return Dealt(texts.names[:texts.words], ranges, WORD_BYTES), Dealt(texts.names[texts.words:], ranges, SEQUENCE_BYTES, ranges)
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     """The counts of one range over all groups, for each group that asked, in the order it asked."""
-    names, times = gathered(table, SENT, times=np.int32)
+    names, times = _received(table)
     _, place = np.unique(names, return_inverse=True)
-    n = np.minimum(np.bincount(place, times), 2 ** 31 - 1).astype(np.int32)[place]
-    cuts = np.cumsum([0, *(len(h) // SENT for h in table["hashes"].to_pylist())])
-    return pa.table({"group": table["group"], "part": table["part"],
-                     "counts": pa.array([n[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    n, cuts = np.bincount(place, times).astype(np.int64)[place], np.cumsum([0, *table["size"].to_pylist()])
+    return pa.table({"group": table["group"], "part": table["part"], "size": table["size"],
+                     "counts": pa.array([_packed(n[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
@@ -140,22 +183,24 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
 
     def ask(table: pa.Table) -> pa.Table:
         found = Sequences(table["text"].to_pylist(), WordHashes())
-        asked = dealt(found.names, ranges, SENT, times=found.times(table["training"].to_numpy()))
-        return pa.Table.from_batches([asked]).append_column("group", pa.array([table["group"][0].as_py()] * asked.num_rows, pa.int32()))
+        times = found.times(table["training"].to_numpy())
+        words, longer = _questions(found, ranges)
+        asked = pa.concat_tables([words.rows(times[:found.words]), longer.rows(times[found.words:])])
+        return asked.append_column("group", pa.array([table["group"][0].as_py()] * asked.num_rows, pa.int32()))
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = Sequences(table["text"].to_pylist(), WordHashes())
-        n = np.zeros(len(found.names), np.int32)
-        n[np.argsort(range_of(found.names, ranges, SENT), kind="stable")] = np.frombuffer(
-            b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int32)
+        words, longer = _questions(found, ranges)
+        n = np.zeros(len(found.names), np.int64)
+        n[np.append(words.order, longer.order + found.words)] = np.concatenate(_unpacked(answers.sort_by("part"), "counts"))
         alone, path = log_probabilities(found, n, ends, bottom, prior)
         known = (n[found.places[0]] > 0).astype(np.int64)
         sums = [np.add.reduceat(values, found.starts) for values in (known, alone, path)]
         return pa.table([table["key"], table["training"], pa.array(found.lengths), *map(pa.array, sums)],
                         ["key", "training", "n_tokens", "n_known", "base_score", "score"])
 
-    counted = texts.groupBy("group").applyInArrow(ask, "part int, hashes binary, times binary, group int").groupBy("part").applyInArrow(
-        _add_up, "group int, part int, counts binary")
+    counted = texts.groupBy("group").applyInArrow(ask, _ROWS + ", group int").groupBy("part").applyInArrow(
+        _add_up, "group int, part int, size int, counts binary")
     kind = docs.schema[key].dataType.simpleString()
     scored = texts.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
         run, f"key {kind}, training boolean, n_tokens long, n_known long, base_score double, score double")
