@@ -5,7 +5,8 @@ punctuated blocks under few paths; menus, adverts and footers put short ones und
 each path is scored by the mean length and punctuation of its blocks. Names such as ``article``
 raise a score and classes such as ``sidebar`` lower it, but neither decides alone. The innermost
 part of the page with most of the score is the article: all paths in it are smoothed with its
-score, so short quotes, lists and tables stay with the paragraphs around them.
+score, so short quotes, lists and tables stay with the paragraphs around them. Outside it, only
+headings right above the article stay.
 """
 
 from __future__ import annotations
@@ -194,7 +195,8 @@ def main_text(html: str | None) -> str:
         main = path in around or count[path] > 1 and plain[path] >= MAIN_RUN * plain[article]
         hidden[path] = hidden[parents[path]] or paths.marked[path] and not main
     best = max(score for score, x, h in zip(own, within, hidden) if x and not h)
-    fused = [-1.0 if h else max(score, SMOOTHING * best) if x or name in HEADINGS and parent in around else score
+    # Outside the article only its headings count: a long advert or comment there scores like prose.
+    fused = [max(score, SMOOTHING * best) if not h and (x or name in HEADINGS and parent in around) else -1.0
              for score, x, h, name, parent in zip(own, within, hidden, names, parents)]
     return "\n\n".join(text for path, text in found if fused[path] >= THRESHOLD * best)
 

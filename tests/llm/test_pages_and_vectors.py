@@ -103,3 +103,18 @@ def test_few_vectors(spark):
     found = {(r.query_id, r.rank, r.vec_id, r.score) for r in vector_search.top_k(rows, F.col("vec_id") % 50 == 0).collect()}
     assert found == {(0, 1, 50, 3), (0, 2, 1, 2), (50, 1, 1, 6), (50, 2, 0, 3)}
     assert vector_search.top_k(rows.limit(0), F.lit(True)).count() == 0
+
+
+# Made-up text without telltale classes, as long as the article's own paragraphs.
+LONG = "This sentence is made up, and it goes on for a while. " * 6
+
+
+@pytest.mark.parametrize("extra", [
+    f"<div><p>Buy the best shoes now. {LONG}</p></div>",
+    "<div>" + "".join(f"<div><p>Reader {i} writes: {LONG}</p></div>" for i in range(3)) + "</div>"])
+@pytest.mark.parametrize("first", [True, False])
+def test_unmarked_adverts_and_comments_outside_the_article_go(extra, first):
+    story = [f"Paragraph {i}. {LONG}".strip() for i in range(4)]
+    article = "<article><h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in story) + "</article>"
+    page = f"<html><body>{extra if first else ''}{article}{'' if first else extra}</body></html>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", *story])
