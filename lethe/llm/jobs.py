@@ -43,9 +43,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root)
     found = personal_data.find(docs, personal_data.train(docs))
     counts = [F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(personal_data.listed("certain"), 256).alias("base_sha256"),
-                        personal_data.listed("spans").alias("spans"))
+              for kind in (*personal_data.KINDS, "secret")]
+    return found.select("doc_id", *counts[:-1], F.sha2(personal_data.listed("certain"), 256).alias("base_sha256"),
+                        personal_data.listed("spans").alias("spans"), counts[-1], F.size("spans").cast("long").alias("n_found"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Personal data in texts: e-mail and IP addresses, payment cards and phone numbers.
+"""Personal data in texts: e-mail and IP addresses, payment cards, phone numbers, and secrets.
 
 Strict patterns with checks (part sizes, check digits, lengths) give the certain spans. Looser
 generators then propose further candidates, overlapping ones too: numbers set with other marks,
@@ -39,6 +39,9 @@ LOOSE = {
              r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
     "number": r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++",
 }
+# The value given for a key, token or password: 16 characters or more, letters and digits both.
+SECRET = (r"""(?<=(?i:key|token|secret|passw(?:or)?d)["']?[\x20\t]{0,2}[=:][\x20\t]{0,2}["']?)"""
+          r"[A-Za-z0-9+/_.~-]{16,}+")
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPAN = "array<struct<start:int,stop:int,hit:string,before:string,after:string>>"
 CONTEXT = 12
@@ -97,6 +100,12 @@ def certain(text: Column, kind: str) -> Column:
     return F.when(possible, spans).otherwise(F.expr(f"cast(array() as {_SPAN})"))
 
 
+def secrets(text: Column) -> Column:
+    """Spans of access keys, tokens and passwords that the text names as such."""
+    spans = F.filter(matches(text, SECRET), lambda x: x["hit"].rlike("[0-9]") & x["hit"].rlike("[A-Za-z]"))
+    return F.when(text.rlike("(?i)key|token|secret|passw"), spans).otherwise(F.expr(f"cast(array() as {_SPAN})"))
+
+
 FEATURES = {
     "digits": lambda x: F.length(_digits(x["hit"])),
     "length": lambda x: F.length(x["hit"]),
@@ -241,9 +250,9 @@ def _kind_of(x: Column) -> Column:
 def find(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add ``certain`` and ``spans``: arrays of ``(kind, start, stop)``, by kind and then start.
 
-    ``certain`` has the spans of the strict rules, ``spans`` these and the ones that the model
-    selects where no certain one is. A null or empty text has none. Columns of these names are
-    replaced.
+    ``certain`` has the spans of the strict rules, ``spans`` these, the ones that the model selects
+    where no certain one is, and last those of kind ``secret``. A null or empty text has none.
+    Columns of these names are replaced.
     """
     kept = docs.select([c for c in docs.columns if c not in ("certain", "spans")])
     body = F.coalesce(F.col(text), F.lit(""))
@@ -252,8 +261,9 @@ def find(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
         return F.transform(spans, lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["stop"].alias("stop")))
 
     out = kept.withColumn("certain", F.concat(*(named(certain(body, kind), kind) for kind in KINDS)))
+    hidden = named(secrets(body), "secret")
     if not model.trees:
-        return out.withColumn("spans", F.col("certain"))
+        return out.withColumn("spans", F.concat("certain", hidden))
     chosen = F.filter(candidates(body), lambda x: ~_overlaps(F.col("certain"), x))
     chosen = F.filter(chosen, lambda x: model.score(x) >= model.threshold)
     out = out.withColumn("__more", F.transform(chosen, lambda x: F.struct(
@@ -265,7 +275,7 @@ def find(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     def of(kind: str) -> Column:
         return F.array_sort(F.filter(F.concat("certain", "__more"), lambda x: x["kind"] == kind))
 
-    return out.withColumn("spans", F.concat(*map(of, KINDS))).drop("__more")
+    return out.withColumn("spans", F.concat(*map(of, KINDS), hidden)).drop("__more")
 
 
 def listed(spans: str) -> Column:

@@ -176,6 +176,15 @@ def test_trained_model_finds_looser_forms_that_training_texts_hold(spark):
     assert personal_data.redact(test, model).first().text == "call [PHONE] or write to [EMAIL], order 1234567890 of 2021-03-14"
 
 
+def test_secrets_are_redacted(spark):
+    # Made-up keys; the last lines name none.
+    texts = {'api_key = "0a1b2c3d4e5f6a7b8c9d" é': 'api_key = "[SECRET]" é', "Token: abcd1234abcd1234abcd, me@mail.test": "Token: [SECRET], [EMAIL]",
+             "the key: internationalization": "the key: internationalization", "0a1b2c3d4e5f6a7b8c9d": "0a1b2c3d4e5f6a7b8c9d"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    clean = personal_data.redact(docs, personal_data.SpanModel()).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(texts.values())
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 37), f"s{i % 5}" if i % 11 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
