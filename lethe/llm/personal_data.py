@@ -224,7 +224,7 @@ def train(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98, key:
     known = known.select((F.col("fold") % 5 == 0).alias("held"), "row.label",
                          *(make(F.col("row.x")).cast("double").alias(name) for name, make in FEATURES.items()))
     known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
-    known = known.select("held", "label", "features").coalesce(4).checkpoint()
+    known = known.select("held", "label", "features").repartition(4).checkpoint()
     learn = known.where(~F.col("held"))
     if learn.select("label").distinct().count() < 2:
         return SpanModel()
