@@ -340,3 +340,27 @@ SELECT doc_id, m.set_name, count(*) FILTER (WHERE change = 'terminated') AS term
 FROM doc_master m JOIN (SELECT doc_id, {CANONICAL_SQL} AS code FROM doc_icd10) USING (doc_id) JOIN d ON code = diagnosis_code
 GROUP BY doc_id, m.set_name
 """
+
+
+@releasing
+def apply_code_delivery(spark: SparkSession, root: str, release_date=SAMPLE["delivery_date"], out_dir: str | None = None) -> DataFrame:
+    """Write the code table brought up to the next full delivery, with replaced versions kept as history."""
+    rows = V.apply_code_delivery(scan_table(spark, root, "dx_codes"), scan_table(spark, root, "dx_codes_next"), release_date)
+    paths = write_tables(spark, {"dx_codes": rows}, out_dir or new_run_dir(spark, "code-delivery"), [table_path(root, "dx_codes")])
+    return spark.read.parquet(paths["dx_codes"])
+
+
+APPLY_CODE_DELIVERY_SQL = f"""
+WITH d AS ({CODE_TABLE_DIFF_SQL})
+SELECT diagnosis_code, short_desc, long_desc, poa_exempt, cc_type, start_date,
+       CASE WHEN termination_date IS NULL AND invalid = 0
+                 AND {CANONICAL_TABLE_SQL} IN (SELECT diagnosis_code FROM d WHERE change <> 'added')
+            THEN {{delivery_date}} ELSE termination_date END AS termination_date, invalid
+FROM dx_codes
+UNION ALL
+SELECT code, short_desc, long_desc, poa_exempt, cc_type, {{delivery_date}}, NULL, 0 FROM (
+  SELECT *, {CANONICAL_TABLE_SQL} AS code FROM dx_codes_next WHERE termination_date IS NULL AND invalid = 0)
+WHERE code IN (SELECT diagnosis_code FROM d WHERE change <> 'terminated')
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY start_date DESC, short_desc NULLS LAST, long_desc NULLS LAST,
+                                                      poa_exempt NULLS LAST, cc_type NULLS LAST) = 1
+"""

@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 # Example parameters: a range of a thousand document ids, a wider range for estimates, the run
 # time and release date of the documented code release, the usual batch size, and what an archive
-# run takes and a restore brings back.
+# run takes and a restore brings back; the date of the next full code delivery; a document set to
+# copy and the copy's name.
 SAMPLE = {
     "lo": 600000100,
     "hi": 600001099,
@@ -21,6 +22,9 @@ SAMPLE = {
     "closed_statuses": (7, 9, 12),
     "closed_before": datetime(2021, 7, 1),
     "restored_set": "ED-2021",
+    "delivery_date": date(2022, 10, 1),
+    "copied_set": "ED-2021",
+    "copy_name": "ED-2021-TRIAL",
 }
 
 

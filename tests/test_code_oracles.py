@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lethe.jobs import codes, render_sql
-from lethe.operators.code_versions import code_table_diff
-from lethe.operators.codes import parse_code_notice
+from lethe.operators.code_versions import apply_code_delivery, code_table_diff
+from lethe.operators.codes import parse_code_notice, valid_codes_as_of
 from lethe.sources.tables import scan_table
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
@@ -25,6 +25,7 @@ CASES = [
     ("validate_code_table", codes.validate_code_table, codes.VALIDATE_CODE_TABLE_SQL),
     ("description_drift", codes.description_drift, codes.DESCRIPTION_DRIFT_SQL),
     ("code_table_diff", codes.code_table_diff, codes.CODE_TABLE_DIFF_SQL),
+    ("apply_code_delivery", codes.apply_code_delivery, codes.APPLY_CODE_DELIVERY_SQL),
     ("release_impact", codes.release_impact, codes.RELEASE_IMPACT_SQL),
     ("notice_conflicts", codes.notice_conflicts, codes.NOTICE_CONFLICTS_SQL),
 ]
@@ -46,6 +47,18 @@ def test_swapped_versions_swap_added_and_terminated(spark):
     assert code_table_diff(old, old).collect() == []
 
 
+def test_delivery_applies_once_and_keeps_history(spark):
+    old, new = (scan_table(spark, sf_dir("odd"), name) for name in ("dx_codes", "dx_codes_next"))
+    once = apply_code_delivery(old, new, "2022-10-01").cache()
+    assert once.count() > old.count()
+    assert code_table_diff(once, new).isEmpty()
+    again = apply_code_delivery(once, new, "2022-10-02")
+    assert again.exceptAll(once).isEmpty() and once.exceptAll(again).isEmpty()
+    for day in ("2020-06-01", "2022-09-30"):
+        then, now = (valid_codes_as_of(codes, day).drop("termination_date") for codes in (old, once))
+        assert not then.isEmpty() and then.exceptAll(now).isEmpty() and now.exceptAll(then).isEmpty()
+
+
 def test_descriptions_may_hold_any_character(spark):
     """Made-up code lines whose descriptions hold characters that some readers take for line ends."""
     texts = ["one\rtwo", "one\x85two", "one\u2028two"]
