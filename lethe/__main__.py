@@ -18,7 +18,7 @@ from datetime import date, datetime
 from lethe.session import build_session
 
 JOB_MODULES = ("tables", "keys", "deletes", "purge", "codes", "audits", "requests", "graph",
-               "sketches", "streams")
+               "sketches", "streams", "archive", "references", "document_sets")
 
 
 def find_job(name: str):

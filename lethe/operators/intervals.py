@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lethe.operators.cache import cached
+from lethe.operators.joins import flag, key_set
 from lethe.operators.ordered import prefix_scan, rank_ascending
 
 _MIN = -(2 ** 63)
+BLOCK_BITS = 12  # ids in a block, as a power of two
+
+
+def _block(id_column: str) -> F.Column:
+    return F.shiftright(id_column, BLOCK_BITS)
 
 
 def count_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
@@ -24,13 +30,18 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     """For each range with ``lo <= hi``: how many points lie in it (``rid``, ``n``).
 
     The running count of points just before ``lo`` is subtracted from the running count at
-    ``hi``; ranges are never joined to points.
+    ``hi``; ranges are never joined to points. Only points near a range end are put in order one
+    by one: a block of ids in which no range ends counts as one point.
     """
     good = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    pts = points.select(F.col(key).cast("long").alias("__pos"), F.lit(1).alias("__kind"),
-                        F.lit(1).cast("long").alias("__w"),
-                        F.lit(None).cast(ranges.schema[rid].dataType).alias("__rid"),
-                        F.lit(0).cast("long").alias("__sign")).where(F.col("__pos").isNotNull())
+    limits = good.select(F.explode(F.array(F.col(lo).cast("long"), F.col(hi).cast("long"))).alias("__pos"))
+    near = key_set(limits.select(_block("__pos").alias("__block")), "__block")
+    pts = points.select(F.col(key).cast("long").alias("__pos")).where(F.col("__pos").isNotNull())
+    pts = flag(pts.withColumn("__block", _block("__pos")), near, "__block", "__near")
+    pts = pts.groupBy(F.when(F.col("__near"), F.col("__pos")).otherwise(F.shiftleft("__block", BLOCK_BITS)).alias("__pos")).agg(
+        F.count(F.lit(1)).alias("__w"))
+    pts = pts.select("__pos", F.lit(1).alias("__kind"), "__w",
+                     F.lit(None).cast(ranges.schema[rid].dataType).alias("__rid"), F.lit(0).cast("long").alias("__sign"))
     starts = good.select(F.col(lo).cast("long").alias("__pos"), F.lit(0).alias("__kind"),
                          F.lit(0).cast("long").alias("__w"), F.col(rid).alias("__rid"),
                          F.lit(-1).cast("long").alias("__sign"))

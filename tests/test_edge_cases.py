@@ -279,3 +279,15 @@ def test_weight_bounded_batches_match_greedy(spark, seed, budget):
 def test_key_sets_drop_nulls_and_repeats(spark):
     ks = key_set(spark.createDataFrame([(1,), (1,), (None,), (3,)], "k long"), "k")
     assert ks.count == 2 and (ks.lo, ks.hi) == (1, 3)
+
+
+def test_counts_in_ranges_that_end_inside_and_between_blocks(spark):
+    """Ranges within one block of ids, over many, at the borders of 64-bit ids, and with nothing in them."""
+    lowest, highest = -(2 ** 63), 2 ** 63 - 1
+    ids = [lowest, lowest, -4097, -4096, -1, 0, 1, 4095, 4096, 4096, 9000, 50_000, 123_456, highest, None]
+    ranges = [(0, lowest, highest), (1, 0, 4095), (2, 4096, 4096), (3, -5000, 60_000), (4, 10_000, 20_000), (5, 1, 0),
+              (6, highest, highest), (7, lowest, -4097), (8, None, 5), (9, 9001, 123_455)]
+    found = count_in_ranges(spark.createDataFrame([(i,) for i in ids], "doc_id long"),
+                            spark.createDataFrame(ranges, "request_id long, min_doc_id long, max_doc_id long"))
+    assert {r.request_id: r.n for r in found.collect()} == {
+        n: sum(i is not None and lo <= i <= hi for i in ids) for n, lo, hi in ranges if lo is not None and lo <= hi}
