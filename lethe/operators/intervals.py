@@ -20,8 +20,17 @@ _MIN = -(2 ** 63)
 BLOCK_BITS = 12  # ids in a block, as a power of two
 
 
-def _block(id_column: str) -> F.Column:
-    return F.shiftright(id_column, BLOCK_BITS)
+def _placed(points: DataFrame, ranges: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
+    """``(key, __pos)`` of the non-null points: the id itself if a range ends in its block of ids,
+    else the block's first id, as all ids of the block then lie in the same ranges."""
+    def block(id_column: str) -> F.Column:
+        return F.shiftright(id_column, BLOCK_BITS)
+
+    limits = ranges.select(F.explode(F.array(F.col(lo).cast("long"), F.col(hi).cast("long"))).alias("__end"))
+    near = key_set(limits.select(block("__end").alias("__block")), "__block")
+    ids = points.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
+    ids = flag(ids.withColumn("__block", block(key)), near, "__block", "__near")
+    return ids.select(key, F.when(F.col("__near"), F.col(key)).otherwise(F.shiftleft("__block", BLOCK_BITS)).alias("__pos"))
 
 
 def count_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
@@ -34,12 +43,7 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     by one: a block of ids in which no range ends counts as one point.
     """
     good = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    limits = good.select(F.explode(F.array(F.col(lo).cast("long"), F.col(hi).cast("long"))).alias("__pos"))
-    near = key_set(limits.select(_block("__pos").alias("__block")), "__block")
-    pts = points.select(F.col(key).cast("long").alias("__pos")).where(F.col("__pos").isNotNull())
-    pts = flag(pts.withColumn("__block", _block("__pos")), near, "__block", "__near")
-    pts = pts.groupBy(F.when(F.col("__near"), F.col("__pos")).otherwise(F.shiftleft("__block", BLOCK_BITS)).alias("__pos")).agg(
-        F.count(F.lit(1)).alias("__w"))
+    pts = _placed(points, good, key, lo, hi).groupBy("__pos").agg(F.count(F.lit(1)).alias("__w"))
     pts = pts.select("__pos", F.lit(1).alias("__kind"), "__w",
                      F.lit(None).cast(ranges.schema[rid].dataType).alias("__rid"), F.lit(0).cast("long").alias("__sign"))
     starts = good.select(F.col(lo).cast("long").alias("__pos"), F.lit(0).alias("__kind"),
@@ -112,7 +116,8 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     Range ends cut the id line into elementary segments (at most two per range). Each range
     covers a run of segments, decomposed into dyadic blocks; each segment's first claimant is
     the minimum over its block ancestors; each point finds its segment through a running
-    maximum over the merged stream of segment starts and points. Returns ``key``, ``rid``.
+    maximum over the merged stream of segment starts and points. Points in a block of ids where no
+    range ends find it together. Returns ``key``, ``rid``.
     """
     good = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
     r = good.select(F.col(rid), F.col(prio).cast("long").alias("__p"),
@@ -141,13 +146,12 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
         "__s", F.col("__l").cast("int").alias("__l"),
         F.expr("shiftright(__s, CAST(__l AS INT))").alias("__j"))
     seg_first = anc.join(node_min, ["__l", "__j"]).groupBy("__s").agg(F.min("__p").alias("__p"))
+    placed = _placed(points, r, key, "__lo", "__hi")
     stream = ranked.select(F.col("__b").alias("__pos"), F.col("__side").alias("__kind"),
-                           F.col("__idx").alias("__v"), F.lit(None).cast("long").alias(key)
-                           ).unionByName(
-        points.select(F.col(key).cast("long").alias("__pos"), F.lit(1).alias("__kind"),
-                      F.lit(_MIN).cast("long").alias("__v"), F.col(key).cast("long").alias(key))
-        .where(F.col("__pos").isNotNull()))
+                           F.col("__idx").alias("__v")).unionByName(
+        placed.select("__pos").distinct().select("__pos", F.lit(1).alias("__kind"), F.lit(_MIN).cast("long").alias("__v")))
     located = prefix_scan(stream, ["__pos", "__kind"], "__v", "__s", "max").where(
         (F.col("__kind") == 1) & (F.col("__s") >= 0))
     claimed = located.join(seg_first, "__s").join(r.select(rid, "__p"), "__p")
-    return claimed.select(F.col(key), F.col(rid))
+    claimed = key_set(claimed.select("__pos", rid), ["__pos", rid], distinct=False)
+    return placed.join(claimed.side(), "__pos").select(key, rid)

@@ -291,3 +291,14 @@ def test_counts_in_ranges_that_end_inside_and_between_blocks(spark):
                             spark.createDataFrame(ranges, "request_id long, min_doc_id long, max_doc_id long"))
     assert {r.request_id: r.n for r in found.collect()} == {
         n: sum(i is not None and lo <= i <= hi for i in ids) for n, lo, hi in ranges if lo is not None and lo <= hi}
+
+
+def test_first_cover_of_ids_far_from_any_range_end(spark):
+    """Whole blocks of ids inside a range, inside two and in none, beside ids at the range ends."""
+    ids = [-9000, 0, 4096, 5000, 5000, 20_000, 20_001, 50_000, 70_000, 99_999, 100_000, 200_000, None]
+    ranges = [(1, 3, 0, 100_000), (2, 1, 30_000, 69_999), (3, 2, 60_000, 70_000), (4, 0, 9, 8)]
+    found = first_cover(spark.createDataFrame([(i,) for i in ids], "doc_id long"),
+                        spark.createDataFrame(ranges, "request_id long, prio long, min_doc_id long, max_doc_id long"))
+    expected = [(i, min((p, n) for n, p, lo, hi in ranges if lo <= i <= hi)[1])
+                for i in ids if i is not None and any(lo <= i <= hi for _, _, lo, hi in ranges)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
