@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lethe.llm import fingerprints, language, language_model, mixing, ngram_join, personal_data, signature_tree
+from lethe.llm import fingerprints, jobs, language, language_model, mixing, ngram_join, personal_data, signature_tree
 
 SYLLABLES = {"en": ["the", "ing", "wh", "ou", "sh", "and", "ed", "er"], "de": ["sch", "ung", "ein", "ich", "pf", "tz", "äu", "keit"]}
 
@@ -176,6 +176,17 @@ def test_trained_model_finds_looser_forms_that_training_texts_hold(spark):
     assert personal_data.redact(test, model).first().text == "call [PHONE] or write to [EMAIL], order 1234567890 of 2021-03-14"
 
 
+def test_counts_of_personal_data_leave_out_what_the_model_adds(spark, scratch):
+    # Made-up numbers; three in four have no form that a strict pattern takes.
+    rng = random.Random(5)
+    rows = [(i, f"call {'+1 ' if i % 4 == 0 else ''}({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}, "
+             f"order {rng.randrange(10 ** 9, 10 ** 10)}") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.document_personal_data(spark, scratch).collect()
+    assert {r.doc_id: r.n_phone for r in found} == {i: int(i % 4 == 0) for i in range(400)}
+    assert all(r.spans.startswith("phone:") and r.n_found == 1 for r in found)
+
+
 def test_secrets_are_redacted(spark):
     # Made-up keys; the last lines name none.
     texts = {'api_key = "0a1b2c3d4e5f6a7b8c9d" é': 'api_key = "[SECRET]" é', "Token: abcd1234abcd1234abcd, me@mail.test": "Token: [SECRET], [EMAIL]",
