@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lethe.jobs import codes as code_jobs
-from lethe.operators import codes, intervals, keys, usage
+from lethe.operators import codes, intervals, joins, keys, usage
 from lethe.plans import purge, requests
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables
 from tests.conftest import sf_dir
@@ -44,6 +44,13 @@ def test_open_ended_ranges(spark, partitions):
     assert first == {5: 3, BIG[1]: 1, BIG[2]: 1} | {i: 2 for i in BIG[3:]}
 
 
+def test_large_key_sets_are_not_broadcast(spark):
+    keys = spark.range(1).withColumnRenamed("id", "doc_id")
+    # A row takes some 140 bytes of the driver's memory, and 64 MB may be taken.
+    assert joins.KeySet(keys, ("doc_id",), 300_000).broadcastable
+    assert not joins.KeySet(keys, ("doc_id",), 3_000_000).broadcastable
+
+
 def _copy(spark, target: str) -> dict:
     for name in DOCUMENT_TABLES:
         spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
