@@ -145,7 +145,8 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     anc = segs.select("__s", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("__l")).select(
         "__s", F.col("__l").cast("int").alias("__l"),
         F.expr("shiftright(__s, CAST(__l AS INT))").alias("__j"))
-    seg_first = anc.join(node_min, ["__l", "__j"]).groupBy("__s").agg(F.min("__p").alias("__p"))
+    # Merged: Spark takes the segments' ancestors for no more than the segments and would broadcast them.
+    seg_first = anc.hint("merge").join(node_min, ["__l", "__j"]).groupBy("__s").agg(F.min("__p").alias("__p"))
     placed = _placed(points, r, key, "__lo", "__hi")
     stream = ranked.select(F.col("__b").alias("__pos"), F.col("__side").alias("__kind"),
                            F.col("__idx").alias("__v")).unionByName(

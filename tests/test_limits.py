@@ -51,6 +51,14 @@ def test_large_key_sets_are_not_broadcast(spark):
     assert not joins.KeySet(keys, ("doc_id",), 3_000_000).broadcastable
 
 
+def test_ancestors_of_range_segments_are_not_broadcast(spark):
+    ranges = spark.range(500).selectExpr("id AS request_id", "id AS prio", "id * 10 AS min_doc_id", "id * 10 + 15 AS max_doc_id")
+    first = intervals.first_cover(spark.range(5000).withColumnRenamed("id", "doc_id"), ranges)
+    plan = first._jdf.queryExecution().toString()
+    assert "SortMergeJoin [__l#" in plan and "BroadcastHashJoin [__l#" not in plan
+    assert {r.doc_id: r.request_id for r in first.collect()} == {i: max(0, -(-(i - 15) // 10)) for i in range(5000)}
+
+
 def _copy(spark, target: str) -> dict:
     for name in DOCUMENT_TABLES:
         spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
