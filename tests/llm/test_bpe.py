@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +39,14 @@ def test_ids_equal_the_library(path, texts):
         assert encoder.decode(packed) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_large_batches_are_encoded_in_portions(path):
+    encoder = bpe.Encoder(bpe.Vocabulary(open(path, encoding="utf-8").read()))
+    texts = [f"{i} " + "the same words " * 700 for i in range(1500)] + [None]
+    parts = [part.field("decoded").to_pylist() for part in bpe.encoded([pa.array(texts), pa.array(["last"])], encoder)]
+    assert max(sum(map(len, part)) for part in parts) <= 5 << 20
+    assert sum(parts, []) == [*texts[:-1], "", "last"]
+
+
 def test_frame_keeps_other_columns(spark, path):
     rows = [(1, None, "a"), (1, "", "b"), (2, "two words", "c"), (2, "two words", "c")]
     found = bpe.encode(spark.createDataFrame(rows, "doc_id long, text string, decoded string"), path).collect()
