@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from lethe.operators.cache import cached
+from lethe.operators.cache import written
 from lethe.operators.joins import flag, key_set
 from lethe.operators.ordered import prefix_scan, rank_ascending
 
@@ -120,15 +120,15 @@ def first_cover(points: DataFrame, ranges: DataFrame, key: str = "doc_id",
     range ends find it together. Returns ``key``, ``rid``.
     """
     good = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    r = good.select(F.col(rid), F.col(prio).cast("long").alias("__p"),
-                    F.col(lo).cast("long").alias("__lo"), F.col(hi).cast("long").alias("__hi"))
+    # Ranges and ranked bounds are read many times below, so they are written rather than cached.
+    r = written(good.select(F.col(rid), F.col(prio).cast("long").alias("__p"),
+                            F.col(lo).cast("long").alias("__lo"), F.col(hi).cast("long").alias("__hi")))
     # A start lies just before its id (side 0), an end just after it (side 2), and the ids
     # themselves between the two: so no bound is moved, and the largest id can be one.
     bounds = r.select(F.col("__lo").alias("__b"), F.lit(0).alias("__side")).unionByName(
         r.select(F.col("__hi").alias("__b"), F.lit(2).alias("__side"))).distinct()
-    ranked = rank_ascending(bounds, ["__b", "__side"], "__rank").select(
-        "__b", "__side", (F.col("__rank") - 1).alias("__idx"))
-    ranked = cached(ranked)
+    ranked = written(rank_ascending(bounds, ["__b", "__side"], "__rank").select(
+        "__b", "__side", (F.col("__rank") - 1).alias("__idx")))
     n_bounds = ranked.count()
     if n_bounds == 0:
         return points.select(F.col(key), F.lit(None).cast(ranges.schema[rid].dataType).alias(rid)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.timefmt import ts_literal
-from lethe.operators.cache import cached
+from lethe.operators.cache import cached, written
 from lethe.operators.deletes import doomed_by_key
 from lethe.operators.intervals import first_cover
 from lethe.operators.joins import key_set
@@ -70,7 +70,7 @@ def run_purge_requests(spark: SparkSession, requests: DataFrame,
     check_output_path(spark, out_dir, inputs)
     checked = cached(request_checks(requests))
     rejected = checked.where(~F.col("valid"))
-    claims = cached(claimed_documents(requests, tables["doc_master"]))
+    claims = written(claimed_documents(requests, tables["doc_master"]))
     subsets = [claims, claims.where(F.col("audit")),
                claims.where(F.col("script") == MODES["archive"]["script"])]
     with ThreadPoolExecutor(max_workers=3) as pool:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lethe.jobs import codes as code_jobs
+from lethe.jobs import streams
 from lethe.operators import codes, intervals, joins, keys, usage
-from lethe.plans import purge, requests
+from lethe.plans import cascade, purge, requests
 from lethe.sources.tables import DOCUMENT_TABLES, load_tables
 from tests.conftest import sf_dir
 
@@ -59,6 +60,28 @@ def test_ancestors_of_range_segments_are_not_broadcast(spark):
     assert {r.doc_id: r.request_id for r in first.collect()} == {i: max(0, -(-(i - 15) // 10)) for i in range(5000)}
 
 
+def test_plans_of_purge_requests_stay_small(spark, scratch, monkeypatch):
+    columns = {"doc_master": "id AS doc_id", "doc_cpt": "id AS cpt_row_id, id AS doc_id", "doc_icd10": "id AS icd_row_id, id AS doc_id",
+               "doc_code_map": "id AS cpt_row_id, id AS icd_row_id", "doc_gsp": "id AS gsp_id, id AS doc_id, id + 1 AS gsp_group_id",
+               "gsp_history": "id AS gsp_id", "audit_result": "id AS doc_id, id AS audit_id",
+               "archive_log": "id AS doc_id, CAST(NULL AS TIMESTAMP) AS deleted_date",
+               "purge_requests": "id AS request_id, id * 2 AS min_doc_id, id * 2 + 2 AS max_doc_id, 1 + id % 2 AS script, 10 AS batch_size, "
+                                 "1 AS delete_audit, timestamp_seconds(id) AS requested_at"}
+    for name, made in columns.items():
+        spark.range(10 if name == "purge_requests" else 40).selectExpr(*made.split(", ")).write.parquet(f"{scratch}/in/{name}.parquet")
+    sizes, write = {}, cascade.write_tables
+
+    def measured(spark, tables, *args, **kwargs):
+        sizes.update({name: len(df._jdf.queryExecution().toString()) for name, df in tables.items()})
+        return write(spark, tables, *args, **kwargs)
+
+    monkeypatch.setattr(cascade, "write_tables", measured)
+    done = streams.stream_purge_requests(spark, f"{scratch}/in", state=f"{scratch}/state")
+    assert {r.request_id: r.docs_deleted for r in done.collect()} == {0: 3} | {i: 2 for i in range(1, 10)}
+    # Spark keeps the text of every plan in the driver's memory, several times while the plan runs.
+    assert len(sizes) == 10 and max(sizes.values()) < 200_000, sizes
+
+
 def _copy(spark, target: str) -> dict:
     for name in DOCUMENT_TABLES:
         spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
